@@ -72,15 +72,6 @@ def _order() -> Column:
     return F.struct(F.col("seq"), F.col("seq_row"))
 
 
-def counted_changes(changes: DataFrame) -> DataFrame:
-    """Per key and landing day the last change, minus those not above an earlier day's."""
-    net = last_change(changes, ("id", "dt"))
-    earlier = Window.partitionBy("id").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    net = net.withColumn("_applied", F.max(_order()).over(earlier))
-    kept = net.where(F.col("_applied").isNull() | (_order() > F.col("_applied")))
-    return kept.withColumn("applied_seq", F.col("_applied")["seq"]).drop("_applied")
-
-
 def stale_changes(changes: DataFrame) -> DataFrame:
     """Per key and landing day the last change that history ignores, with the order it lost to."""
     net = last_change(changes, ("id", "dt"))
@@ -90,18 +81,13 @@ def stale_changes(changes: DataFrame) -> DataFrame:
     return stale.withColumn("applied_seq", F.col("_applied")["seq"]).drop("_applied")
 
 
-def history_spans(changes: DataFrame) -> DataFrame:
-    """Counted changes with their validity: effective the day after landing, until the next one."""
-    kept = counted_changes(changes)
-    by_key = Window.partitionBy("id").orderBy("dt")
-    return kept.withColumn("effective_date", F.date_add("dt", 1)).withColumn(
-        "expiration_date", F.lead("effective_date").over(by_key)
-    )
-
-
 def build_history(changes: DataFrame, entity: Entity, start_key: int = 0) -> DataFrame:
     """The whole type-2 dimension in one pass over a change frame."""
-    spans = history_spans(changes).where(F.col("op").isin(*UPSERT_OPS))
+    spans = counted_spans(changes, None).where(F.col("op").isin(*UPSERT_OPS))
+    return _keyed_versions(spans, entity, start_key)
+
+
+def _keyed_versions(spans: DataFrame, entity: Entity, start_key: int) -> DataFrame:
     versions = spans.select(
         F.col("id").alias(entity.alternate_key),
         *attr_names(entity),
@@ -119,72 +105,76 @@ def applied_orders(changes: DataFrame) -> DataFrame:
     return out.select("id", F.col("_o")["seq"].alias("seq"), F.col("_o")["seq_row"].alias("seq_row"))
 
 
-def day_counted(day_changes: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """A day's last change per key, dropped unless above the key's last applied order."""
-    net = last_change(day_changes.drop("dt"), ("id",))
-    if applied is None:
-        return net
-    prior = applied.select("id", F.struct("seq", "seq_row").alias("_applied"))
-    joined = net.join(prior, "id", "left")
-    return joined.where(F.col("_applied").isNull() | (_order() > F.col("_applied"))).drop("_applied")
+def counted_spans(changes: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """Counted changes of any span of landing days on top of stored applied orders.
 
-
-def expire(dimension: DataFrame, keys: DataFrame, entity: Entity, day) -> DataFrame:
-    """Close the current version of each key in ``keys`` (column ``id``) at ``day`` + 1.
-
-    Only current rows take part in the join; closed history passes through untouched.
+    Per key and day the last change counts unless it is not above both the key's
+    stored order and every earlier day's in the span.  Each counted change gets
+    ``effective_date`` (day after landing) and ``expiration_date`` (the next
+    counted change's effective date in the span, else null).
     """
-    close_on = F.date_add(F.lit(day).cast("date"), 1)
-    current = dimension.where(F.col("is_current"))
-    closed = dimension.where(~F.col("is_current") | F.col("is_current").isNull())
-    hit = keys.select(F.col("id").alias(entity.alternate_key), F.lit(True).alias("_hit")).distinct()
-    marked = current.join(hit, entity.alternate_key, "left")
-    matched = F.coalesce(F.col("_hit"), F.lit(False))
-    updated = marked.select(
-        *[
-            F.when(matched, close_on).otherwise(F.col(c)).alias(c)
-            if c == "expiration_date"
-            else F.when(matched, F.lit(False)).otherwise(F.col(c)).alias(c)
-            if c == "is_current"
-            else F.col(c)
-            for c in dimension.columns
-        ]
+    net = last_change(changes, ("id", "dt"))
+    earlier = Window.partitionBy("id").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    net = net.withColumn("_prior", F.max(_order()).over(earlier))
+    if applied is not None:
+        stored = applied.select("id", F.struct("seq", "seq_row").alias("_stored"))
+        net = net.join(stored, "id", "left").withColumn("_prior", F.greatest("_prior", "_stored")).drop("_stored")
+    kept = net.where(F.col("_prior").isNull() | (_order() > F.col("_prior"))).drop("_prior")
+    by_key = Window.partitionBy("id").orderBy("dt")
+    return kept.withColumn("effective_date", F.date_add("dt", 1)).withColumn(
+        "expiration_date", F.lead("effective_date").over(by_key)
     )
-    return closed.unionByName(updated)
 
 
-def new_versions(counted: DataFrame, entity: Entity, day, start_key: int) -> DataFrame:
-    """Open a version for each counted upsert, keyed after ``start_key`` in key order."""
-    ups = counted.where(F.col("op").isin(*UPSERT_OPS)).select(
-        F.col("id").alias(entity.alternate_key),
-        *attr_names(entity),
-        F.date_add(F.lit(day).cast("date"), 1).alias("effective_date"),
-        F.lit(None).cast("date").alias("expiration_date"),
-        F.lit(True).alias("is_current"),
-    )
-    keyed = dense_keys(ups, [entity.alternate_key], entity.surrogate_key, start_key)
-    return keyed.select(*dimension_columns(entity))
+def close_current(dimension: DataFrame, closes: DataFrame, entity: Entity) -> DataFrame:
+    """Close current versions: ``closes`` has ``id`` and ``close_on``, one row per key.
 
-
-def apply_day(
+    Only current rows take part in the join; closed history passes through untouched.
+    """
+    current = dimension.where(F.col("is_current"))
+    history = dimension.where(~F.col("is_current") | F.col("is_current").isNull())
+    hits = closes.select(F.col("id").alias(entity.alternate_key), F.col("close_on").alias("_close"))
+    marked = current.join(hits, entity.alternate_key, "left")
+    matched = F.col("_close").isNotNull()
+    cols = []
+    for c in dimension.columns:
+        if c == "expiration_date":
+            cols.append(F.when(matched, F.col("_close")).otherwise(F.col(c)).alias(c))
+        elif c == "is_current":
+            cols.append(F.when(matched, F.lit(False)).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return history.unionByName(marked.select(*cols))
+
+
+def first_close(spans: DataFrame) -> DataFrame:
+    """Per key the effective date of its first counted change: when its current version closes."""
+    return spans.groupBy("id").agg(F.min("effective_date").alias("close_on"))
+
+
+def apply_changes(
     dimension: DataFrame,
     applied: DataFrame | None,
-    day_changes: DataFrame,
+    changes: DataFrame,
     entity: Entity,
-    day,
     start_key: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply one landing day to a dimension; returns the new dimension and applied orders."""
-    counted = day_counted(day_changes, applied)
-    expired = expire(dimension.select(*dimension_columns(entity)), counted.select("id"), entity, day)
-    opened = new_versions(counted, entity, day, start_key)
-    new_dim = expired.unionByName(opened)
-    fresh = counted.select("id", "seq", "seq_row")
+    """Apply changes of one or more landing days to a stored dimension.
+
+    Returns the new dimension and the new applied orders.  Applying a day twice
+    changes nothing, and applying a range at once equals applying its days in
+    order: new versions are keyed after ``start_key`` in
+    ``(effective_date, alternate key)`` order either way.
+    """
+    spans = counted_spans(changes, applied)
+    closed = close_current(dimension.select(*dimension_columns(entity)), first_close(spans), entity)
+    opened = _keyed_versions(spans.where(F.col("op").isin(*UPSERT_OPS)), entity, start_key)
+    fresh = applied_orders(spans.select("id", "seq", "seq_row"))
     if applied is None:
         new_applied = fresh
     else:
         new_applied = applied.join(fresh.select("id"), "id", "left_anti").unionByName(fresh)
-    return new_dim, new_applied
+    return closed.unionByName(opened), new_applied
 
 
 def empty_dimension(spark, entity: Entity, like: DataFrame) -> DataFrame:

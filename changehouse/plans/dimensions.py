@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changehouse.operators import history as H
 from changehouse.operators.keys import max_key
 from changehouse.plans.warehouse import Warehouse
-from changehouse.session import prepare
+from changehouse.session import pin, prepare
 from changehouse.sources.tables import MESSAGES, read_table
 from changehouse.specs import CUSTOMERS, PRODUCTS, Entity
 
@@ -57,27 +57,26 @@ def _as_date(day) -> _dt.date:
     return day if isinstance(day, _dt.date) else _dt.date.fromisoformat(str(day))
 
 
-def apply_stored_day(warehouse: Warehouse, day_changes: DataFrame, entity: Entity, day) -> DataFrame:
-    """Apply one landing day to the stored dimension and commit the result as a new version."""
-    day = _as_date(day)
+def apply_stored(warehouse: Warehouse, changes: DataFrame, entity: Entity, last_day) -> DataFrame:
+    """Apply changes of one or more landing days to the stored dimension and commit a new version."""
     table = warehouse.dimension(entity)
     current = table.read("rows")
     applied = table.read("applied") if current is not None else None
     if current is None:
-        current = H.empty_dimension(warehouse.spark, entity, H.build_history(day_changes.limit(0), entity))
+        current = H.build_history(changes.limit(0), entity)
     start = max_key(current, entity.surrogate_key)
-    new_dim, new_applied = H.apply_day(current, applied, day_changes, entity, day, start)
-    table.write({"rows": new_dim, "applied": new_applied}, {"day": day.isoformat()})
+    new_dim, new_applied = H.apply_changes(current, applied, changes, entity, start)
+    table.write({"rows": new_dim, "applied": new_applied}, {"day": _as_date(last_day).isoformat()})
     return table.read("rows")
 
 
 def incremental(spark: SparkSession, base_dir: str, entity: Entity, day=None) -> DataFrame:
     """Apply landing day ``day`` (default the latest) to the history of all earlier days."""
-    changes = H.dimension_changes(messages(spark, base_dir), entity)
+    changes = pin(H.dimension_changes(messages(spark, base_dir), entity))
     day = _as_date(day) if day is not None else latest_day(changes)
     wh = Warehouse.fresh(spark, f"{entity.dimension}_incremental")
-    store_history(wh, changes.where(F.col("dt") < F.lit(day)), entity)
-    out = apply_stored_day(wh, changes.where(F.col("dt") == F.lit(day)), entity, day)
+    store_history(wh, changes.where(F.col("dt") < F.lit(day)), entity, {"day": (day - _dt.timedelta(days=1)).isoformat()})
+    out = apply_stored(wh, changes.where(F.col("dt") == F.lit(day)), entity, day)
     return out.select(*H.dimension_columns(entity))
 
 

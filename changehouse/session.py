@@ -53,3 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def pin(df):
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Used for frames that several later steps read, so the input is parsed once and
+    a lost executor recomputes from the checkpoint instead of from the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
