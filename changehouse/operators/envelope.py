@@ -221,12 +221,16 @@ def image_text(messages: DataFrame) -> DataFrame:
 
 
 def redeliveries(messages: DataFrame) -> DataFrame:
-    """One row per message key over all landed rows, with its first landing and copy count."""
+    """One row per message key over all landed rows, with its first landing and copy count.
+
+    Copies agree on key, value and broker time; where a copy lost a value, a
+    non-null one is taken.
+    """
     first = F.min(F.struct("landed_at", "object_key"))
     return messages.groupBy(*MESSAGE_KEY).agg(
-        F.any_value("msg_key").alias("msg_key"),
-        F.any_value("value").alias("value"),
-        F.any_value("kafka_ts").alias("kafka_ts"),
+        F.any_value(F.col("msg_key"), True).alias("msg_key"),
+        F.any_value(F.col("value"), True).alias("value"),
+        F.any_value(F.col("kafka_ts"), True).alias("kafka_ts"),
         first["object_key"].alias("first_object_key"),
         first["landed_at"].alias("first_landed_at"),
         F.count(F.lit(1)).alias("copies"),

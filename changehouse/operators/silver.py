@@ -36,8 +36,8 @@ def dimension_values(image: Column, entity: Entity) -> list[Column]:
     return [decoded(image, a, entity).alias(a.name) for a in entity.dimension_attrs]
 
 
-def silver_products(changes: DataFrame, with_sku: bool = False) -> DataFrame:
-    """Flatten product changes; ``with_sku`` adds ``after_sku_code``."""
+def silver_products(changes: DataFrame, with_sku: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flatten product changes; ``with_sku`` adds ``after_sku_code``, ``keep`` passes columns through."""
     e = PRODUCTS
     attrs = e.dimension_attrs
     cols = [F.col("id")]
@@ -55,7 +55,7 @@ def silver_products(changes: DataFrame, with_sku: bool = False) -> DataFrame:
         F.col("seq_row"),
         F.col("dt"),
     ]
-    return changes.select(*cols)
+    return changes.select(*cols, *keep)
 
 
 def silver_customers(changes: DataFrame) -> DataFrame:
