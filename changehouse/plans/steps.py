@@ -172,3 +172,13 @@ def calendar_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_date_rows(spark: SparkSession, first: _dt.date, last: _dt.date) -> DataFrame:
     return C.calendar_rows(C.date_span(spark, first, last))
+
+
+def dim_date_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The calendar dimension for every day from the first to the last landing day, stored insert-only."""
+    msgs = messages(spark, base_dir)
+    bounds = msgs.agg(F.min(F.to_date("landed_at")).alias("lo"), F.max(F.to_date("landed_at")).alias("hi")).first()
+    wh = Warehouse.fresh(spark, "dim_date")
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], C.calendar_rows(C.date_span(spark, _dt.date(2000, 1, 1), _dt.date(2000, 1, 1))).schema)
+    return append_new_codes(wh.table("dim_date"), dim_date_rows(spark, bounds["lo"], bounds["hi"]), "date_key")
