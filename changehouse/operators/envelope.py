@@ -89,7 +89,10 @@ def decode_messages(
     parsed = F.from_json(
         F.col("value"), message_type(row), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
     )
-    df = df.withColumn("_m", parsed)
+    # One parse per message: the parsed struct comes out of a one-element generator,
+    # so filters on its fields stay above it instead of being pushed down with a
+    # copy of the parse expression.
+    df = df.select("*", F.explode(F.array(parsed)).alias("_m"))
     m = F.col("_m")
     bare = F.struct(*[m[f].alias(f) for f in ("before", "after", "source", "op", "ts_ms")])
     env = F.when(m["payload"].isNotNull(), m["payload"]).otherwise(bare)

@@ -1,7 +1,8 @@
 """Surrogate keys: dense, consecutive numbers in a fixed order, at any scale.
 
 A global ``row_number()`` over an unpartitioned window runs in one task.  Instead
-the rows are range-partitioned and sorted on the (unique) order columns and
+the input is computed once (persisted, since range partitioning first samples it),
+range-partitioned and sorted on the (unique) order columns and
 pinned with a reliable checkpoint, so every partition holds a fixed, ordered
 slice.  Each row's number is the count of rows in earlier partitions plus its
 position inside its own partition.  Only one count per partition meets in a
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,10 @@ def dense_keys(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -
     """
     spark = df.sparkSession
     shared_dir(spark)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(*order).sortWithinPartitions(*order)
     pinned = ranged.checkpoint(eager=True)
+    source.unpersist()
     tagged = pinned.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,18 @@ from changehouse.specs import CUSTOMERS, PRODUCTS, Entity
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(prepare(spark), base_dir, MESSAGES)
+    """The landed-message table, spread over every core when it has fewer splits than cores.
+
+    Parsing JSON is the heaviest step of every feed job and runs where the scan
+    runs.  A large table has far more splits than the cluster has cores, so this
+    never adds a shuffle there; a small table stored as one row group would
+    otherwise be parsed by a single task.
+    """
+    df = read_table(prepare(spark), base_dir, MESSAGES)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def history(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
@@ -26,9 +38,11 @@ def history(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
 
 def store_history(warehouse: Warehouse, changes: DataFrame, entity: Entity, meta: dict | None = None) -> DataFrame:
     """Build the one-pass history of ``changes`` and store it with its applied orders."""
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     dim = H.build_history(changes, entity)
     table = warehouse.dimension(entity)
     table.write({"rows": dim, "applied": H.applied_orders(changes)}, meta)
+    changes.unpersist()
     return table.read("rows")
 
 

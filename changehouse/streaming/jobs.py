@@ -161,17 +161,20 @@ def stream_silver_products(stream: DataFrame, path: str, checkpoint: str, lookba
         spark = batch.sparkSession
         decoded = E.decode_messages(batch, (PRODUCTS,))
         valid = decoded.where(F.col("reason").isNull()).select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at")
-        changes = E.first_landing(valid, SILVER_INPUT)
-        low = changes.agg(F.min("dt").alias("d")).first()["d"]
-        if low is None:
-            return
-        if VersionedTable(spark, path).fs.exists(path):
-            prior = spark.read.parquet(path).where(
-                (F.col("batch") < batch_id) & (F.col("dt") >= F.date_sub(F.lit(low), lookback_days))
-            )
-            changes = changes.join(prior.select(*E.MESSAGE_KEY), list(E.MESSAGE_KEY), "left_anti")
-        rows = silver_products(changes, keep=E.MESSAGE_KEY)
-        rows.write.mode("overwrite").partitionBy("dt").parquet(f"{path}/batch={batch_id}")
+        changes = E.first_landing(valid, SILVER_INPUT).persist()
+        try:
+            low = changes.agg(F.min("dt").alias("d")).first()["d"]
+            if low is None:
+                return
+            if VersionedTable(spark, path).fs.exists(path):
+                prior = spark.read.parquet(path).where(
+                    (F.col("batch") < batch_id) & (F.col("dt") >= F.date_sub(F.lit(low), lookback_days))
+                )
+                changes = changes.join(prior.select(*E.MESSAGE_KEY), list(E.MESSAGE_KEY), "left_anti")
+            rows = silver_products(changes, keep=E.MESSAGE_KEY)
+            rows.write.mode("overwrite").partitionBy("dt").parquet(f"{path}/batch={batch_id}")
+        finally:
+            changes.unpersist()
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
 
