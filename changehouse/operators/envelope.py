@@ -187,6 +187,20 @@ def valid_changes(
     return first_landing(valid, cols)
 
 
+def landed_changes(
+    messages: DataFrame, entities: tuple[Entity, ...] = ENTITIES, columns: Iterable[str] = CHANGE_COLUMNS
+) -> DataFrame:
+    """Valid changes, one row per landed copy, ``dt`` the copy's own landing day.
+
+    For results that keep only the highest-ordered change of a key, or only ask
+    whether a change exists, copies change nothing (they repeat a change with the
+    same order), so the de-duplication shuffle is skipped.
+    """
+    cols = list(columns)
+    decoded = decode_messages(messages, entities)
+    return decoded.where(F.col("reason").isNull()).select(*cols, F.to_date("landed_at").alias("dt"))
+
+
 def entity_changes(messages: DataFrame, entity: Entity, columns: Iterable[str] = CHANGE_COLUMNS) -> DataFrame:
     """Valid, distinct changes of one entity, images typed by its row type."""
     return valid_changes(messages, (entity,), columns)

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changehouse.operators.envelope import UPSERT_OPS, entity_changes
+from changehouse.operators.envelope import UPSERT_OPS, entity_changes, landed_changes
 from changehouse.operators.keys import dense_keys
 from changehouse.operators.silver import dimension_values
 from changehouse.specs import Entity
@@ -42,9 +42,21 @@ def dimension_columns(entity: Entity) -> list[str]:
     return [entity.surrogate_key, entity.alternate_key, *attr_names(entity), *VALIDITY]
 
 
-def dimension_changes(messages: DataFrame, entity: Entity) -> DataFrame:
-    """Valid distinct changes of an entity with decoded dimension attributes."""
-    ch = entity_changes(messages, entity, ["id", "op", "seq", "seq_row", "after"])
+def dimension_changes(messages: DataFrame, entity: Entity, distinct: bool = True) -> DataFrame:
+    """Valid changes of an entity with decoded dimension attributes.
+
+    With ``distinct`` each message counts once, on the day of its earliest landing.
+    Without it every landed copy is kept on its own landing day, which saves the
+    shuffle of all changes that de-duplication costs.  History built from either
+    is the same: a copy landing on a later day carries the order of a change
+    already counted, so it is never above the applied order and is dropped as
+    stale, and copies on the same day are identical.
+    """
+    cols = ["id", "op", "seq", "seq_row", "after"]
+    if distinct:
+        ch = entity_changes(messages, entity, cols)
+    else:
+        ch = landed_changes(messages, (entity,), cols)
     return ch.select("id", "dt", "op", "seq", "seq_row", *dimension_values(F.col("after"), entity))
 
 

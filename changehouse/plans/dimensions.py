@@ -33,7 +33,7 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
     """The full type-2 dimension of ``entity`` over every landed change."""
-    return H.build_history(H.dimension_changes(messages(spark, base_dir), entity), entity)
+    return H.build_history(H.dimension_changes(messages(spark, base_dir), entity, distinct=False), entity)
 
 
 def store_history(warehouse: Warehouse, changes: DataFrame, entity: Entity, meta: dict | None = None) -> DataFrame:
@@ -49,13 +49,13 @@ def store_history(warehouse: Warehouse, changes: DataFrame, entity: Entity, meta
 def dim_product_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product dimension with full history, built in one pass and stored as ``dim_product``."""
     wh = Warehouse.fresh(spark, "dim_product_history")
-    return store_history(wh, H.dimension_changes(messages(spark, base_dir), PRODUCTS), PRODUCTS)
+    return store_history(wh, H.dimension_changes(messages(spark, base_dir), PRODUCTS, distinct=False), PRODUCTS)
 
 
 def dim_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer dimension with full history, built in one pass and stored as ``dim_customer``."""
     wh = Warehouse.fresh(spark, "dim_customer_history")
-    return store_history(wh, H.dimension_changes(messages(spark, base_dir), CUSTOMERS), CUSTOMERS)
+    return store_history(wh, H.dimension_changes(messages(spark, base_dir), CUSTOMERS, distinct=False), CUSTOMERS)
 
 
 def landing_days(changes: DataFrame) -> list[_dt.date]:
@@ -86,7 +86,7 @@ def apply_stored(warehouse: Warehouse, changes: DataFrame, entity: Entity, last_
 
 def incremental(spark: SparkSession, base_dir: str, entity: Entity, day=None) -> DataFrame:
     """Apply landing day ``day`` (default the latest) to the history of all earlier days."""
-    changes = pin(H.dimension_changes(messages(spark, base_dir), entity))
+    changes = pin(H.dimension_changes(messages(spark, base_dir), entity, distinct=False))
     day = _as_date(day) if day is not None else latest_day(changes)
     wh = Warehouse.fresh(spark, f"{entity.dimension}_incremental")
     store_history(wh, changes.where(F.col("dt") < F.lit(day)), entity, {"day": (day - _dt.timedelta(days=1)).isoformat()})

@@ -30,7 +30,7 @@ from changehouse.specs import CUSTOMERS, ORDER_ITEMS, PRODUCTS
 
 
 def _dim(spark: SparkSession, base_dir: str, entity) -> DataFrame:
-    return pin(H.build_history(H.dimension_changes(messages(spark, base_dir), entity), entity))
+    return pin(H.build_history(H.dimension_changes(messages(spark, base_dir), entity, distinct=False), entity))
 
 
 def current_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_items_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest state of every order line that still exists."""
-    ch = E.entity_changes(messages(spark, base_dir), ORDER_ITEMS, ["id", "op", "seq", "seq_row", "after"])
+    ch = E.landed_changes(messages(spark, base_dir), (ORDER_ITEMS,), ["id", "op", "seq", "seq_row", "after"])
     return G.current_order_lines(ch)
 
 
@@ -181,7 +181,7 @@ def feed_completeness_check(spark: SparkSession, base_dir: str, old_id: int = 1,
         F.unix_millis(F.min(F.when(F.col("snapshot_id") == new_id, F.col("snapshot_at")))).alias("end"),
     ).first()
     diff = snapshot_diff_changes(spark, base_dir, old_id, new_id).select("id", "op")
-    ch = E.entity_changes(messages(spark, base_dir), CUSTOMERS, ["id", "source_ts_ms"])
+    ch = E.landed_changes(messages(spark, base_dir), (CUSTOMERS,), ["id", "source_ts_ms"])
     seen = ch.where(F.col("source_ts_ms").between(bounds["start"], bounds["end"])).select("id").distinct()
     return diff.join(seen, "id", "left_anti")
 
@@ -217,7 +217,7 @@ def _epoch_ms(instant) -> int:
 
 def net_changes_between(spark: SparkSession, base_dir: str, start="2024-01-10", end="2024-01-20") -> DataFrame:
     """The product feed between two commit instants collapsed to one net change per key."""
-    ch = E.entity_changes(messages(spark, base_dir), PRODUCTS, ["id", "op", "seq", "seq_row", "source_ts_ms", "after"])
+    ch = E.landed_changes(messages(spark, base_dir), (PRODUCTS,), ["id", "op", "seq", "seq_row", "source_ts_ms", "after"])
     ch = pin(ch.select("id", "op", "seq", "seq_row", "source_ts_ms", "after"))
 
     def state(instant) -> DataFrame:

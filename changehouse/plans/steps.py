@@ -27,7 +27,7 @@ from changehouse.specs import CUSTOMERS, ORDER_ITEMS, PRODUCTS, Entity
 
 
 def _changes(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
-    return pin(H.dimension_changes(messages(spark, base_dir), entity))
+    return pin(H.dimension_changes(messages(spark, base_dir), entity, distinct=False))
 
 
 def _before(spark, base_dir, entity, day):
@@ -99,7 +99,7 @@ def max_surrogate_key(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = messages(spark, base_dir)
     rows = []
     for entity in (CUSTOMERS, PRODUCTS):
-        store_history(wh, H.dimension_changes(msgs, entity), entity)
+        store_history(wh, H.dimension_changes(msgs, entity, distinct=False), entity)
         rows.append((entity.dimension, max_key(wh.dimension(entity).read("rows"), entity.surrogate_key)))
     return spark.createDataFrame(rows, "dimension string, max_key bigint")
 
@@ -120,7 +120,7 @@ def dim_open_or_empty(spark: SparkSession, base_dir: str, path: str | None = Non
     like = H.build_history(H.dimension_changes(messages(spark, base_dir), PRODUCTS).limit(0), PRODUCTS)
     if path is None:
         wh = Warehouse.fresh(spark, "dim_open_or_empty")
-        store_history(wh, H.dimension_changes(messages(spark, base_dir), PRODUCTS), PRODUCTS)
+        store_history(wh, H.dimension_changes(messages(spark, base_dir), PRODUCTS, distinct=False), PRODUCTS)
         path = wh.dimension(PRODUCTS).path
     return open_or_empty(spark, path, PRODUCTS, like)
 
@@ -128,7 +128,7 @@ def dim_open_or_empty(spark: SparkSession, base_dir: str, path: str | None = Non
 def dim_table_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the product dimension to a table location twice; the read-back equals one write."""
     wh = Warehouse.fresh(spark, "dim_table_sink")
-    dim = pin(H.build_history(H.dimension_changes(messages(spark, base_dir), PRODUCTS), PRODUCTS))
+    dim = pin(H.build_history(H.dimension_changes(messages(spark, base_dir), PRODUCTS, distinct=False), PRODUCTS))
     table = wh.dimension(PRODUCTS)
     table.write({"rows": dim})
     table.write({"rows": dim})
