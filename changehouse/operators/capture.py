@@ -31,7 +31,6 @@ def snapshot_events(rows: DataFrame, entity: Entity, pos: int, ts_ms: int) -> Da
             F.lit(DATABASE).alias("db"),
             F.lit(entity.table).alias("table"),
             F.lit(pos).cast("bigint").alias("pos"),
-            F.lit("true").alias("snapshot"),
         ).alias("source"),
         F.lit("r").alias("op"),
         F.lit(ts_ms).cast("bigint").alias("ts_ms"),
