@@ -69,7 +69,8 @@ def write_rejects(decoded: DataFrame, entity: Entity, warehouse: Warehouse) -> N
     out = bad.groupBy(*E.MESSAGE_KEY, F.col("value").alias("raw"), "reason").agg(F.min("landed_at").alias("landed_at"))
     out = out.withColumn("entity", F.lit(entity.table)).withColumn("dt", F.to_date("landed_at"))
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", "dt")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("entity", "dt")
         .parquet(warehouse.quarantine_path())

@@ -61,9 +61,15 @@ def bronze_objects(
 
 
 def write_day_partitions(df: DataFrame, path: str, partition: str = "dt") -> None:
-    """Write rows partitioned by ``partition``, replacing only the partitions present in ``df``."""
+    """Write rows partitioned by ``partition``, replacing only the partitions present in ``df``.
+
+    The rebalance hint lets adaptive execution gather each partition value into
+    few tasks and split a large one into advisory-size pieces, so a day is written
+    as a few files of reasonable size instead of one small file per task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
