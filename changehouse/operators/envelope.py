@@ -141,12 +141,6 @@ def decode_messages(
     )
 
 
-def entity_image(image: Column, entity: Entity) -> Column:
-    """Narrow a union-typed image to one entity's declared row type (null stays null)."""
-    fields = [image[f.name].alias(f.name) for f in entity.row_type().fields]
-    return F.when(image.isNotNull(), F.struct(*fields))
-
-
 def first_landing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Count each message once: one row per message key with its earliest landing.
 
@@ -216,25 +210,17 @@ def rejects(messages: DataFrame, entities: tuple[Entity, ...] = ENTITIES) -> Dat
     return out.withColumn("dt", F.to_date("landed_at"))
 
 
-def image_text(messages: DataFrame) -> DataFrame:
-    """The before and after image objects of each message as compact JSON text."""
-    raw = T.StructType(
-        [
-            T.StructField("before", T.StringType()),
-            T.StructField("after", T.StringType()),
-            T.StructField(
-                "payload",
-                T.StructType([T.StructField("before", T.StringType()), T.StructField("after", T.StringType())]),
-            ),
-        ]
-    )
-    m = F.from_json(F.col("value"), raw)
-    wrapped = m["payload"].isNotNull()
-    return messages.select(
-        *MESSAGE_KEY,
-        F.when(wrapped, m["payload"]["before"]).otherwise(m["before"]).alias("before_json"),
-        F.when(wrapped, m["payload"]["after"]).otherwise(m["after"]).alias("after_json"),
-    )
+def image_json(value: Column) -> tuple[Column, Column]:
+    """The before and after image objects of a message as compact JSON text (null when absent).
+
+    The images are re-serialised with exactly the fields they were sent with,
+    whichever envelope shape the message has.
+    """
+    raw = F.from_json(value, "before string, after string, payload struct<before: string, after: string>")
+    wrapped = raw["payload"].isNotNull()
+    before = F.when(wrapped, raw["payload"]["before"]).otherwise(raw["before"])
+    after = F.when(wrapped, raw["payload"]["after"]).otherwise(raw["after"])
+    return before, after
 
 
 def redeliveries(messages: DataFrame) -> DataFrame:

@@ -189,18 +189,13 @@ def apply_changes(
     return closed.unionByName(opened), new_applied
 
 
-def empty_dimension(spark, entity: Entity, like: DataFrame) -> DataFrame:
-    """A dimension with no rows and the declared columns and types of ``like``."""
-    return spark.createDataFrame([], like.select(*dimension_columns(entity)).schema)
-
-
-def stamp_versions(net: DataFrame, entity: Entity) -> DataFrame:
+def stamp_versions(net: DataFrame, entity: Entity, attrs: Sequence[str] | None = None) -> DataFrame:
     """Net upserts of each day as new current versions with typed validity columns."""
     ups = net.where(F.col("op").isin(*UPSERT_OPS))
     return ups.select(
         F.col("id").alias(entity.alternate_key),
         "dt",
-        *attr_names(entity),
+        *(attr_names(entity) if attrs is None else attrs),
         F.date_add("dt", 1).alias("effective_date"),
         F.lit(None).cast("date").alias("expiration_date"),
         F.lit(True).alias("is_current"),

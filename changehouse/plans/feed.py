@@ -29,11 +29,7 @@ from changehouse.specs import CUSTOMERS, ENTITIES, ORDER_ITEMS, PRODUCTS
 def cdc_unwrap(spark: SparkSession, base_dir: str) -> DataFrame:
     """One typed envelope row per distinct valid change of every topic, images as JSON text."""
     decoded = E.decode_messages(messages(spark, base_dir), ENTITIES)
-    raw = F.from_json(
-        F.col("value"),
-        "before string, after string, payload struct<before: string, after: string>",
-    )
-    wrapped = raw["payload"].isNotNull()
+    before_json, after_json = E.image_json(F.col("value"))
     valid = decoded.where(F.col("reason").isNull()).select(
         *E.MESSAGE_KEY,
         "table",
@@ -42,8 +38,8 @@ def cdc_unwrap(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq",
         "seq_row",
         "ts_ms",
-        F.when(wrapped, raw["payload"]["before"]).otherwise(raw["before"]).alias("before_json"),
-        F.when(wrapped, raw["payload"]["after"]).otherwise(raw["after"]).alias("after_json"),
+        before_json.alias("before_json"),
+        after_json.alias("after_json"),
         "landed_at",
     )
     out = E.first_landing(valid, ["table", "id", "op", "seq", "seq_row", "ts_ms", "before_json", "after_json"])
@@ -163,16 +159,7 @@ def scd_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
     net = product_net_per_day(spark, base_dir).select(
         "id", "dt", "op", F.col("after_price").alias("price"), F.col("after_quantity_in_stock").alias("quantity_in_stock")
     )
-    stamped = net.where(F.col("op").isin(*E.UPSERT_OPS))
-    return stamped.select(
-        F.col("id").alias("product_alternate_key"),
-        "dt",
-        "price",
-        "quantity_in_stock",
-        F.date_add("dt", 1).alias("effective_date"),
-        F.lit(None).cast("date").alias("expiration_date"),
-        F.lit(True).alias("is_current"),
-    )
+    return H.stamp_versions(net, PRODUCTS, ["price", "quantity_in_stock"])
 
 
 def decode_decimal_columns(spark: SparkSession, base_dir: str, scale: int = 2) -> DataFrame:
@@ -226,8 +213,7 @@ def parse_date_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def snake_case_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snake-case names of every field name seen in after-images, per table."""
     decoded = E.decode_messages(messages(spark, base_dir), ENTITIES)
-    raw = F.from_json(F.col("value"), "after string, payload struct<after: string>")
-    after_text = F.when(raw["payload"].isNotNull(), raw["payload"]["after"]).otherwise(raw["after"])
+    _, after_text = E.image_json(F.col("value"))
     valid = decoded.where(F.col("reason").isNull() & F.col("after").isNotNull())
     names = valid.select("table", F.explode(F.json_object_keys(after_text)).alias("source_name")).distinct()
     out = names.withColumn("snake_name", snake_case_column(F.col("source_name")))

@@ -118,3 +118,13 @@ def test_envelope_edge_cases(spark):
     df = spark.createDataFrame(rows, MESSAGES_SCHEMA)
     got = {r["kafka_offset"]: r["reason"] for r in E.decode_messages(df).collect()}
     assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
+
+
+def test_rename_snake_case(spark):
+    from changehouse.functions.names import rename_snake_case
+
+    df = spark.createDataFrame([(1, "a", 2)], "ID long, AddressLine1 string, unitPrice int")
+    assert rename_snake_case(df).columns == ["id", "address_line_1", "unit_price"]
+    clash = spark.createDataFrame([(1, 2)], "unitPrice int, UnitPrice int")
+    with pytest.raises(ValueError):
+        rename_snake_case(clash)
