@@ -60,7 +60,7 @@ def silver_day(spark: SparkSession, base_dir: str, entity: Entity, day, warehous
     rows = silver_rows(E.first_landing(valid, SILVER_INPUT), entity)
     io.write_day_partitions(rows, warehouse.silver_path(entity))
     write_rejects(decoded, entity, warehouse)
-    return warehouse.read_silver(entity).where(F.col("dt") == F.lit(day))
+    return warehouse.read_silver(entity, rows.schema).where(F.col("dt") == F.lit(day))
 
 
 def write_rejects(decoded: DataFrame, entity: Entity, warehouse: Warehouse) -> None:

@@ -37,5 +37,10 @@ class Warehouse:
     def dimension(self, entity: Entity) -> VersionedTable:
         return self.table(entity.dimension)
 
-    def read_silver(self, entity: Entity) -> DataFrame:
-        return self.spark.read.parquet(self.silver_path(entity))
+    def read_silver(self, entity: Entity, schema=None) -> DataFrame:
+        """The silver table of ``entity``; with ``schema`` an empty or absent table reads as no rows."""
+        if schema is None:
+            return self.spark.read.parquet(self.silver_path(entity))
+        if not self.table(f"silver/{entity.table}").exists():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.silver_path(entity))
