@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changehouse.operators.envelope import UPSERT_OPS, entity_changes, landed_changes
-from changehouse.operators.keys import dense_keys
+from changehouse.operators.keys import counted_dense_keys
 from changehouse.operators.silver import dimension_values
 from changehouse.specs import Entity
 
@@ -95,11 +95,17 @@ def stale_changes(changes: DataFrame) -> DataFrame:
 
 def build_history(changes: DataFrame, entity: Entity, start_key: int = 0) -> DataFrame:
     """The whole type-2 dimension in one pass over a change frame."""
+    return counted_history(changes, entity, start_key)[0]
+
+
+def counted_history(changes: DataFrame, entity: Entity, start_key: int = 0) -> tuple[DataFrame, int]:
+    """``build_history`` plus its largest surrogate key."""
     spans = counted_spans(changes, None).where(F.col("op").isin(*UPSERT_OPS))
     return _keyed_versions(spans, entity, start_key)
 
 
-def _keyed_versions(spans: DataFrame, entity: Entity, start_key: int) -> DataFrame:
+def _keyed_versions(spans: DataFrame, entity: Entity, start_key: int) -> tuple[DataFrame, int]:
+    """New versions numbered after ``start_key``, and the largest key afterwards."""
     versions = spans.select(
         F.col("id").alias(entity.alternate_key),
         *attr_names(entity),
@@ -107,8 +113,8 @@ def _keyed_versions(spans: DataFrame, entity: Entity, start_key: int) -> DataFra
         "expiration_date",
         F.col("expiration_date").isNull().alias("is_current"),
     )
-    keyed = dense_keys(versions, ["effective_date", entity.alternate_key], entity.surrogate_key, start_key)
-    return keyed.select(*dimension_columns(entity))
+    keyed, n = counted_dense_keys(versions, ["effective_date", entity.alternate_key], entity.surrogate_key, start_key)
+    return keyed.select(*dimension_columns(entity)), start_key + n
 
 
 def applied_orders(changes: DataFrame) -> DataFrame:
@@ -170,23 +176,24 @@ def apply_changes(
     changes: DataFrame,
     entity: Entity,
     start_key: int,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, int]:
     """Apply changes of one or more landing days to a stored dimension.
 
-    Returns the new dimension and the new applied orders.  Applying a day twice
+    Returns the new dimension, the new applied orders and the largest surrogate
+    key after the apply.  Applying a day twice
     changes nothing, and applying a range at once equals applying its days in
     order: new versions are keyed after ``start_key`` in
     ``(effective_date, alternate key)`` order either way.
     """
     spans = counted_spans(changes, applied)
     closed = close_current(dimension.select(*dimension_columns(entity)), first_close(spans), entity)
-    opened = _keyed_versions(spans.where(F.col("op").isin(*UPSERT_OPS)), entity, start_key)
+    opened, last_key = _keyed_versions(spans.where(F.col("op").isin(*UPSERT_OPS)), entity, start_key)
     fresh = applied_orders(spans.select("id", "seq", "seq_row"))
     if applied is None:
         new_applied = fresh
     else:
         new_applied = applied.join(fresh.select("id"), "id", "left_anti").unionByName(fresh)
-    return closed.unionByName(opened), new_applied
+    return closed.unionByName(opened), new_applied, last_key
 
 
 def stamp_versions(net: DataFrame, entity: Entity, attrs: Sequence[str] | None = None) -> DataFrame:

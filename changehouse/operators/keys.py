@@ -27,6 +27,11 @@ def dense_keys(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -
 
     The numbering does not depend on input order or partitioning.
     """
+    return counted_dense_keys(df, order, name, start)[0]
+
+
+def counted_dense_keys(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -> tuple[DataFrame, int]:
+    """``dense_keys`` plus the number of rows keyed, so the next start is known without a scan."""
     spark = df.sparkSession
     shared_dir(spark)
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -44,10 +49,11 @@ def dense_keys(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     keyed = tagged.join(F.broadcast(offsets), "_part")
-    return keyed.select(
+    out = keyed.select(
         *[c for c in df.columns],
         (F.lit(start).cast("bigint") + F.col("_offset") + F.col("_pos") + 1).alias(name),
     )
+    return out, pinned.count()
 
 
 def max_key(dimension: DataFrame | None, key: str) -> int:

@@ -39,9 +39,9 @@ def history(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
 def store_history(warehouse: Warehouse, changes: DataFrame, entity: Entity, meta: dict | None = None) -> DataFrame:
     """Build the one-pass history of ``changes`` and store it with its applied orders."""
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-    dim = H.build_history(changes, entity)
+    dim, last_key = H.counted_history(changes, entity)
     table = warehouse.dimension(entity)
-    table.write({"rows": dim, "applied": H.applied_orders(changes)}, meta)
+    table.write({"rows": dim, "applied": H.applied_orders(changes)}, {**(meta or {}), "max_key": last_key})
     changes.unpersist()
     return table.read("rows")
 
@@ -78,12 +78,18 @@ def apply_stored(warehouse: Warehouse, changes: DataFrame, entity: Entity, last_
     applied = table.read("applied") if current is not None else None
     if current is None:
         current = H.build_history(changes.limit(0), entity)
-    start = max_key(current, entity.surrogate_key)
-    new_dim, new_applied = H.apply_changes(current, applied, changes, entity, start)
-    table.write({"rows": new_dim, "applied": new_applied}, {"day": _as_date(last_day).isoformat()})
+    start = stored_max_key(table, current, entity)
+    new_dim, new_applied, last_key = H.apply_changes(current, applied, changes, entity, start)
+    table.write({"rows": new_dim, "applied": new_applied}, {"day": _as_date(last_day).isoformat(), "max_key": last_key})
     return table.read("rows")
 
 
+def stored_max_key(table, rows: DataFrame, entity: Entity) -> int:
+    """The largest surrogate key of a stored dimension, from its commit record when recorded there."""
+    recorded = table.meta().get("max_key")
+    return int(recorded) if recorded is not None else max_key(rows, entity.surrogate_key)
+
+
 def incremental(spark: SparkSession, base_dir: str, entity: Entity, day=None) -> DataFrame:
     """Apply landing day ``day`` (default the latest) to the history of all earlier days."""
     changes = pin(H.dimension_changes(messages(spark, base_dir), entity, distinct=False))

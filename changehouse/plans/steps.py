@@ -68,7 +68,7 @@ def scd2_apply(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
     wh, target, applied, todays, day = _before(spark, base_dir, PRODUCTS, day)
     spans = H.counted_spans(todays, applied).where(F.col("op").isin(*UPSERT_OPS))
     closed = H.close_current(target, H.first_close(spans), PRODUCTS)
-    opened = H._keyed_versions(spans, PRODUCTS, max_key(target, PRODUCTS.surrogate_key))
+    opened, _ = H._keyed_versions(spans, PRODUCTS, max_key(target, PRODUCTS.surrogate_key))
     table = wh.dimension(PRODUCTS)
     table.write({"rows": closed.unionByName(opened)}, {"day": day.isoformat()})
     out = table.read("rows")

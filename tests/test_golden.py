@@ -92,7 +92,7 @@ def test_day_by_day_and_rerun(spark):
     for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
         todays = changes.where(F.col("dt") == F.lit(day))
         for _ in range(2):  # the second application of a day must change nothing
-            dim, applied = H.apply_changes(dim, applied, todays, PRODUCTS, max_key(dim, "product_key"))
+            dim, applied, _ = H.apply_changes(dim, applied, todays, PRODUCTS, max_key(dim, "product_key"))
             dim, applied = dim.checkpoint(), applied.checkpoint()
     assert _visible(dim) == EXPECTED
 
