@@ -135,7 +135,10 @@ def counted_spans(changes: DataFrame, applied: DataFrame | None) -> DataFrame:
     earlier = Window.partitionBy("id").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
     net = net.withColumn("_prior", F.max(_order()).over(earlier))
     if applied is not None:
-        stored = applied.select("id", F.struct("seq", "seq_row").alias("_stored"))
+        # The applied orders hold every key ever seen; narrowing them to this span's
+        # keys with a semi join (small build side) avoids shuffling the whole table.
+        touched = applied.join(net.select("id").distinct(), "id", "left_semi")
+        stored = touched.select("id", F.struct("seq", "seq_row").alias("_stored"))
         net = net.join(stored, "id", "left").withColumn("_prior", F.greatest("_prior", "_stored")).drop("_stored")
     kept = net.where(F.col("_prior").isNull() | (_order() > F.col("_prior"))).drop("_prior")
     by_key = Window.partitionBy("id").orderBy("dt")
