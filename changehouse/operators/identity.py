@@ -4,10 +4,12 @@ Links are equalities of a normalised contact value, so the graph is bipartite:
 customers on one side, contact values (``email:<text>``, ``phone:<digits>``) on the
 other.  Connected components come from min-label propagation: every value takes
 the smallest label of its customers, every customer the smallest label of its
-values, until no label moves.  Each round is two grouped aggregations (``min`` is
-combined map-side, so a value shared by many customers is not a hot task) and the
-labels are checkpointed each round to keep the lineage short.  The number of rounds
-grows with the diameter of the largest component, not with the data size.
+values, and then the label of its label (pointer jumping), until no label moves.
+Each round is two grouped aggregations (``min`` is combined map-side, so a value
+shared by many customers is not a hot task) and two joins, and the labels are
+checkpointed each round to keep the lineage short.  Pointer jumping makes the
+number of rounds grow with the logarithm of a component's diameter rather than
+with the diameter itself.
 """
 
 from __future__ import annotations
@@ -43,9 +45,16 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS)
     for _ in range(max_rounds):
         by_value = edges.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel"))
         by_node = edges.join(by_value, "value").groupBy("node").agg(F.min("vlabel").alias("cand"))
-        nxt = labels.join(by_node, "node", "left").select(
+        stepped = labels.join(by_node, "node", "left").select(
             "node", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("_old")
         )
+        # Pointer jumping: a node's label is itself a node of the same component, so
+        # the label of that node is a valid (and often smaller) label too.  This
+        # halves chain lengths each round instead of moving labels one hop.
+        hops = labels.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
+        nxt = stepped.join(hops, "label", "left").select(
+            "node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
+        )
         nxt = pin(nxt)
         moved = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = nxt.drop("_old")

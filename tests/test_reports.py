@@ -223,3 +223,16 @@ def test_snapshot_reconcile(spark, odd, product_dim):
         ):
             want.append((k, "mismatch", d["price"], s["Price"], d["quantity_in_stock"], s["QuantityInStock"]))
     assert rows(spark_rows(reports.snapshot_reconcile(spark, odd))) == rows(want)
+
+
+def test_components_on_a_long_chain(spark):
+    from changehouse.operators.identity import components
+
+    # made-up chain 0-1-2-...-39 linked through shared values, plus a separate pair
+    n = 40
+    nodes = spark.createDataFrame([(i,) for i in range(n)] + [(100,), (101,)], "node long")
+    edges = [(i, f"v{i}") for i in range(n - 1)] + [(i + 1, f"v{i}") for i in range(n - 1)]
+    edges += [(100, "w"), (101, "w")]
+    labels = components(nodes, spark.createDataFrame(edges, "node long, value string"))
+    got = {r["node"]: r["label"] for r in labels.collect()}
+    assert got == {**{i: 0 for i in range(n)}, 100: 100, 101: 100}
