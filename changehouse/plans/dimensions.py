@@ -67,7 +67,7 @@ def latest_day(changes: DataFrame) -> _dt.date:
     return changes.agg(F.max("dt").alias("d")).first()["d"]
 
 
-def _as_date(day) -> _dt.date:
+def as_date(day) -> _dt.date:
     return day if isinstance(day, _dt.date) else _dt.date.fromisoformat(str(day))
 
 
@@ -80,7 +80,7 @@ def apply_stored(warehouse: Warehouse, changes: DataFrame, entity: Entity, last_
         current = H.build_history(changes.limit(0), entity)
     start = stored_max_key(table, current, entity)
     new_dim, new_applied, last_key = H.apply_changes(current, applied, changes, entity, start)
-    table.write({"rows": new_dim, "applied": new_applied}, {"day": _as_date(last_day).isoformat(), "max_key": last_key})
+    table.write({"rows": new_dim, "applied": new_applied}, {"day": as_date(last_day).isoformat(), "max_key": last_key})
     return table.read("rows")
 
 
@@ -93,7 +93,7 @@ def stored_max_key(table, rows: DataFrame, entity: Entity) -> int:
 def incremental(spark: SparkSession, base_dir: str, entity: Entity, day=None) -> DataFrame:
     """Apply landing day ``day`` (default the latest) to the history of all earlier days."""
     changes = pin(H.dimension_changes(messages(spark, base_dir), entity, distinct=False))
-    day = _as_date(day) if day is not None else latest_day(changes)
+    day = as_date(day) if day is not None else latest_day(changes)
     wh = Warehouse.fresh(spark, f"{entity.dimension}_incremental")
     store_history(wh, changes.where(F.col("dt") < F.lit(day)), entity, {"day": (day - _dt.timedelta(days=1)).isoformat()})
     out = apply_stored(wh, changes.where(F.col("dt") == F.lit(day)), entity, day)

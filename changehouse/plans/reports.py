@@ -15,7 +15,7 @@ from changehouse.operators import gold as G
 from changehouse.operators import history as H
 from changehouse.operators import quality as Q
 from changehouse.operators.identity import identity_clusters
-from changehouse.plans.dimensions import _as_date, messages, store_history
+from changehouse.plans.dimensions import as_date, messages, store_history
 from changehouse.plans.steps import append_new_codes
 from changehouse.plans.warehouse import Warehouse
 from changehouse.session import pin
@@ -40,7 +40,7 @@ def current_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_as_of(spark: SparkSession, base_dir: str, as_of="2024-01-16") -> DataFrame:
     """The customer table as the warehouse knew it on ``as_of``."""
-    rows = Q.as_of(_dim(spark, base_dir, CUSTOMERS), _as_date(as_of))
+    rows = Q.as_of(_dim(spark, base_dir, CUSTOMERS), as_date(as_of))
     return rows.select("customer_alternate_key", "customer_key", "email", "address_line_1", "phone_number", "effective_date")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changehouse.operators import envelope as E
 from changehouse.operators.silver import silver_products, silver_rows
-from changehouse.plans.dimensions import _as_date, messages
+from changehouse.plans.dimensions import as_date, messages
 from changehouse.plans.warehouse import Warehouse
 from changehouse.sources import files as io
 from changehouse.sources.tables import LOYALTY_LEVELS, read_table
@@ -53,7 +53,7 @@ def first_landed_on(msgs: DataFrame, entity: Entity, day: _dt.date) -> DataFrame
 def silver_day(spark: SparkSession, base_dir: str, entity: Entity, day, warehouse: Warehouse) -> DataFrame:
     """Flatten one landing day of ``entity`` into its silver partition, quarantining rejects."""
     msgs = messages(spark, base_dir)
-    day = _as_date(day) if day is not None else latest_landing_day(msgs, entity)
+    day = as_date(day) if day is not None else latest_landing_day(msgs, entity)
     landed = first_landed_on(msgs, entity, day)
     decoded = E.decode_messages(landed, (entity,))
     valid = decoded.where(F.col("reason").isNull()).select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at")
@@ -105,7 +105,7 @@ def silver_day_sink(spark: SparkSession, base_dir: str, rewrite_day=None) -> Dat
     path = wh.silver_path(PRODUCTS)
     io.write_day_partitions(rows, path)
     stored = spark.read.parquet(path)
-    day = _as_date(rewrite_day) if rewrite_day is not None else stored.agg(F.min("dt").alias("d")).first()["d"]
+    day = as_date(rewrite_day) if rewrite_day is not None else stored.agg(F.min("dt").alias("d")).first()["d"]
     if day is not None:
         io.write_day_partitions(rows.where(F.col("dt") == F.lit(day)), path)
     out = spark.read.parquet(path)
@@ -126,7 +126,7 @@ def schema_merge_append(spark: SparkSession, base_dir: str, added_on=None) -> Da
     if added_on is None:
         io.append_merging_schema(rows.drop("after_sku_code"), path, "dt")
     else:
-        cut = F.lit(_as_date(added_on))
+        cut = F.lit(as_date(added_on))
         io.append_merging_schema(rows.where(F.col("dt") < cut).drop("after_sku_code"), path, "dt")
         io.append_merging_schema(rows.where(F.col("dt") >= cut), path, "dt")
     out = io.read_merged(spark, path)
@@ -174,7 +174,7 @@ def compact_bronze(
     day_col = F.to_date(F.split(F.col("object_key"), "/").getItem(1), "yyyy-MM-dd")
     objects = objects.withColumn("dt", day_col)
     if day is not None:
-        objects = objects.where(F.col("dt") == F.lit(_as_date(day)))
+        objects = objects.where(F.col("dt") == F.lit(as_date(day)))
     distinct = objects.dropDuplicates(["object_key"])
     size = distinct.agg(F.sum(F.length("value") + F.length("object_key") + 64).alias("b")).first()["b"] or 0
     files = max(1, math.ceil(size / target_bytes))

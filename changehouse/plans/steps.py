@@ -18,7 +18,7 @@ from changehouse.operators import history as H
 from changehouse.operators.envelope import UPSERT_OPS, entity_changes
 from changehouse.operators.keys import dense_keys, max_key
 from changehouse.operators.silver import decoded
-from changehouse.plans.dimensions import _as_date, latest_day, messages, store_history
+from changehouse.plans.dimensions import as_date, latest_day, messages, store_history
 from changehouse.plans.warehouse import Warehouse
 from changehouse.session import pin
 from changehouse.sources.store import VersionedTable
@@ -33,7 +33,7 @@ def _changes(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
 def _before(spark, base_dir, entity, day):
     """The stored one-pass history of the days before ``day`` and the changes of ``day``."""
     changes = _changes(spark, base_dir, entity)
-    day = _as_date(day) if day is not None else latest_day(changes)
+    day = as_date(day) if day is not None else latest_day(changes)
     wh = Warehouse.fresh(spark, f"{entity.dimension}_steps")
     target = store_history(wh, changes.where(F.col("dt") < F.lit(day)), entity)
     applied = wh.dimension(entity).read("applied")
@@ -49,7 +49,7 @@ def scd2_initial_load(spark: SparkSession, base_dir: str, day=None) -> DataFrame
     table = wh.dimension(PRODUCTS)
     if table.read("rows") is not None:
         raise ValueError("the product dimension already exists")
-    todays = changes.where(F.col("dt") == F.lit(_as_date(day)))
+    todays = changes.where(F.col("dt") == F.lit(as_date(day)))
     dim = H.build_history(todays, PRODUCTS)
     table.write({"rows": dim, "applied": H.applied_orders(todays)}, {"day": str(day)})
     return table.read("rows").select(*H.dimension_columns(PRODUCTS))
