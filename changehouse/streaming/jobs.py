@@ -69,11 +69,26 @@ def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_per_t
     )
 
 
-def _run(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query that drains what is available, with its checkpoint.
 
-
-def land_bronze(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    Stateful operators keep one state store per shuffle partition, fixed when the
+    query first starts and recorded in its checkpoint; adaptive execution does not
+    resize them.  ``state_partitions`` (default: the cluster's cores) is applied only
+    while the query starts, so the session's own setting is left as it was.
+    """
+    spark = SparkSession.getActiveSession()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(parts))
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def land_bronze(stream: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Store each message once, unchanged, under its entity and the UTC day of its broker time."""
     once = stream.withWatermark("landed_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(list(E.MESSAGE_KEY))
     out = once.select(
@@ -87,7 +102,7 @@ def land_bronze(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery
         "value",
     )
     writer = out.writeStream.format("parquet").option("path", path).partitionBy("entity", "dt").outputMode("append")
-    return _run(writer, checkpoint)
+    return _run(writer, checkpoint, state_partitions)
 
 
 def route_tables(
@@ -197,7 +212,9 @@ def stream_dimension(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def current_state(stream: DataFrame, table: VersionedTable, checkpoint: str) -> StreamingQuery:
+def current_state(
+    stream: DataFrame, table: VersionedTable, checkpoint: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep a current-state copy of the customer table: per id the highest-ordered change wins.
 
     The winning change per id lives in Spark's state store (a streaming ``max``
@@ -229,10 +246,12 @@ def current_state(stream: DataFrame, table: VersionedTable, checkpoint: str) ->
         merged = batch if stored is None else stored.join(batch.select("id"), "id", "left_anti").unionByName(batch)
         table.write({"rows": merged}, {"batch": batch_id})
 
-    return _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions)
 
 
-def hourly_counts(stream: DataFrame, table: VersionedTable, checkpoint: str, delay: str = "4 days") -> StreamingQuery:
+def hourly_counts(
+    stream: DataFrame, table: VersionedTable, checkpoint: str, delay: str = "4 days", state_partitions: int | None = None
+) -> StreamingQuery:
     """Changes per table and commit hour; changes more than ``delay`` behind the newest commit are dropped.
 
     Redeliveries share their commit time and are dropped within the watermark.
@@ -256,4 +275,4 @@ def hourly_counts(stream: DataFrame, table: VersionedTable, checkpoint: str, del
         )
         table.write({"rows": merged}, {"batch": batch_id})
 
-    return _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions)
