@@ -27,10 +27,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs in local mode, a fresh folder is created and registered as the
-    checkpoint directory.  On a cluster an unset value is an error, because a
-    machine-local folder is not visible to other executors.
+    Reads ``spark.checkpoint.dir`` from the session, or the checkpoint directory
+    already registered with the context.  When neither is set and the session runs
+    in local mode, a fresh folder is created and registered.  On a cluster an unset
+    value is an error, because a machine-local folder is not visible to other
+    executors.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(
         _CHECKPOINT_KEY, None
@@ -40,11 +41,12 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
     if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="changehouse-")
-        spark.conf.set(_CHECKPOINT_KEY, folder)
-        sc.setCheckpointDir(folder)
-        return folder
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="changehouse-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
