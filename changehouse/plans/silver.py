@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +55,36 @@ def silver_day(spark: SparkSession, base_dir: str, entity: Entity, day, warehous
     """Flatten one landing day of ``entity`` into its silver partition, quarantining rejects."""
     msgs = messages(spark, base_dir)
     day = as_date(day) if day is not None else latest_landing_day(msgs, entity)
-    landed = first_landed_on(msgs, entity, day)
-    decoded = E.decode_messages(landed, (entity,))
-    valid = decoded.where(F.col("reason").isNull()).select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at")
-    rows = silver_rows(E.first_landing(valid, SILVER_INPUT), entity)
+    decoded = decode_once(first_landed_on(msgs, entity, day), entity)
+    rows = silver_from_decoded(decoded, entity)
     io.write_day_partitions(rows, warehouse.silver_path(entity))
     write_rejects(decoded, entity, warehouse)
+    decoded.unpersist()
     return warehouse.read_silver(entity, rows.schema).where(F.col("dt") == F.lit(day))
 
 
+def decode_once(msgs: DataFrame, entity: Entity) -> DataFrame:
+    """Parse an entity's messages once for both silver and quarantine.
+
+    The frame keeps the parsed change columns and, for rejected messages only, the
+    raw text, so persisting it costs about what the parsed columns cost.
+    """
+    decoded = E.decode_messages(msgs, (entity,))
+    keep_raw = F.col("reason").isNotNull() & (F.col("reason") != E.TOMBSTONE)
+    return decoded.select(
+        *E.MESSAGE_KEY,
+        *SILVER_INPUT,
+        "landed_at",
+        "reason",
+        F.when(keep_raw, F.col("value")).alias("value"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def silver_from_decoded(decoded: DataFrame, entity: Entity) -> DataFrame:
+    valid = decoded.where(F.col("reason").isNull()).select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at")
+    return silver_rows(E.first_landing(valid, SILVER_INPUT), entity)
+
+
 def write_rejects(decoded: DataFrame, entity: Entity, warehouse: Warehouse) -> None:
     """Store the unusable messages of a decoded batch under their entity and first-landing day."""
     bad = decoded.where(F.col("reason").isNotNull() & (F.col("reason") != E.TOMBSTONE))
