@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from changehouse.llm import byte_bpe
 from changehouse.llm import language_id
+from changehouse.llm import main_text as html_text
+from changehouse.llm import vector_search
 from changehouse.sources.tables import read_table
 
 
@@ -46,3 +48,16 @@ def byte_bpe_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str |
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", "html")
+    found = html_text.extract_main_text(pages)
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
