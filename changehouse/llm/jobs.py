@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from changehouse.llm import byte_bpe
 from changehouse.llm import language_id
 from changehouse.llm import main_text as html_text
+from changehouse.llm import packing
 from changehouse.llm import vector_search
+from changehouse.llm import word_tokens
+from changehouse.session import pin
 from changehouse.sources.tables import read_table
 
 
@@ -61,3 +64,18 @@ def main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _table(spark, base_dir, "pages").select("page_id", "url", "html")
     found = html_text.extract_main_text(pages)
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 4096) -> DataFrame:
+    """Where each document's tokens go when all are packed into sequences of ``capacity``."""
+    spark = docs.sparkSession
+    tokens = word_tokens.WordTokens(spark, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    pieces = packing.cut_pieces(docs.select("doc_id", tokens.encode("text").alias("tokens")), F.col("tokens"), capacity, end_id=1)
+    # Token ids are left behind here; what is kept is a few numbers a piece.
+    narrow = pin(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packing.pack(narrow, ["doc_id", "piece", "ids_crc32"], capacity)
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document packed into sequences of 4096 tokens."""
+    return pack_documents(_table(spark, base_dir, "documents").select("doc_id", "text"))
