@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from changehouse.llm import byte_bpe
 from changehouse.llm import language_id
 from changehouse.llm import main_text as html_text
 from changehouse.llm import packing
+from changehouse.llm import repeated_passages as passages
+from changehouse.llm import shingle_join
 from changehouse.llm import vector_search
 from changehouse.llm import word_tokens
 from changehouse.session import pin
@@ -79,3 +82,63 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document packed into sequences of 4096 tokens."""
     return pack_documents(_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the smallest id it is linked to by near copies."""
+    return shingle_join.near_duplicates(_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte passages of earlier ones."""
+    found = passages.find_repeats(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """Documents with a language the text gives away, labelled with it; the rest go.
+
+    The languages are learned from the labels that the documents came with.  Without any
+    label nothing can be told apart, and every document with a letter in it stays as it is.
+    """
+    model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_language(docs.withColumnRenamed("lang", "_lang"), model)
+    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.col("lang_pred"))
+    return kept.select(*docs.columns)
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """Of each group of near copies only the document with the smallest id.
+
+    Rows that share that id are copies too, and one of them stays.  Documents without
+    words are linked with nothing and stay.
+    """
+    found = shingle_join.near_duplicates(docs)
+    leaders = found.where("doc_id = component_id or doc_id is null").select("doc_id").distinct()
+    return docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+
+
+def keep_new_text(docs: DataFrame) -> DataFrame:
+    """Documents without passages of earlier ones; those with nothing left go.
+
+    A character that a cut leaves incomplete goes as well, and ``n_chars`` is counted anew.
+    """
+    found = passages.find_repeats(docs)
+
+    @F.pandas_udf("string")
+    def whole_characters(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda raw: raw.decode("utf-8", "ignore"))
+
+    left = found.select("doc_id", whole_characters("kept").alias("_text")).where("_text != ''")
+    rest = docs.drop("text", "n_chars")
+    cleaned = rest.join(left, "doc_id").withColumn("text", F.col("_text")).withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned.select(*docs.columns)
