@@ -111,20 +111,21 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     model = language_id.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify_language(docs.withColumnRenamed("lang", "_lang"), model)
-    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.col("lang_pred"))
-    return kept.select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language_id.identify_language(rows, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.select(*[F.col("lang_pred" if c == "lang" else f"row.{c}").alias(c) for c in docs.columns])
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """Of each group of near copies only the document with the smallest id.
 
     Rows that share that id are copies too, and one of them stays.  Documents without
-    words are linked with nothing and stay.
+    words are linked with nothing and stay; so do rows without an id, but for exact copies.
     """
     found = shingle_join.near_duplicates(docs)
-    leaders = found.where("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    return docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    leaders = found.where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("leader")).distinct()
+    kept = docs.join(leaders.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(F.col("leader")), "left_semi")
+    return kept.withColumn("_copy", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).dropDuplicates(["doc_id", "_copy"]).drop("_copy")
 
 
 def keep_new_text(docs: DataFrame) -> DataFrame:
@@ -138,7 +139,5 @@ def keep_new_text(docs: DataFrame) -> DataFrame:
     def whole_characters(kept: pd.Series) -> pd.Series:
         return kept.map(lambda raw: raw.decode("utf-8", "ignore"))
 
-    left = found.select("doc_id", whole_characters("kept").alias("_text")).where("_text != ''")
-    rest = docs.drop("text", "n_chars")
-    cleaned = rest.join(left, "doc_id").withColumn("text", F.col("_text")).withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+    cleaned = found.withColumn("text", whole_characters("kept")).where("text != ''")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

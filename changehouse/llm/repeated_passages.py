@@ -28,6 +28,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LENGTH = 50
 _SAMPLED = 24
@@ -37,6 +38,7 @@ _BUCKET_BYTES = 12_000_000
 _LAST = 2**63 - 1
 _HASH = np.random.default_rng(8).integers(1, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+_SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
 _BLOCKS = "chunk long, bucket long, keys binary, docs binary"
 _ANSWERS = "chunk long, bucket long, keys binary, docs binary, mixed binary"
 
@@ -257,11 +259,18 @@ def _unsettled(chunk: _Chunk, runs: _Runs, earliest: np.ndarray, mixed: np.ndarr
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, removed ``spans`` and the bytes ``kept``.
 
-    Spans are maximal runs of removed bytes, as (start, stop).
+    Spans are maximal runs of removed bytes, as (start, stop).  Other columns of ``docs`` are
+    passed on, unless they have one of these names or ``chunk``.
     """
     if length <= _SAMPLED:
         raise ValueError(f"passages must be longer than {_SAMPLED} bytes")
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    made = {id_col, text, "doc_id", "text", "chunk", "n_bytes", "spans", "kept"}
+    others = [c for c in docs.columns if c not in made]
+    schema = T.StructType(
+        [T.StructField("doc_id", T.LongType()), *(docs.schema[c] for c in others)]
+        + [T.StructField("n_bytes", T.LongType()), T.StructField("spans", _SPANS), T.StructField("kept", T.BinaryType())]
+    )
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text"), *others)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, buckets = total // _CHUNK_BYTES + 1, total // _BUCKET_BYTES + 1
     # The same exchange feeds all three passes over the texts.
@@ -293,7 +302,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", le
         starts = starts[earliest < ids]
         np.add.at(gone, starts, 1)
         np.add.at(gone, starts + length, -1)
-        return _without(chunk, np.cumsum(gone[:-1]) > 0, table["doc_id"])
+        return _without(chunk, np.cumsum(gone[:-1]) > 0, table.select(["doc_id", *others]))
 
     first = dealt.groupBy("chunk").applyInArrow(index_runs, _BLOCKS)
     # Both later passes need these answers; dealing them out here lets the passes share them.
@@ -304,22 +313,20 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", le
     return (
         dealt.groupBy("chunk")
         .cogroup(answers.groupBy("chunk"))
-        .applyInArrow(remove, "doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
+        .applyInArrow(remove, schema)
     )
 
 
-def _without(chunk: _Chunk, gone: np.ndarray, ids: pa.ChunkedArray) -> pa.Table:
+def _without(chunk: _Chunk, gone: np.ndarray, rest: pa.Table) -> pa.Table:
     spans, kept = [], []
     for i, text in enumerate(chunk.texts):
         mask = gone[chunk.limits[i] : chunk.limits[i + 1]]
         edges = np.flatnonzero(np.diff(np.concatenate([[0], mask, [0]]).astype(np.int8)))
         spans.append([{"start": int(a), "stop": int(b)} for a, b in edges.reshape(-1, 2)])
         kept.append(np.frombuffer(text, np.uint8)[~mask].tobytes() if len(edges) else text)
-    return pa.table(
-        {
-            "doc_id": ids,
-            "n_bytes": pa.array([len(t) for t in chunk.texts], pa.int64()),
-            "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
-            "kept": pa.array(kept, pa.binary()),
-        }
+    span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
+    return (
+        rest.append_column("n_bytes", pa.array([len(t) for t in chunk.texts], pa.int64()))
+        .append_column("spans", pa.array(spans, pa.list_(span)))
+        .append_column("kept", pa.array(kept, pa.binary()))
     )
