@@ -1,16 +1,19 @@
 """Near-duplicate documents: an exact join on the Jaccard likeness of word shingles.
 
 Two sets with a likeness of at least the threshold differ in at most H shingles, where H
-follows from their sizes.  The universe of shingles is partitioned by hash into segments,
-so few differences must leave some segment alike:
+follows from their sizes.  The universe of shingles is partitioned by hash into more than
+H / 2 blocks, so some block holds one difference at most.  Two ways index a block so that
+this difference does not matter:
 
-* With more than H segments, one is the same in both sets.
-* With more than H / 2, one differs by a single shingle at most; it is found by also
-  indexing each segment with any one shingle left out (its one-deletion neighbourhood).
+* Segment subsets: the block is split into a few segments, and each signature leaves one
+  segment out.
+* One-deletion neighbourhood: each signature leaves one shingle out, for small sets.
 
-Sizes fall into bands whose neighbours can match, and each band takes the allocation with
-the lower estimated cost.  Sets that share a signature are candidates, and each candidate
-pair that matters is verified on the whole sets.
+Sizes fall into bands whose neighbours can match, and each band takes the allocation of
+blocks and segments with the lowest estimated cost.  Signatures of fewer than two shingles
+match by chance; there are enough blocks to do without them, and sets that come out too
+thin for that keep them all.  Sets that share a signature are candidates.  A parity bitmap
+rules out pairs that certainly differ too much, and the others are verified exactly.
 
 Documents with equal sets count as one from the start.  Of a group that shares a
 signature, every member is first compared with one of them.  Only where that leaves the
@@ -36,6 +39,7 @@ from changehouse.operators.identity import components
 from changehouse.session import pin
 
 WORDS = 5
+_SENT_IDS = 500_000
 LIKENESS = (80, 100)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -121,7 +125,10 @@ def set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 class Allocation:
-    """Size bands, and for each the number of segments and whether deletions are indexed."""
+    """Size bands, and for each the number of blocks and the segments they are split into.
+
+    One segment means that single shingles are left out instead.
+    """
 
     def __init__(self, largest: int, likeness: tuple[int, int] = LIKENESS):
         share, whole = likeness
@@ -130,57 +137,69 @@ class Allocation:
             edges.append(edges[-1] * whole // share + 1)
         edges.append(edges[-1] * whole // share + 1)
         self.edges = np.array(edges)
-        self.segments, self.deletions, self.needed = [], [], []
+        blocks, segments, needed = [], [], []
         for band in range(len(edges) - 1):
             most = edges[band + 1] - 1
-            differ = 2 * most * (whole - share) // (whole + share)
-            small = edges[max(band - 1, 0)]
-            choices = [(self._cost(small, most, m, 0), m, 0) for m in {differ + 1 + differ * k // 16 for k in range(17)}]
-            choices += [(self._cost(small, most, m, 1), m, 1) for m in [-(-(differ + 1) // 2)]]
-            _, m, deletion = min(choices)
-            self.segments.append(m)
-            self.deletions.append(deletion)
-            self.needed.append(differ + 1)
-        self.segments, self.deletions, self.needed = map(np.array, (self.segments, self.deletions, self.needed))
+            # Blocks with two differences or more, and one block beyond them.
+            least = most * (whole - share) // (whole + share) + 1
+            mean = (edges[max(band - 1, 0)] + most) / 2
+            choices = [
+                (self._cost(mean, least, least + least * k // 10, n), least + least * k // 10, n) for k in range(6) for n in (1, 3, 4)
+            ]
+            _, count, split = min(choices)
+            blocks.append(count)
+            segments.append(split)
+            needed.append(least)
+        self.blocks, self.segments, self.needed = map(np.array, (blocks, segments, needed))
 
     @staticmethod
-    def _cost(small: int, most: int, segments: int, deletion: int) -> float:
-        """Signatures written, and a charge for thin segments, which match by chance."""
-        per = (small + most) / 2 / segments
-        thin = math.exp(-per) * sum(per**i / math.factorial(i) for i in range(2 + deletion))
-        written = segments + deletion * (small + most) / 2
-        return written * (1 + (20 * thin if segments > 1 else 0))
+    def _cost(size: float, least: int, blocks: int, segments: int) -> float:
+        """Signatures written, with a charge if thin ones are likely to be needed."""
+        rest = size / blocks * (segments - 1) / segments if segments > 1 else max(size / blocks - 1, 0.1)
+        thin = blocks * min(1.0, max(segments, 1) * math.exp(-rest) * (1 + rest))
+        written = blocks * segments if segments > 1 else size + blocks
+        return written * (1 + 10 * max(0.0, thin + 2 * math.sqrt(thin) - (blocks - least)) / blocks)
 
     def signatures(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Signatures of non-empty sets, and for each the position of its set."""
         sizes = np.array([len(s) for s in sets])
-        owner = np.repeat(np.arange(len(sets)), sizes)
-        data = np.concatenate(sets)
-        spread = _mix(data + _ODD[8])
-        found, owners = [], []
         band = np.searchsorted(self.edges, sizes, side="right") - 1
+        found = []
         for scheme in (band, band + 1):
-            m, deletion = self.segments[scheme], self.deletions[scheme].astype(bool)
-            offset = np.concatenate([[0], np.cumsum(m)])
-            # Sets are sorted and segments are ranges of the upper bits, so each is a run.
-            at = offset[owner] + (((data >> np.uint64(32)) * m[owner].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
-            starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-            total = np.zeros(offset[-1], np.uint64)
-            total[at[starts]] = np.add.reduceat(spread, starts)
-            filled = np.zeros(offset[-1], bool)
-            filled[at[starts]] = True
-            segment_owner = np.repeat(np.arange(len(sets)), m)
-            name = (np.arange(offset[-1]) - offset[segment_owner]).astype(np.uint64) * _ODD[9] + scheme[segment_owner].astype(np.uint64) * _ODD[10]
-            # Empty segments are left out unless too many are empty to rely on the others.
-            empty = m - np.add.reduceat(filled, offset[:-1])
-            whole = deletion | (empty > m - self.needed[scheme])
-            use = filled | whole[segment_owner]
-            found.append(_mix(total + name)[use])
-            owners.append(segment_owner[use])
-            less = deletion[owner]
-            found.append(_mix(total[at[less]] - spread[less] + name[at[less]]))
-            owners.append(owner[less])
-        return np.concatenate(found), np.concatenate(owners)
+            for split in np.unique(self.segments[scheme]):
+                who = np.flatnonzero(self.segments[scheme] == split)
+                found.append(self._signatures([sets[i] for i in who], who, scheme[who], int(split)))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+    def _signatures(self, sets: list[np.ndarray], who: np.ndarray, scheme: np.ndarray, split: int) -> tuple[np.ndarray, np.ndarray]:
+        data = np.concatenate(sets)
+        spread = _mix(data + _ODD[8])
+        own = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        blocks = self.blocks[scheme]
+        parts = blocks * split
+        offset = np.concatenate([[0], np.cumsum(parts)])
+        # Sets are sorted and segments are ranges of the upper bits, so each is a run.
+        at = offset[own] + (((data >> np.uint64(32)) * parts[own].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+        count = np.bincount(at, minlength=offset[-1])
+        starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+        total = np.zeros(offset[-1], np.uint64)
+        total[at[starts]] = np.add.reduceat(spread, starts)
+        owner = np.repeat(np.arange(len(sets)), parts)
+        name = (np.arange(offset[-1]) - offset[owner]).astype(np.uint64) * _ODD[9] + scheme[owner].astype(np.uint64) * _ODD[10]
+        if split > 1:
+            left = np.repeat(count.reshape(-1, split).sum(axis=1), split) - count
+            signature = np.repeat(total.reshape(-1, split).sum(axis=1, dtype=np.uint64), split) - total + name
+            thin = (left.reshape(-1, split) < 2).any(axis=1)
+        else:
+            left = np.concatenate([count, count[at] - 1])
+            signature = np.concatenate([total + name, total[at] - spread + name[at]])
+            thin = count < 3
+        first = np.concatenate([[0], np.cumsum(blocks)[:-1]])
+        keep_all = np.add.reduceat(thin.astype(np.int64), first) > blocks - self.needed[scheme]
+        if split == 1:
+            owner = np.concatenate([owner, own])
+        use = (left > 1) | keep_all[owner]
+        return _mix(signature[use]), who[owner[use]]
 
 
 def _signature_blocks(docs: DataFrame, buckets: int, words: int) -> DataFrame:
@@ -243,6 +262,37 @@ def _sharing(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("bucket").applyInPandas(run, "grp long, node long").distinct()
 
 
+def _possible(pairs: DataFrame, named: DataFrame, likeness: tuple[int, int]) -> DataFrame:
+    """Pairs (a, b) that sizes and parity bitmaps do not rule out.
+
+    Every bit that differs between two bitmaps stands for a shingle that only one set has.
+    """
+    marks = named.dropDuplicates(["node"])
+    one = marks.select(F.col("node").alias("a"), F.col("parity").alias("x"), F.col("n_shingles").alias("nx"))
+    other = marks.select(F.col("node").alias("b"), F.col("parity").alias("y"), F.col("n_shingles").alias("ny"))
+    differ = F.aggregate(F.zip_with("x", "y", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, c: n + c)
+    share, whole = likeness
+    near = F.least("nx", "ny") * whole >= F.greatest("nx", "ny") * share
+    few = differ * (whole + share) <= (F.col("nx") + F.col("ny")) * (whole - share)
+    return pairs.join(one, "a").join(other, "b").where(near & few).select("a", "b")
+
+
+def _sets(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """The shingles of every set in ``pairs``, from one document that has it."""
+
+    @F.pandas_udf("array<long>")
+    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([s.view(np.int64) for s in shingle_sets(texts.tolist(), words)], dtype=object)
+
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = pin(named.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    # Few enough ids are sent to the texts; more of them meet the texts in a shuffle.
+    few = chosen.count() <= _SENT_IDS
+    texts = docs.join(F.broadcast(chosen) if few else chosen.hint("shuffle_hash"), "doc_id")
+    return pin(texts.select("node", shingles("text").alias("shingles")))
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the likeness."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -254,6 +304,14 @@ def _alike(pairs: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> Data
     return pairs.join(one, "a").join(other, "b").where(near & (common * likeness[1] >= union * likeness[0])).select("a", "b")
 
 
+def _verified(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int, likeness: tuple[int, int]) -> DataFrame:
+    """The pairs that really are alike."""
+    possible = pin(_possible(pairs, named, likeness))
+    if possible.isEmpty():
+        return possible
+    return pin(_alike(possible, _sets(docs, named, possible, words), likeness))
+
+
 def _edges(links: DataFrame) -> DataFrame:
     """Links as pairs of a node and a value it shares."""
     return links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("value")).distinct()
@@ -266,30 +324,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text).alias("text"))
 
-    @F.pandas_udf("node long, n_shingles long")
+    @F.pandas_udf("node long, n_shingles long, parity array<long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = shingle_sets(texts.tolist(), words)
-            yield pd.DataFrame({"node": set_ids(sets), "n_shingles": [len(s) for s in sets]})
+            parity = [np.packbits(np.bincount(s & np.uint64(1023), minlength=1024) & 1).view(np.int64) for s in sets]
+            yield pd.DataFrame({"node": set_ids(sets), "n_shingles": [len(s) for s in sets], "parity": parity})
 
-    @F.pandas_udf("array<long>")
-    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([s.view(np.int64) for s in shingle_sets(texts.tolist(), words)], dtype=object)
-
-    named = pin(docs.withColumn("_d", describe("text")).select("doc_id", "_d.node", "_d.n_shingles"))
+    named = pin(docs.withColumn("_d", describe("text")).select("doc_id", "_d.*"))
     # A bucket gets the signatures of some thousand documents' worth.
     buckets = named.count() // 4000 + 1
     groups = pin(_sharing(_signature_blocks(docs, buckets, words)))
 
-    # One text stands for all documents with the same set.
-    chosen = named.join(groups.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(chosen.hint("shuffle_hash"), "doc_id")
-    sets = pin(texts.select("node", shingles("text").alias("shingles")))
-
+    # Compare each member of a group with one of them.
     centres = groups.groupBy("grp").agg(F.min("node").alias("a"))
     first = groups.join(centres, "grp").where("a != node").select("a", F.col("node").alias("b")).distinct()
-    links = pin(_alike(first, sets, likeness))
+    links = _verified(docs, named, first, words, likeness)
     nodes = groups.select("node").distinct()
     labels = components(nodes, _edges(links))
 
@@ -300,7 +350,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     one = rest.select("grp", F.col("node").alias("a"), F.col("label").alias("la"))
     other = rest.select("grp", F.col("node").alias("b"), F.col("label").alias("lb"))
     across = one.join(other, "grp").where("a < b and la != lb").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
-    more = pin(_alike(across, sets, likeness))
+    more = _verified(docs, named, across, words, likeness)
     if not more.isEmpty():
         labels = components(nodes, _edges(links.union(more)))
 
