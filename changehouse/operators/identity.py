@@ -2,14 +2,11 @@
 
 Links are equalities of a normalised contact value, so the graph is bipartite:
 customers on one side, contact values (``email:<text>``, ``phone:<digits>``) on the
-other.  Connected components come from min-label propagation: every value takes
-the smallest label of its customers, every customer the smallest label of its
-values, and then the label of its label (pointer jumping), until no label moves.
-Each round is two grouped aggregations (``min`` is combined map-side, so a value
-shared by many customers is not a hot task) and two joins, and the labels are
-checkpointed each round to keep the lineage short.  Pointer jumping makes the
-number of rounds grow with the logarithm of a component's diameter rather than
-with the diameter itself.
+other.  ``components`` contracts it: in each round every component joins the smallest
+one it shares a value with, chains of such joins are shortened by half, and links
+inside a component are dropped.  Only values with several owners are carried along,
+and the number of rounds grows with the logarithm of a component's size, so the loop
+runs until no link is left.
 """
 
 from __future__ import annotations
@@ -20,8 +17,6 @@ from pyspark.sql import functions as F
 from changehouse.functions.text import normalize_email, phone_digits
 from changehouse.session import pin
 
-MAX_ROUNDS = 100
-
 
 def contact_edges(customers: DataFrame) -> DataFrame:
     """(customer, contact value) pairs from non-empty normalised emails and phone digits."""
@@ -35,32 +30,28 @@ def contact_edges(customers: DataFrame) -> DataFrame:
     return edges.where(F.col("value").isNotNull()).distinct()
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _linking(edges: DataFrame) -> DataFrame:
+    """Edges of values that still have several owners, with the smallest owner in ``low``."""
+    owners = edges.groupBy("value").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    return edges.join(owners.where("low < high").select("value", "low"), "value")
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (column ``node``) with the smallest node of its component.
 
     ``edges`` links nodes to shared values (columns ``node``, ``value``).
     """
-    labels = pin(nodes.select("node", F.col("node").alias("label")).distinct())
-    edges = pin(edges)
-    for _ in range(max_rounds):
-        by_value = edges.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel"))
-        by_node = edges.join(by_value, "value").groupBy("node").agg(F.min("vlabel").alias("cand"))
-        stepped = labels.join(by_node, "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        # Pointer jumping: a node's label is itself a node of the same component, so
-        # the label of that node is a valid (and often smaller) label too.  This
-        # halves chain lengths each round instead of moving labels one hop.
-        hops = labels.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
-        nxt = stepped.join(hops, "label", "left").select(
-            "node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
-        )
-        nxt = pin(nxt)
-        moved = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.drop("_old")
-        if not moved:
-            return labels
-    raise RuntimeError(f"labels still moving after {max_rounds} rounds")
+    labels = nodes.select("node", F.col("node").alias("label")).distinct()
+    links = pin(_linking(edges.select("node", "value").distinct()))
+    while not links.isEmpty():
+        joins = links.groupBy("node").agg(F.min("low").alias("into")).where("into < node")
+        further = joins.select(F.col("node").alias("into"), F.col("into").alias("_further"))
+        joins = pin(joins.join(further, "into", "left").select("node", F.coalesce("_further", "into").alias("into")))
+        moved = links.select("node", "value").join(joins, "node", "left").select(F.coalesce("into", "node").alias("node"), "value")
+        links = pin(_linking(moved.distinct()))
+        renamed = joins.select(F.col("node").alias("label"), "into")
+        labels = pin(labels.join(renamed, "label", "left").select("node", F.coalesce("into", "label").alias("label")))
+    return labels
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
