@@ -15,10 +15,10 @@ match by chance; there are enough blocks to do without them, and sets that come
 thin for that keep them all.  Sets that share a signature are candidates.  A parity bitmap
 rules out pairs that certainly differ too much, and the others are verified exactly.
 
-Documents with equal sets count as one from the start.  Of a group that shares a
-signature, every member is first compared with one of them.  Only where that leaves the
+Documents with equal sets count as one from the start.  Each set is
+first compared with the smallest one it shares a group with.  Only where that leaves a
 group in several components are pairs across components compared as well, so a family of
-copies costs one comparison a member, and no link between components is missed.
+copies costs about one comparison a member, and no link between components is missed.
 
 Defined results: A-Z are lower-cased and words are runs of bytes other than blanks, tabs
 and line ends.  A text with fewer words than a shingle has its whole word sequence as the
@@ -277,31 +277,47 @@ def _possible(pairs: DataFrame, named: DataFrame, likeness: tuple[int, int]) ->
     return pairs.join(one, "a").join(other, "b").where(near & few).select("a", "b")
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper six bytes of each hash: enough that two texts' shingles do not collide."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed) // 6, 8), np.uint8)
+    whole[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
+@F.pandas_udf("long")
+def _common(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """How many shingles two packed sets have in common."""
+    for ones, others in batches:
+        yield pd.Series([len(np.intersect1d(_unpacked(x), _unpacked(y), assume_unique=True)) for x, y in zip(ones, others, strict=True)])
+
+
 def _sets(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """The shingles of every set in ``pairs``, from one document that has it."""
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([s.view(np.int64) for s in shingle_sets(texts.tolist(), words)], dtype=object)
+            yield pd.Series([_packed(s) for s in shingle_sets(texts.tolist(), words)], dtype=object)
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = pin(named.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     # Few enough ids are sent to the texts; more of them meet the texts in a shuffle.
     few = chosen.count() <= _SENT_IDS
     texts = docs.join(F.broadcast(chosen) if few else chosen.hint("shuffle_hash"), "doc_id")
-    return pin(texts.select("node", shingles("text").alias("shingles")))
+    return texts.select("node", shingles("text").alias("shingles"))
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the likeness."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    union = F.size("x") + F.size("y") - common
-    # Sizes alone rule out pairs before their sets are compared.
-    near = F.least(F.size("x"), F.size("y")) * likeness[1] >= F.greatest(F.size("x"), F.size("y")) * likeness[0]
-    return pairs.join(one, "a").join(other, "b").where(near & (common * likeness[1] >= union * likeness[0])).select("a", "b")
+    both = pairs.join(one, "a").join(other, "b")
+    counted = both.select("a", "b", _common("x", "y").alias("common"), ((F.octet_length("x") + F.octet_length("y")) / 6).alias("sizes"))
+    return counted.where(F.col("common") * likeness[1] >= (F.col("sizes") - F.col("common")) * likeness[0]).select("a", "b")
 
 
 def _verified(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int, likeness: tuple[int, int]) -> DataFrame:
@@ -336,9 +352,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     buckets = named.count() // 4000 + 1
     groups = pin(_sharing(_signature_blocks(docs, buckets, words)))
 
-    # Compare each member of a group with one of them.
-    centres = groups.groupBy("grp").agg(F.min("node").alias("a"))
-    first = groups.join(centres, "grp").where("a != node").select("a", F.col("node").alias("b")).distinct()
+    # Compare each set with the first one it shares a group with.
+    centres = groups.groupBy("grp").agg(F.min("node").alias("centre"))
+    first = groups.join(centres, "grp").groupBy(F.col("node").alias("b")).agg(F.min("centre").alias("a")).where("a != b").select("a", "b")
     links = _verified(docs, named, first, words, likeness)
     nodes = groups.select("node").distinct()
     labels = components(nodes, _edges(links))
