@@ -288,13 +288,6 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return whole.view("<u8").ravel()
 
 
-@F.pandas_udf("long")
-def _common(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """How many shingles two packed sets have in common."""
-    for ones, others in batches:
-        yield pd.Series([len(np.intersect1d(_unpacked(x), _unpacked(y), assume_unique=True)) for x, y in zip(ones, others, strict=True)])
-
-
 def _sets(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """The shingles of every set in ``pairs``, from one document that has it."""
 
@@ -313,10 +306,18 @@ def _sets(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int) -> Da
 
 def _alike(pairs: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the likeness."""
+
+    @F.pandas_udf("long")
+    def common(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for xs, ys in batches:
+            yield pd.Series(
+                [len(np.intersect1d(_unpacked(x), _unpacked(y), assume_unique=True)) for x, y in zip(xs, ys, strict=True)], dtype="int64"
+            )
+
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(one, "a").join(other, "b")
-    counted = both.select("a", "b", _common("x", "y").alias("common"), ((F.octet_length("x") + F.octet_length("y")) / 6).alias("sizes"))
+    counted = both.select("a", "b", common("x", "y").alias("common"), ((F.octet_length("x") + F.octet_length("y")) / 6).alias("sizes"))
     return counted.where(F.col("common") * likeness[1] >= (F.col("sizes") - F.col("common")) * likeness[0]).select("a", "b")
 
 
