@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changehouse.functions.text import normalize_email, phone_digits
-from changehouse.session import pin
+from changehouse.session import stored
 
 
 def contact_edges(customers: DataFrame) -> DataFrame:
@@ -42,15 +42,15 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` links nodes to shared values (columns ``node``, ``value``).
     """
     labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    links = pin(_linking(edges.select("node", "value").distinct()))
+    links = stored(_linking(edges.select("node", "value").distinct()))
     while not links.isEmpty():
         joins = links.groupBy("node").agg(F.min("low").alias("into")).where("into < node")
         further = joins.select(F.col("node").alias("into"), F.col("into").alias("_further"))
-        joins = pin(joins.join(further, "into", "left").select("node", F.coalesce("_further", "into").alias("into")))
+        joins = stored(joins.join(further, "into", "left").select("node", F.coalesce("_further", "into").alias("into")))
         moved = links.select("node", "value").join(joins, "node", "left").select(F.coalesce("into", "node").alias("node"), "value")
-        links = pin(_linking(moved.distinct()))
+        links = stored(_linking(moved.distinct()))
         renamed = joins.select(F.col("node").alias("label"), "into")
-        labels = pin(labels.join(renamed, "label", "left").select("node", F.coalesce("into", "label").alias("label")))
+        labels = stored(labels.join(renamed, "label", "left").select("node", F.coalesce("into", "label").alias("label")))
     return labels
 
 

@@ -65,3 +65,14 @@ def pin(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Like ``pin``, but a tenth of the size for narrow rows; the order and partitioning of
+    the rows are not kept.
+    """
+    folder = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
