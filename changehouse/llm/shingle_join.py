@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changehouse.operators.identity import components
-from changehouse.session import pin
+from changehouse.session import stored
 
 WORDS = 5
 _SENT_IDS = 500_000
@@ -297,7 +297,7 @@ def _sets(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int) -> Da
             yield pd.Series([_packed(s) for s in shingle_sets(texts.tolist(), words)], dtype=object)
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = pin(named.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    chosen = stored(named.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     # Few enough ids are sent to the texts; more of them meet the texts in a shuffle.
     few = chosen.count() <= _SENT_IDS
     texts = docs.join(F.broadcast(chosen) if few else chosen.hint("shuffle_hash"), "doc_id")
@@ -323,10 +323,10 @@ def _alike(pairs: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> Data
 
 def _verified(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int, likeness: tuple[int, int]) -> DataFrame:
     """The pairs that really are alike."""
-    possible = pin(_possible(pairs, named, likeness))
+    possible = stored(_possible(pairs, named, likeness))
     if possible.isEmpty():
         return possible
-    return pin(_alike(possible, _sets(docs, named, possible, words), likeness))
+    return stored(_alike(possible, _sets(docs, named, possible, words), likeness))
 
 
 def _edges(links: DataFrame) -> DataFrame:
@@ -348,10 +348,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
             parity = [np.packbits(np.bincount(s & np.uint64(1023), minlength=1024) & 1).view(np.int64) for s in sets]
             yield pd.DataFrame({"node": set_ids(sets), "n_shingles": [len(s) for s in sets], "parity": parity})
 
-    named = pin(docs.withColumn("_d", describe("text")).select("doc_id", "_d.*"))
+    named = stored(docs.withColumn("_d", describe("text")).select("doc_id", "_d.*"))
     # A bucket gets the signatures of some thousand documents' worth.
     buckets = named.count() // 4000 + 1
-    groups = pin(_sharing(_signature_blocks(docs, buckets, words)))
+    groups = stored(_sharing(_signature_blocks(docs, buckets, words)))
 
     # Compare each set with the first one it shares a group with.
     centres = groups.groupBy("grp").agg(F.min("node").alias("centre"))
@@ -363,7 +363,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     # Groups that still span components: compare the pairs across them.
     labelled = groups.join(labels, "node")
     open_groups = labelled.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    rest = pin(labelled.join(open_groups.select("grp"), "grp").select("grp", "node", "label"))
+    rest = stored(labelled.join(open_groups.select("grp"), "grp").select("grp", "node", "label"))
     one = rest.select("grp", F.col("node").alias("a"), F.col("label").alias("la"))
     other = rest.select("grp", F.col("node").alias("b"), F.col("label").alias("lb"))
     across = one.join(other, "grp").where("a < b and la != lb").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
