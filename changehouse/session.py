@@ -71,8 +71,11 @@ def stored(df):
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
     Like ``pin``, but a tenth of the size for narrow rows; the order and partitioning of
-    the rows are not kept.
+    the rows are not kept.  Spark deletes shuffle files once the driver has collected the
+    plans they belong to; asking for that here frees the disk that a finished step used.
     """
-    folder = new_run_dir(df.sparkSession, "stored")
+    spark = df.sparkSession
+    folder = new_run_dir(spark, "stored")
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(folder)
