@@ -267,14 +267,32 @@ def _possible(pairs: DataFrame, named: DataFrame, likeness: tuple[int, int]) ->
 
     Every bit that differs between two bitmaps stands for a shingle that only one set has.
     """
-    marks = named.dropDuplicates(["node"])
+    share, whole = likeness
+
+    @F.pandas_udf("long")
+    def differ(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for xs, ys in batches:
+            yield pd.Series([_differing_bits(x, y) for x, y in zip(xs, ys, strict=True)], dtype="int64")
+
+    marks = named.groupBy("node", "n_shingles").agg(F.min("parity").alias("parity"))
     one = marks.select(F.col("node").alias("a"), F.col("parity").alias("x"), F.col("n_shingles").alias("nx"))
     other = marks.select(F.col("node").alias("b"), F.col("parity").alias("y"), F.col("n_shingles").alias("ny"))
-    differ = F.aggregate(F.zip_with("x", "y", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, c: n + c)
-    share, whole = likeness
-    near = F.least("nx", "ny") * whole >= F.greatest("nx", "ny") * share
-    few = differ * (whole + share) <= (F.col("nx") + F.col("ny")) * (whole - share)
-    return pairs.join(one, "a").join(other, "b").where(near & few).select("a", "b")
+    sized = pairs.join(one.drop("x"), "a").join(other.drop("y"), "b").where(F.least("nx", "ny") * whole >= F.greatest("nx", "ny") * share)
+    few = differ("x", "y") * (whole + share) <= (F.col("nx") + F.col("ny")) * (whole - share)
+    return sized.join(one.drop("nx"), "a").join(other.drop("ny"), "b").where(few).select("a", "b")
+
+
+def _parity(shingles: np.ndarray) -> bytes:
+    """A bitmap of at least two bits a shingle; a bit is set if an odd number of shingles fall on it."""
+    bits = 1 << max(6, int(2 * len(shingles)).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def _differing_bits(x: bytes, y: bytes) -> int:
+    """Bits that differ between two bitmaps, the larger folded to the size of the smaller."""
+    one, other = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+    other = np.bitwise_xor.reduce(other.reshape(-1, len(one)), axis=0)
+    return int(np.bitwise_count(one ^ other).sum())
 
 
 def _packed(shingles: np.ndarray) -> bytes:
@@ -341,12 +359,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text).alias("text"))
 
-    @F.pandas_udf("node long, n_shingles long, parity array<long>")
+    @F.pandas_udf("node long, n_shingles long, parity binary")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = shingle_sets(texts.tolist(), words)
-            parity = [np.packbits(np.bincount(s & np.uint64(1023), minlength=1024) & 1).view(np.int64) for s in sets]
-            yield pd.DataFrame({"node": set_ids(sets), "n_shingles": [len(s) for s in sets], "parity": parity})
+            yield pd.DataFrame({"node": set_ids(sets), "n_shingles": [len(s) for s in sets], "parity": [_parity(s) for s in sets]})
 
     named = stored(docs.withColumn("_d", describe("text")).select("doc_id", "_d.*"))
     # A bucket gets the signatures of some thousand documents' worth.
