@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def normalize_email(email: Column) -> Column:
     """Trim outer white space and lower-case; null stays null, empty stays empty."""
-    return F.lower(F.trim(email))
+    return F.lower(F.btrim(email, F.lit(" \t\n\r\f\v")))
 
 
 def phone_digits(phone: Column, country_code: str = "84") -> Column:

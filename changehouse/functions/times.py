@@ -9,15 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# 0001-01-01 and the last millisecond of 9999-12-31.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def epoch_millis_to_timestamp(millis: Column) -> Column:
-    """Epoch milliseconds to a UTC instant, keeping the milliseconds."""
-    return F.timestamp_millis(millis)
+    """Epoch milliseconds to a UTC instant, keeping the milliseconds.
+
+    Values outside the years 1 to 9999 give null instead of stopping the job.
+    """
+    return F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(millis))
 
 
 def local_millis_to_ntz(millis: Column) -> Column:
     """A wall-clock time written as epoch milliseconds, as a zone-less timestamp."""
-    return F.timestamp_millis(millis).cast("timestamp_ntz")
+    return epoch_millis_to_timestamp(millis).cast("timestamp_ntz")
 
 
 def wall_time_to_utc(millis: Column, source_tz: str) -> Column:

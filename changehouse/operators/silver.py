@@ -58,7 +58,7 @@ def silver_products(changes: DataFrame, with_sku: bool = False, keep: tuple[str,
     return changes.select(*cols, *keep)
 
 
-def silver_customers(changes: DataFrame) -> DataFrame:
+def silver_customers(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flatten customer changes into 26 columns with suffix naming."""
     e = CUSTOMERS
     text = [a for a in e.attrs if a.encoding != EPOCH_DAYS]
@@ -76,10 +76,10 @@ def silver_customers(changes: DataFrame) -> DataFrame:
         F.col("seq_row"),
         F.col("dt"),
     ]
-    return changes.select(*cols)
+    return changes.select(*cols, *keep)
 
 
-def silver_order_items(changes: DataFrame) -> DataFrame:
+def silver_order_items(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flatten order line changes: after-image, before status and quantity, UTC order time."""
     e = ORDER_ITEMS
     after = F.col("after")
@@ -99,16 +99,18 @@ def silver_order_items(changes: DataFrame) -> DataFrame:
         F.col("seq"),
         F.col("seq_row"),
         F.col("dt"),
+        *keep,
     )
 
 
-def silver_rows(changes: DataFrame, entity: Entity) -> DataFrame:
+def silver_rows(changes: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Silver rows of any entity; columns named in ``keep`` are carried along."""
     if entity is PRODUCTS:
-        return silver_products(changes)
+        return silver_products(changes, keep=keep)
     if entity is CUSTOMERS:
-        return silver_customers(changes)
+        return silver_customers(changes, keep)
     if entity is ORDER_ITEMS:
-        return silver_order_items(changes)
+        return silver_order_items(changes, keep)
     raise ValueError(entity.table)
 
 

@@ -17,18 +17,8 @@ from changehouse.specs import CUSTOMERS, PRODUCTS, Entity
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed-message table, spread over every core when it has fewer splits than cores.
-
-    Parsing JSON is the heaviest step of every feed job and runs where the scan
-    runs.  A large table has far more splits than the cluster has cores, so this
-    never adds a shuffle there; a small table stored as one row group would
-    otherwise be parsed by a single task.
-    """
-    df = read_table(prepare(spark), base_dir, MESSAGES)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """The landed-message table."""
+    return read_table(prepare(spark), base_dir, MESSAGES)
 
 
 def history(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:

@@ -41,8 +41,11 @@ def _before(spark, base_dir, entity, day):
 
 
 def scd2_initial_load(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
-    """With no product dimension yet, load one day's net upserts (default the first day) with keys from 1."""
-    changes = _changes(spark, base_dir, PRODUCTS)
+    """With no product dimension yet, load one day's net upserts (default the first day) with keys from 1.
+
+    A message counts on the day it first landed; later copies do not.
+    """
+    changes = pin(H.dimension_changes(messages(spark, base_dir), PRODUCTS))
     if day is None:
         day = changes.agg(F.min("dt").alias("d")).first()["d"]
     wh = Warehouse.fresh(spark, "scd2_initial_load")
@@ -70,7 +73,8 @@ def scd2_apply(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
     closed = H.close_current(target, H.first_close(spans), PRODUCTS)
     opened, _ = H._keyed_versions(spans, PRODUCTS, max_key(target, PRODUCTS.surrogate_key))
     table = wh.dimension(PRODUCTS)
-    table.write({"rows": closed.unionByName(opened)}, {"day": day.isoformat()})
+    orders = todays.select("id", "seq", "seq_row").union(applied.select("id", "seq", "seq_row"))
+    table.write({"rows": closed.unionByName(opened), "applied": H.applied_orders(orders)}, {"day": day.isoformat()})
     out = table.read("rows")
     return out.select(
         "product_key", "product_alternate_key", "price", "quantity_in_stock", "effective_date", "expiration_date", "is_current"

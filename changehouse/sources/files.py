@@ -47,17 +47,17 @@ def bronze_objects(
 ) -> DataFrame:
     """Raw landed objects of one entity whose key day lies in an inclusive range.
 
-    Object keys read ``<entity>/<yyyy-MM-dd>/<uuid>.json``.  The prefix test is
-    pushed to the Parquet scan, so objects of other entities are skipped there.
+    Object keys read ``<entity>/<yyyy-MM-dd>/<uuid>.json``, so a range of days is a range
+    of keys.  It is pushed to the Parquet scan, which skips everything outside it.
     """
-    rows = messages.where(F.col("object_key").startswith(f"{entity}/"))
-    day = F.to_date(F.split(F.col("object_key"), "/").getItem(1), "yyyy-MM-dd")
-    rows = rows.select("object_key", day.alias("dt"), "value")
+    key = F.col("object_key")
+    rows = messages.where(key.startswith(f"{entity}/"))
     if first_day is not None:
-        rows = rows.where(F.col("dt") >= F.lit(str(first_day)).cast("date"))
+        rows = rows.where(key >= f"{entity}/{first_day}/")
     if last_day is not None:
-        rows = rows.where(F.col("dt") <= F.lit(str(last_day)).cast("date"))
-    return rows
+        rows = rows.where(key < f"{entity}/{_dt.date.fromisoformat(str(last_day)) + _dt.timedelta(days=1)}/")
+    day = F.to_date(F.split(key, "/").getItem(1), "yyyy-MM-dd")
+    return rows.select("object_key", day.alias("dt"), "value")
 
 
 def write_day_partitions(df: DataFrame, path: str, partition: str = "dt") -> None:

@@ -24,14 +24,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changehouse.operators import envelope as E
 from changehouse.operators import history as H
-from changehouse.operators.silver import silver_products
+from changehouse.operators.silver import silver_rows
 from changehouse.plans.dimensions import apply_stored
 from changehouse.plans.warehouse import Warehouse
 from changehouse.sources.files import MESSAGES_SCHEMA
 from changehouse.sources.store import VersionedTable
 from changehouse.specs import CUSTOMERS, DATABASE, ENTITIES, PRODUCTS
 
-REDELIVERY_WINDOW = "1 day"
+SERVER = "sales"
 SILVER_INPUT = ["id", "op", "db", "table", "ts_ms", "seq", "seq_row", "before", "after"]
 
 
@@ -43,7 +43,7 @@ def landed_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return reader.parquet(folder)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_per_trigger: int = 10_000) -> DataFrame:
+def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_per_trigger: int | None = None) -> DataFrame:
     """Change topics read from Kafka from the earliest offset, shaped like a landed-message table.
 
     Needs the Kafka connector on the classpath.
@@ -53,11 +53,11 @@ def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_per_t
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
-        .option("maxOffsetsPerTrigger", max_per_trigger)
         .option("kafka.isolation.level", "read_committed")
-        .load()
     )
-    return raw.select(
+    if max_per_trigger:
+        raw = raw.option("maxOffsetsPerTrigger", max_per_trigger)
+    return raw.load().select(
         F.lit(None).cast("string").alias("object_key"),
         "topic",
         F.col("partition").alias("kafka_partition"),
@@ -88,40 +88,71 @@ def _run(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None
         spark.conf.set(key, before)
 
 
-def land_bronze(stream: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
-    """Store each message once, unchanged, under its entity and the UTC day of its broker time."""
-    once = stream.withWatermark("landed_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(list(E.MESSAGE_KEY))
-    out = once.select(
-        "topic",
-        "kafka_partition",
-        "kafka_offset",
-        F.element_at(F.split("topic", r"\."), -1).alias("entity"),
-        F.to_date("kafka_ts").alias("dt"),
-        "kafka_ts",
-        "msg_key",
-        "value",
-    )
-    writer = out.writeStream.format("parquet").option("path", path).partitionBy("entity", "dt").outputMode("append")
-    return _run(writer, checkpoint, state_partitions)
+def _not_stored(rows: DataFrame, path: str, batch_id: int, day: str, first_day) -> DataFrame:
+    """Rows whose message no earlier batch stored under ``path``.
+
+    ``day`` names the partition column there; days before ``first_day`` cannot hold a copy
+    and are not read.  Output of this batch, left by a stopped attempt, does not count.
+    """
+    spark = rows.sparkSession
+    if not VersionedTable(spark, path).exists():
+        return rows
+    stored = spark.read.parquet(path).where((F.col("batch") < batch_id) & (F.col(day) >= F.lit(first_day)))
+    return rows.join(stored.select(*E.MESSAGE_KEY), list(E.MESSAGE_KEY), "left_anti")
+
+
+def land_bronze(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Store each message once, unchanged, under its entity and the UTC day of its broker time.
+
+    However late a message or a copy of it lands, it is compared with what its day
+    already holds: copies share the broker time.  Folders are named by batch, so a batch
+    that runs again replaces its own output.  Each day of an entity is one file a batch,
+    or several if it is large.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(list(E.MESSAGE_KEY)).select(
+            "topic",
+            "kafka_partition",
+            "kafka_offset",
+            F.element_at(F.split("topic", r"\."), -1).alias("entity"),
+            F.to_date("kafka_ts").alias("dt"),
+            "kafka_ts",
+            "msg_key",
+            "value",
+        )
+        first = batch.agg(F.min(F.to_date("kafka_ts")).alias("d")).first()["d"]
+        if first is None:
+            return
+        fresh = _not_stored(rows, path, batch_id, "dt", first)
+        fresh.hint("rebalance", "entity", "dt").write.mode("overwrite").partitionBy("entity", "dt").parquet(f"{path}/batch={batch_id}")
+
+    return _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def route_tables(
-    stream: DataFrame, root: str, checkpoint: str, database: str = DATABASE, tables=tuple(e.table for e in ENTITIES)
+    stream: DataFrame, root: str, checkpoint: str, database: str = DATABASE, tables=tuple(e.table for e in ENTITIES), server: str = SERVER
 ) -> StreamingQuery:
-    """Split the stream by captured table into one output folder per table; other topics are dropped."""
+    """Split the stream by captured table into one output folder per table.
+
+    Only topics ``<server>.<database>.<table>`` of the given tables count.
+    """
     parts = F.split("topic", r"\.")
-    routed = stream.select(
+    wanted = F.col("topic").isin(*[f"{server}.{database}.{table}" for table in tables])
+    routed = stream.where(wanted).select(
         F.element_at(parts, -2).alias("database"),
         F.element_at(parts, -1).alias("table"),
         "kafka_partition",
         "kafka_offset",
         "value",
-    ).where((F.col("database") == database) & F.col("table").isin(*tables))
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         for table in tables:
             rows = batch.where(F.col("table") == table)
             rows.write.mode("overwrite").parquet(f"{root}/{table}/batch={batch_id}")
+        batch.unpersist()
 
     return _run(routed.writeStream.foreachBatch(write), checkpoint)
 
@@ -141,18 +172,31 @@ def routed_counts(spark: SparkSession, root: str, database: str = DATABASE, tabl
     return out
 
 
-def quarantine(stream: DataFrame, path: str, silver_path: str, checkpoint: str) -> StreamingQuery:
-    """Keep unusable messages with raw text and reason; good product changes continue to silver."""
+def refine(stream: DataFrame, silver_root: str, rejects_path: str, checkpoint: str, entities=ENTITIES) -> StreamingQuery:
+    """Flatten good changes of every entity into its silver table and keep the others with a reason.
+
+    Each batch is parsed once.  A message is stored once, at its earliest landing: copies in
+    one batch collapse, and a copy in a later batch is found in silver, however late it
+    lands, because no copy lands before the broker time they share.  Folders are named by
+    batch, so a batch that runs again replaces its own output.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = E.decode_messages(batch, ENTITIES)
-        bad = decoded.where(F.col("reason").isNotNull() & (F.col("reason") != E.TOMBSTONE))
-        bad.select(*E.MESSAGE_KEY, F.col("value").alias("raw"), "reason", "landed_at").write.mode("overwrite").parquet(
-            f"{path}/batch={batch_id}"
-        )
-        good = decoded.where(F.col("reason").isNull() & (F.col("topic") == PRODUCTS.topic))
-        good = E.first_landing(good.select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at"), SILVER_INPUT)
-        silver_products(good).write.mode("overwrite").parquet(f"{silver_path}/batch={batch_id}")
+        first = batch.agg(F.min(F.to_date("kafka_ts")).alias("d")).first()["d"]
+        if first is None:
+            return
+        for entity in entities:
+            decoded = E.decode_messages(batch, (entity,)).persist()
+            bad = decoded.where(F.col("reason").isNotNull() & (F.col("reason") != E.TOMBSTONE))
+            bad.select(*E.MESSAGE_KEY, F.col("value").alias("raw"), "reason", "landed_at").write.mode("overwrite").parquet(
+                f"{rejects_path}/batch={batch_id}/entity={entity.table}"
+            )
+            valid = decoded.where(F.col("reason").isNull()).select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at")
+            path = f"{silver_root}/{entity.table}"
+            fresh = _not_stored(E.first_landing(valid, SILVER_INPUT), path, batch_id, "dt", first)
+            rows = silver_rows(fresh, entity, keep=tuple(E.MESSAGE_KEY))
+            rows.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(f"{path}/batch={batch_id}")
+            decoded.unpersist()
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
 
@@ -162,38 +206,6 @@ def quarantined(spark: SparkSession, path: str) -> DataFrame:
     return rows.groupBy(*E.MESSAGE_KEY, "raw", "reason").agg(F.min("landed_at").alias("landed_at"))
 
 
-def stream_silver_products(stream: DataFrame, path: str, checkpoint: str, lookback_days: int = 1) -> StreamingQuery:
-    """Flatten product changes into silver, each message once at its earliest landing.
-
-    Copies inside a micro-batch collapse to the earliest landing; a copy whose
-    message was stored by an earlier batch is dropped by an anti join against the
-    silver partitions of the last ``lookback_days`` days (redeliveries land within
-    hours).  Output folders are named by batch id, so a replayed batch replaces
-    its own output and never sees it.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = E.decode_messages(batch, (PRODUCTS,))
-        valid = decoded.where(F.col("reason").isNull()).select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at")
-        changes = E.first_landing(valid, SILVER_INPUT).persist()
-        try:
-            low = changes.agg(F.min("dt").alias("d")).first()["d"]
-            if low is None:
-                return
-            if VersionedTable(spark, path).fs.exists(path):
-                prior = spark.read.parquet(path).where(
-                    (F.col("batch") < batch_id) & (F.col("dt") >= F.date_sub(F.lit(low), lookback_days))
-                )
-                changes = changes.join(prior.select(*E.MESSAGE_KEY), list(E.MESSAGE_KEY), "left_anti")
-            rows = silver_products(changes, keep=E.MESSAGE_KEY)
-            rows.write.mode("overwrite").partitionBy("dt").parquet(f"{path}/batch={batch_id}")
-        finally:
-            changes.unpersist()
-
-    return _run(stream.writeStream.foreachBatch(write), checkpoint)
-
-
 def stream_dimension(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -> StreamingQuery:
     """Apply each micro-batch of product changes to the stored product dimension.
 
