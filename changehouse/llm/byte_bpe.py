@@ -30,7 +30,7 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 _LONG = 256
 
 # One contraction: every piece loses its leftmost pair of lowest rank.  The key orders

@@ -30,11 +30,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Table ``name``; rows go to Python in small batches, because a text can be very long."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    _small_batches(spark)
     return read_table(spark, base_dir, name)
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Send rows to Python in small batches, because a text can be very long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def language_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled three quarters of them."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang")
@@ -72,6 +76,7 @@ def main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 4096) -> DataFrame:
     """Where each document's tokens go when all are packed into sequences of ``capacity``."""
     spark = docs.sparkSession
+    _small_batches(spark)
     tokens = word_tokens.WordTokens(spark, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     pieces = packing.cut_pieces(docs.select("doc_id", tokens.encode("text").alias("tokens")), F.col("tokens"), capacity, end_id=1)
     # Token ids are left behind here; what is kept is a few numbers a piece.
@@ -108,6 +113,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     The languages are learned from the labels that the documents came with.  Without any
     label nothing can be told apart, and every document with a letter in it stays as it is.
     """
+    _small_batches(docs.sparkSession)
     model = language_id.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -122,6 +128,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows that share that id are copies too, and one of them stays.  Documents without
     words are linked with nothing and stay; so do rows without an id, but for exact copies.
     """
+    _small_batches(docs.sparkSession)
     found = shingle_join.near_duplicates(docs)
     leaders = found.where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("leader")).distinct()
     kept = docs.join(leaders.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(F.col("leader")), "left_semi")

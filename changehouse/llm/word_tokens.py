@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 # Where the tokenizer cuts a chunk of plain ASCII.
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
@@ -92,7 +92,7 @@ class WordTokens:
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoder = _encoder(shared.value)
             for texts in batches:
-                yield pd.Series(encoder.encode(texts), dtype=object)
+                yield pd.Series([ids for k in range(0, len(texts), 500) for ids in encoder.encode(texts.iloc[k : k + 500])], dtype=object)
 
         self._encode = encode
 
