@@ -7,6 +7,7 @@ Python worker remembers the ids of those it has met, up to a fixed number.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -39,6 +40,17 @@ class _ChunkIds:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # Plain lower-case words need neither normalising nor cutting, and a token that
+        # closes a word shows where the next one starts.
+        plain = json.loads(definition)
+        plain["normalizer"] = None
+        level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        plain["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, level]}
+        self.plain = Tokenizer.from_str(json.dumps(plain))
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = plain["model"]["end_of_word_suffix"]
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -54,11 +66,21 @@ class _ChunkIds:
             self.pieces.clear()
         cut = {c: _PIECES.findall(c.lower()) if c.isascii() else [c] for c in chunks}
         fresh = list({p for pieces in cut.values() for p in pieces}.difference(self.pieces))
-        for start in range(0, len(fresh), 5_000):
-            self._encode(fresh[start : start + 5_000])
+        words = [p for p in fresh if p.isascii() and p.isalpha()]
+        others = [p for p in fresh if not (p.isascii() and p.isalpha())]
+        for start in range(0, len(words), 5_000):
+            self._encode_words(words[start : start + 5_000])
+        for start in range(0, len(others), 5_000):
+            self._encode(others[start : start + 5_000])
         for chunk, pieces in cut.items():
             self.known[chunk] = b"".join([self.pieces[p] for p in pieces])
 
+    def _encode_words(self, words: list[str]) -> None:
+        ids = np.array(self.plain.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = ((np.flatnonzero(self.closing[ids]) + 1) * 4).tolist()
+        packed = ids.tobytes()
+        self.pieces.update(zip(words, (packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)), strict=True))
+
     def _encode(self, pieces: list[str]) -> None:
         found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
