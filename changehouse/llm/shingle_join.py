@@ -15,10 +15,11 @@ match by chance; there are enough blocks to do without them, and sets that come
 thin for that keep them all.  Sets that share a signature are candidates.  A parity bitmap
 rules out pairs that certainly differ too much, and the others are verified exactly.
 
-Documents with equal sets count as one from the start.  Each set is
-first compared with the smallest one it shares a group with.  Only where that leaves a
-group in several components are pairs across components compared as well, so a family of
-copies costs about one comparison a member, and no link between components is missed.
+Documents with equal sets count as one from the start.  Each set is first verified
+against the smallest one of each group that its bitmap allows.  Only where that leaves a
+group in several components are the other pairs across components verified as well, so a
+family of copies costs a few verified pairs a member, and no link between components is
+missed.
 
 Defined results: A-Z are lower-cased and words are runs of bytes other than blanks, tabs
 and line ends.  A text with fewer words than a shingle has its whole word sequence as the
@@ -40,6 +41,7 @@ from changehouse.session import stored
 
 WORDS = 5
 _SENT_IDS = 500_000
+_CELL_BYTES = 1_000_000
 LIKENESS = (80, 100)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -78,9 +80,9 @@ def shingle_sets(texts: list[str | None], words: int = WORDS) -> list[np.ndarray
     """Sorted distinct 64-bit hashes of the shingles of each text."""
     sets: list[np.ndarray] = []
     start = 0
-    while start < len(texts):  # a few megabytes at a time
+    while start < len(texts):  # about a megabyte at a time
         end, size = start, 0
-        while end < len(texts) and (end == start or size < 2_000_000):
+        while end < len(texts) and (end == start or size < 1_000_000):
             size += len(texts[end] or "")
             end += 1
         sets += _shingle_sets(texts[start:end], words)
@@ -202,19 +204,24 @@ class Allocation:
         return _mix(signature[use]), who[owner[use]]
 
 
-def _signature_blocks(docs: DataFrame, buckets: int, words: int) -> DataFrame:
-    """Signatures of all sets, dealt to buckets and packed: ids, signatures per id, signatures."""
+def _signature_blocks(docs: DataFrame, buckets: int, words: int, likeness: tuple[int, int]) -> DataFrame:
+    """Signatures of all sets, dealt to buckets and packed: ids, signatures per id, signatures.
+
+    A set so small that one more shingle makes it unlike itself has no partners but equal
+    sets, which count as one already, so it gets no signatures.
+    """
+    share, whole = likeness
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        allocation = Allocation(1000)
+        allocation = Allocation(1000, likeness)
         for batch in batches:
-            sets = [s for s in shingle_sets(batch["text"].tolist(), words) if len(s)]
+            sets = [s for s in shingle_sets(batch["text"].tolist(), words) if len(s) and len(s) * whole >= (len(s) + 1) * share]
             if not sets:
                 continue
             ids, first = np.unique(set_ids(sets), return_index=True)
             sets = [sets[i] for i in first]
             if (largest := max(map(len, sets))) > allocation.edges[-3]:
-                allocation = Allocation(largest)
+                allocation = Allocation(largest, likeness)
             signature, owner = allocation.signatures(sets)
             bucket = (signature >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             order = np.lexsort((owner, bucket))
@@ -262,37 +269,79 @@ def _sharing(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("bucket").applyInPandas(run, "grp long, node long").distinct()
 
 
-def _possible(pairs: DataFrame, named: DataFrame, likeness: tuple[int, int]) -> DataFrame:
-    """Pairs (a, b) that sizes and parity bitmaps do not rule out.
-
-    Every bit that differs between two bitmaps stands for a shingle that only one set has.
-    """
-    share, whole = likeness
-
-    @F.pandas_udf("long")
-    def differ(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for xs, ys in batches:
-            yield pd.Series([_differing_bits(x, y) for x, y in zip(xs, ys, strict=True)], dtype="int64")
-
-    marks = named.groupBy("node", "n_shingles").agg(F.min("parity").alias("parity"))
-    one = marks.select(F.col("node").alias("a"), F.col("parity").alias("x"), F.col("n_shingles").alias("nx"))
-    other = marks.select(F.col("node").alias("b"), F.col("parity").alias("y"), F.col("n_shingles").alias("ny"))
-    sized = pairs.join(one.drop("x"), "a").join(other.drop("y"), "b").where(F.least("nx", "ny") * whole >= F.greatest("nx", "ny") * share)
-    few = differ("x", "y") * (whole + share) <= (F.col("nx") + F.col("ny")) * (whole - share)
-    return sized.join(one.drop("nx"), "a").join(other.drop("ny"), "b").where(few).select("a", "b")
-
-
 def _parity(shingles: np.ndarray) -> bytes:
     """A bitmap of at least two bits a shingle; a bit is set if an odd number of shingles fall on it."""
     bits = 1 << max(6, int(2 * len(shingles)).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
-def _differing_bits(x: bytes, y: bytes) -> int:
-    """Bits that differ between two bitmaps, the larger folded to the size of the smaller."""
-    one, other = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
-    other = np.bitwise_xor.reduce(other.reshape(-1, len(one)), axis=0)
-    return int(np.bitwise_count(one ^ other).sum())
+def _pairs_apart(part: pd.DataFrame, likeness: tuple[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (i, j) of rows with one cell and different labels that may be alike."""
+    share, whole = likeness
+    cell, label, size = (part[c].to_numpy(np.int64) for c in ("cell", "label", "n_shingles"))
+    words = np.frombuffer(b"".join(part["parity"]), np.uint64)
+    width = np.array([len(p) // 8 for p in part["parity"]])
+    start = np.cumsum(width) - width
+    live = np.arange(len(part))
+    for shift in range(1, len(part)):
+        # Rows are sorted by cell, so a row that has run out of partners stays so.
+        live = live[live + shift < len(part)]
+        live = live[cell[live] == cell[live + shift]]
+        if not len(live):
+            return
+        i, j = live, live + shift
+        near = np.minimum(size[i], size[j]) * whole >= np.maximum(size[i], size[j]) * share
+        i, j = (side[near & (label[i] != label[j])] for side in (i, j))
+        i, j = np.where(width[i] <= width[j], i, j), np.where(width[i] <= width[j], j, i)
+        shape = width[i] * 64 + np.log2(width[j] / width[i]).astype(np.int64)
+        for kind in np.unique(shape):
+            narrow, folds = int(kind) // 64, 1 << int(kind) % 64
+            which = np.flatnonzero(shape == kind)
+            step = max(1, 1_000_000 // (narrow * folds))
+            for k in range(0, len(which), step):
+                x, y = i[which[k : k + step]], j[which[k : k + step]]
+                other = words[start[y][:, None] + np.arange(narrow * folds)].reshape(-1, folds, narrow)
+                bits = words[start[x][:, None] + np.arange(narrow)] ^ np.bitwise_xor.reduce(other, axis=1)
+                few = np.bitwise_count(bits).sum(axis=1, dtype=np.int64) * (whole + share) <= (size[x] + size[y]) * (whole - share)
+                yield x[few], y[few]
+
+
+def _possible(groups: DataFrame, labels: DataFrame, named: DataFrame, likeness: tuple[int, int], first_only: bool = False) -> DataFrame:
+    """Pairs (a, b) of a group but of different labels that sizes and bitmaps do not rule out.
+
+    The bitmaps of a group are compared where they lie together, so only pairs that may be
+    alike become rows.  A large group is dealt to parts, and every two parts share a cell.
+    With ``first_only`` each set of a cell is paired with the smallest one only.
+    """
+
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["cell", "node"], ignore_index=True)
+        node = part["node"].to_numpy(np.int64)
+        first = np.arange(len(part))
+        found = [np.zeros((2, 0), np.int64)]
+        for i, j in _pairs_apart(part, likeness):
+            low, high = np.minimum(i, j), np.maximum(i, j)
+            if first_only:
+                first[high] = np.minimum(first[high], low)
+            elif len(low):
+                found.append(np.stack([node[low], node[high]]))
+        if first_only:
+            paired = np.flatnonzero(first < np.arange(len(part)))
+            found = [np.stack([node[first[paired]], node[paired]])]
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+
+    marks = named.groupBy("node", "n_shingles").agg(F.min("parity").alias("parity"))
+    labelled = groups.join(labels, "node").join(named.select("node", "n_shingles").distinct(), "node")
+    weight = F.col("n_shingles") / 4 + 50
+    spread = labelled.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.sum(weight) / _CELL_BYTES).alias("parts"))
+    rest = stored(labelled.join(spread.where("low != high").select("grp", "parts"), "grp"))
+    total = rest.agg(F.sum(weight * F.col("parts"))).first()[0] or 0
+    own = F.pmod(F.xxhash64("node"), F.col("parts"))
+    cells = rest.select("node", "label", "grp", "parts", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    cells = cells.where("parts = 1 or own != other").select("node", "label", F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+    bucket = F.pmod("cell", F.lit(int(total // (4 * _CELL_BYTES)) + 1))
+    return cells.join(marks, "node").groupBy(bucket.alias("bucket")).applyInPandas(run, "a long, b long").distinct()
 
 
 def _packed(shingles: np.ndarray) -> bytes:
@@ -339,9 +388,9 @@ def _alike(pairs: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> Data
     return counted.where(F.col("common") * likeness[1] >= (F.col("sizes") - F.col("common")) * likeness[0]).select("a", "b")
 
 
-def _verified(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int, likeness: tuple[int, int]) -> DataFrame:
+def _verified(docs: DataFrame, named: DataFrame, possible: DataFrame, words: int, likeness: tuple[int, int]) -> DataFrame:
     """The pairs that really are alike."""
-    possible = stored(_possible(pairs, named, likeness))
+    possible = stored(possible)
     if possible.isEmpty():
         return possible
     return stored(_alike(possible, _sets(docs, named, possible, words), likeness))
@@ -368,23 +417,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     named = stored(docs.withColumn("_d", describe("text")).select("doc_id", "_d.*"))
     # A bucket gets the signatures of some thousand documents' worth.
     buckets = named.count() // 4000 + 1
-    groups = stored(_sharing(_signature_blocks(docs, buckets, words)))
+    groups = stored(_sharing(_signature_blocks(docs, buckets, words, likeness)))
 
-    # Compare each set with the first one it shares a group with.
-    centres = groups.groupBy("grp").agg(F.min("node").alias("centre"))
-    first = groups.join(centres, "grp").groupBy(F.col("node").alias("b")).agg(F.min("centre").alias("a")).where("a != b").select("a", "b")
-    links = _verified(docs, named, first, words, likeness)
+    # Link each set with the first one like it in each of its groups.
     nodes = groups.select("node").distinct()
+    alone = nodes.select("node", F.col("node").alias("label"))
+    links = _verified(docs, named, _possible(groups, alone, named, likeness, first_only=True), words, likeness)
     labels = components(nodes, _edges(links))
 
-    # Groups that still span components: compare the pairs across them.
-    labelled = groups.join(labels, "node")
-    open_groups = labelled.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    rest = stored(labelled.join(open_groups.select("grp"), "grp").select("grp", "node", "label"))
-    one = rest.select("grp", F.col("node").alias("a"), F.col("label").alias("la"))
-    other = rest.select("grp", F.col("node").alias("b"), F.col("label").alias("lb"))
-    across = one.join(other, "grp").where("a < b and la != lb").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
-    more = _verified(docs, named, across, words, likeness)
+    # Groups that still span components: compare all pairs across them.
+    more = _verified(docs, named, _possible(groups, labels, named, likeness), words, likeness)
     if not more.isEmpty():
         labels = components(nodes, _edges(links.union(more)))
 
