@@ -39,7 +39,7 @@ _LAST = 2**63 - 1
 _HASH = np.random.default_rng(8).integers(1, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())]))
-_BLOCKS = "chunk long, bucket long, keys binary, docs binary"
+_BLOCKS = "chunk long, bucket long, keys binary, docs binary, suffixes binary"
 _ANSWERS = "chunk long, bucket long, keys binary, docs binary, mixed binary"
 
 
@@ -84,13 +84,18 @@ def _lowest(h: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass
 class _Runs:
-    """Runs of passages: first and last start in the text, document, suffix and content hashes."""
+    """Runs of passages: first and last start in the text, document, bucket, and two hashes.
+
+    ``key`` is the hash of all the run's bytes and alone tells runs apart; ``suffix``
+    brings together the runs of one sampled suffix.
+    """
 
     first: np.ndarray
     last: np.ndarray
     doc: np.ndarray
     bucket: np.ndarray
     key: np.ndarray
+    suffix: np.ndarray
 
 
 class _Chunk:
@@ -112,7 +117,7 @@ class _Chunk:
         found = [self._slice_runs(start, part, buckets) for start, part in self.slices()]
         if not found:
             none = np.zeros(0, np.int64)
-            return _Runs(none, none, none, none, none.view(np.uint64))
+            return _Runs(none, none, none, none, none.view(np.uint64), none.astype(np.uint32))
         return _Runs(*(np.concatenate(x) for x in zip(*found, strict=True)))
 
     def _slice_runs(self, start: int, part: _Slice, buckets: int) -> tuple[np.ndarray, ...]:
@@ -130,7 +135,7 @@ class _Chunk:
         suffix = _mix(sampled[first] + np.uint64(1))
         content = part.hashes(first, last + self.length)
         bucket = ((suffix >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        return first + start, last + start, doc, bucket, (suffix << np.uint64(32)) | (content >> np.uint64(32))
+        return first + start, last + start, doc, bucket, content, suffix.astype(np.uint32)
 
     def passages(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of every passage in the given runs."""
@@ -143,16 +148,25 @@ class _Chunk:
         return starts, hashes
 
 
-def _distinct(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys, each with its smallest document."""
+def _distinct(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct keys, each with its smallest document or other value."""
     order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], docs[order]
+    keys = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return (keys[starts], np.minimum.reduceat(docs, starts)) if len(keys) else (keys, docs)
+    return (keys[starts], *(np.minimum.reduceat(v[order], starts) for v in values)) if len(keys) else (keys, *values)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """First all lowest bytes, then all second ones and so on: those that hardly vary compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 class SuffixLevels:
-    """Sorted arrays of suffix keys with the smallest document that holds each.
+    """Sorted arrays of keys with the smallest document that holds each.
 
     A new array is merged with the last level as long as that is no larger, so there are
     as many levels as the logarithm of the number of suffixes.
@@ -186,18 +200,28 @@ class SuffixLevels:
         return found
 
 
-def _blocks(chunk: int, bucket: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> pa.Table:
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, whose upper bits are mostly zero."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(packed, np.uint64), dtype=np.uint64)
+
+
+def _blocks(chunk: int, bucket: np.ndarray, keys: np.ndarray, docs: np.ndarray, suffixes: np.ndarray) -> pa.Table:
     """One row per bucket with its sorted distinct keys."""
     order = np.argsort(bucket, kind="stable")
-    bucket, keys, docs = bucket[order], keys[order], docs[order]
+    bucket, keys, docs, suffixes = bucket[order], keys[order], docs[order], suffixes[order]
     cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else np.zeros(1, int)
-    rows = [(int(bucket[a]), *_distinct(keys[a:b], docs[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    rows = [(int(bucket[a]), *_distinct(keys[a:b], docs[a:b], suffixes[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     return pa.table(
         {
             "chunk": pa.array([chunk] * len(rows), pa.int64()),
             "bucket": pa.array([r[0] for r in rows], pa.int64()),
-            "keys": pa.array([r[1].tobytes() for r in rows], pa.binary()),
-            "docs": pa.array([r[2].tobytes() for r in rows], pa.binary()),
+            "keys": pa.array([_packed_keys(r[1]) for r in rows], pa.binary()),
+            "docs": pa.array([_packed(r[2]) for r in rows], pa.binary()),
+            "suffixes": pa.array([_packed(r[3]) for r in rows], pa.binary()),
         }
     )
 
@@ -208,22 +232,26 @@ def _answer(part: pd.DataFrame, find_mixed: bool) -> pd.DataFrame:
     With ``find_mixed``, also keys whose suffix occurs in other documents in runs of
     other extent; those are marked.
     """
-    arrays = [(np.frombuffer(k, np.uint64), np.frombuffer(d, np.int64)) for k, d in zip(part["keys"], part["docs"], strict=True)]
+    arrays = [(_unpacked_keys(k), _unpacked(d, np.int64)) for k, d in zip(part["keys"], part["docs"], strict=True)]
     family = SuffixLevels()
     for keys, docs in arrays:
         family.add(keys, docs)
     keys, docs = family.compact()
     mixed = np.zeros(len(keys), bool)
     if find_mixed:
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] >> np.uint64(32) != keys[:-1] >> np.uint64(32)]))
-        spread = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
-        mixed = np.repeat(spread, np.diff(np.append(starts, len(keys))))
+        suffixes = np.zeros(len(keys), np.uint32)
+        for (own, _), packed in zip(arrays, part["suffixes"], strict=True):
+            suffixes[np.searchsorted(keys, own)] = _unpacked(packed, np.uint32)
+        order = np.argsort(suffixes, kind="stable")
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(suffixes[order]) != 0]))
+        spread = np.minimum.reduceat(docs[order], starts) != np.maximum.reduceat(docs[order], starts)
+        mixed[order] = np.repeat(spread, np.diff(np.append(starts, len(keys))))
     rows = []
     for chunk, bucket, (own, held) in zip(part["chunk"], part["bucket"], arrays, strict=True):
         earliest, marked = family.scan(own), mixed[np.searchsorted(keys, own)]
         tell = (earliest < held) | marked
         if tell.any():
-            rows.append((chunk, bucket, own[tell].tobytes(), earliest[tell].tobytes(), marked[tell].tobytes()))
+            rows.append((chunk, bucket, _packed_keys(own[tell]), _packed(earliest[tell]), marked[tell].tobytes()))
     return pd.DataFrame(rows, columns=["chunk", "bucket", "keys", "docs", "mixed"])
 
 
@@ -238,10 +266,10 @@ def _earliest(bucket: np.ndarray, keys: np.ndarray, docs: np.ndarray, answers: p
     mixed = np.zeros(len(b), bool)
     for row in answers.to_pylist():
         lo, hi = np.searchsorted(b, [row["bucket"], row["bucket"] + 1])
-        told = np.frombuffer(row["keys"], np.uint64)
+        told = _unpacked_keys(row["keys"])
         at = np.minimum(np.searchsorted(told, k[lo:hi]), len(told) - 1)
         hit = told[at] == k[lo:hi]
-        best[lo:hi] = np.where(hit, np.minimum(best[lo:hi], np.frombuffer(row["docs"], np.int64)[at]), best[lo:hi])
+        best[lo:hi] = np.where(hit, np.minimum(best[lo:hi], _unpacked(row["docs"], np.int64)[at]), best[lo:hi])
         mixed[lo:hi] = hit & np.frombuffer(row["mixed"], bool)[at]
     out, out_mixed = np.empty_like(best), np.empty_like(mixed)
     out[order], out_mixed[order] = best, mixed
@@ -279,14 +307,14 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", le
     def index_runs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         chunk = _Chunk(table, length)
         runs = chunk.runs(buckets)
-        return _blocks(key[0].as_py(), runs.bucket, runs.key, chunk.ids[runs.doc])
+        return _blocks(key[0].as_py(), runs.bucket, runs.key, chunk.ids[runs.doc], runs.suffix)
 
     def index_passages(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = _Chunk(table, length)
         runs = chunk.runs(buckets)
         found = _earliest(runs.bucket, runs.key, chunk.ids[runs.doc], answers)
         _, hashes, ids, bucket = _unsettled(chunk, runs, *found, buckets)
-        return _blocks(key[0].as_py(), bucket, hashes, ids)
+        return _blocks(key[0].as_py(), bucket, hashes, ids, np.zeros(len(ids), np.uint32))
 
     def remove(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = _Chunk(table, length)

@@ -150,3 +150,10 @@ def test_repeated_passages_equal_brute_force(spark):
         want.append((i, hashlib.sha256(bytes(c for b, c in enumerate(text) if b not in gone)).hexdigest(), len(gone)))
     got = repeated_passages.find_repeats(_texts(spark, texts, ids).withColumn("kept", F.lit(1))).collect()
     assert sorted(want) == sorted((r.doc_id, hashlib.sha256(r.kept).hexdigest(), sum(s.stop - s.start for s in r.spans)) for r in got)
+
+
+def test_passages_of_which_only_hashes_look_alike_stay(spark):
+    # Made up: both end alike, and half the hash of one is half the hash of the other.
+    texts = ["iiqftfawfuieeeieycmawotccdvaojoibqzxthooxobukdivyz", "zufdlixjemypelfpcisvghnojlvaojoibqzxthooxobukdivyz"]
+    found = repeated_passages.find_repeats(_texts(spark, [*texts, texts[1]])).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == {0: texts[0], 1: texts[1], 2: ""}
