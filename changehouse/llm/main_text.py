@@ -6,7 +6,10 @@ the capacities to the two terminals of a graph.  Neighbouring blocks, and blocks
 the document tree, are tied by smoothness edges, so a short paragraph inside an article
 goes with the article.  The minimum cut between the terminals is the cheapest labelling.
 
-Scripts, styles, comments, forms and the head have no blocks.  Character references are
+Tags and class names mark surroundings such as menus and comments.  A mark on a wrapper
+around the page's own text, such as a page-wide form, is ignored.
+
+Scripts, styles, comments and the head have no blocks.  Character references are
 decoded and white space inside a block becomes one space.  A null page, or one without
 article text, gives an empty text.
 """
@@ -48,10 +51,14 @@ _SPLIT = re.compile(r"[a-z]+")
 @dataclass
 class _Element:
     tag: str
-    outside: bool
+    marked: bool
     inside: bool
     depth: int
     up: _Element | None = None
+    outside: bool = False
+    # Characters of text below it, and those of them that are under no further mark.
+    size: int = 0
+    free: int = 0
 
 
 @dataclass
@@ -71,14 +78,51 @@ def _child(up: _Element, tag: str, attributes: str) -> _Element:
     words = {w for m in _MARKS.finditer(attributes) for w in _SPLIT.findall("".join(filter(None, m.groups())).lower())}
     # Inside an article, its own header holds the title.
     names_outside = tag in _OUTSIDE and not (tag == "header" and up.inside)
-    outside = up.outside or names_outside or bool(words & _OUTSIDE_WORDS and tag not in ("body", "html", "article", "main"))
-    return _Element(tag, outside, up.inside or tag in _INSIDE, up.depth + 1, up)
+    marked = names_outside or bool(words & _OUTSIDE_WORDS and tag not in ("body", "html", "article", "main"))
+    return _Element(tag, marked, up.inside or tag in _INSIDE, up.depth + 1, up)
+
+
+def _ignore_wrappers(heart: _Element, free: int) -> None:
+    """Take the marks off what wraps the page's own text, from the outermost wrapper inwards.
+
+    ``free`` is how much text no mark covers.  A mark stays where that text outweighs what
+    it covers: comments and teasers can be articles, too.  Without an article below it, a
+    wrapper must hold nearly all text, and be a form or have marked parts of its own.
+    """
+    chain, article = [], False
+    while heart.up is not None:
+        chain.append((heart, article))
+        article = article or heart.tag in _INSIDE
+        heart = heart.up
+    for at, article in reversed(chain):
+        if at.marked:
+            wraps = at.size > free if article else at.size > 4 * free and (at.tag == "form" or at.free < at.size)
+            if not wraps or at.tag in _OUTSIDE - {"form"}:
+                return
+            at.marked = False
+            free += at.free
+
+
+def _settle(elements: list[_Element], found: list[Block]) -> None:
+    """Decide which elements are surroundings; ``elements`` has parents before children."""
+    for block in found:
+        size = sum(map(len, block.parts)) - block.linked
+        block.element.size += size
+        block.element.free += size
+    for element in reversed(elements[1:]):
+        element.up.size += element.size
+        element.up.free += 0 if element.marked else element.free
+    articles = [e for e in elements if e.tag == "article"] or [b.element for b in found]
+    if articles:
+        _ignore_wrappers(max(articles, key=lambda e: e.size), elements[0].free)
+    for element in elements[1:]:
+        element.outside = element.marked or element.up.outside
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in reading order."""
     here = _Element("", False, False, 0)
-    found, current, links = [], None, 0
+    elements, found, current, links = [here], [], None, 0
     for token in _TOKEN.finditer(html):
         tag = token[3]
         if tag is None:
@@ -110,7 +154,10 @@ def blocks(html: str) -> list[Block]:
             if tag == here.tag and tag in ("p", "li", "tr", "td", "dd", "dt", "option") and here.up is not None:
                 here = here.up
             here = _child(here, tag, token[4])
-    return [b for b in found if b.text]
+            elements.append(here)
+    found = [b for b in found if b.text]
+    _settle(elements, found)
+    return found
 
 
 def _costs(block: Block) -> tuple[float, float]:

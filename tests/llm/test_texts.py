@@ -89,6 +89,17 @@ def test_main_text_leaves_out_the_surroundings():
     assert main_text.page_text(None) == main_text.page_text("") == main_text.page_text("<nav>x</nav>") == ""
 
 
+def test_main_text_inside_marked_wrappers():
+    # Made-up pages.
+    text = "The bridge over the river was opened to the public after nine years of work, and the first to cross it on foot were the people who built it."
+    parts = "<nav><a href=x>Menu</a></nav>%s<div class=sidebar>Other stories that you may like to read</div><footer>A long legal note on who owns what here</footer>"
+    comments = "<div class=comments><article><p>A reader says that this bridge is a good one.</p></article></div>"
+    for body in (f"<article><p>{text}</p>{comments}</article>", f"<article><p>{text}</p></article>{comments}", f"<main><p>{text}</p></main>", f"<div><p>{text}</p></div>"):
+        for wrapper in ("<div class='content has-sidebar'>%s</div>", "<form action=x>%s</form>", "<form><div class=has-sidebar>%s</div></form>", "%s"):
+            assert main_text.page_text(wrapper % (parts % body)) == text
+    assert main_text.page_text(f"<div class=cookie-notice><p>{text}</p></div>") == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(1)
     for _ in range(30):
