@@ -18,6 +18,7 @@ from changehouse.llm import main_text as html_text
 from changehouse.llm import packing
 from changehouse.llm import repeated_passages as passages
 from changehouse.llm import shingle_join
+from changehouse.llm import simhash_dedup
 from changehouse.llm import vector_search
 from changehouse.llm import word_tokens
 from changehouse.session import pin
@@ -94,6 +95,11 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return shingle_join.near_duplicates(_table(spark, base_dir, "documents").select("doc_id", "text"))
 
 
+def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the smallest id it is linked to."""
+    return simhash_dedup.near_copies(_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without 50-byte passages of earlier ones."""
     found = passages.find_repeats(_table(spark, base_dir, "documents").select("doc_id", "text"))
