@@ -20,6 +20,7 @@ from changehouse.llm import repeated_passages as passages
 from changehouse.llm import shingle_join
 from changehouse.llm import simhash_dedup
 from changehouse.llm import vector_search
+from changehouse.llm import whitening
 from changehouse.llm import word_tokens
 from changehouse.session import pin
 from changehouse.sources.tables import read_table
@@ -67,6 +68,11 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return vector_search.nearest(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector on the eight components of most variance, each scaled to variance one."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"))
+
+
 def main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every page."""
     pages = _table(spark, base_dir, "pages").select("page_id", "url", "html")
