@@ -6,8 +6,8 @@ A landed message holds one capture envelope as JSON text, either bare
 schema (no inference pass) that covers both shapes, and classified:
 
 * tombstone: SQL null, empty text, the text ``null`` or a null payload; dropped silently;
-* ``corrupt_json``: the text is not a JSON object;
-* ``bad_type``: a declared field has another JSON type (for instance a string ``ID``);
+* ``corrupt_json``: the text is not one JSON object and nothing else;
+* ``bad_type``: a declared field has another JSON type (a string ``ID``, a number as a name);
 * ``unknown_op``: ``op`` is not ``r``, ``c``, ``u`` or ``d``;
 * ``missing_image``: no after-image for ``r``/``c``/``u``, no before-image for ``d``;
 * ``null_key``: neither image carries the key.
@@ -34,6 +34,7 @@ TOMBSTONE = "tombstone"
 REASONS = ("corrupt_json", "bad_type", "unknown_op", "missing_image", "null_key")
 
 _CORRUPT = "_corrupt_record"
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 SOURCE_TYPE = T.StructType(
     [
@@ -70,6 +71,29 @@ def message_type(row: T.StructType) -> T.StructType:
     )
 
 
+def one_document(value: Column) -> Column:
+    """Whether the text is a single JSON value; parsing alone stops at the end of the first one."""
+    return F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+
+
+def _untyped_text(value: Column, row: T.StructType) -> Column:
+    """Whether an image holds something else than text in a text field.
+
+    The parser turns any JSON value into text, so the fields are looked at once more, but
+    only in messages where one of their names is followed by neither a quote nor null.
+    """
+    names = [f.name for f in row.fields if isinstance(f.dataType, T.StringType)]
+    suspect = value.rlike(r"""[{,]\s*"(?:%s)"\s*:\s*(?!["\s]|null)""" % "|".join(names))
+    whole = F.try_parse_json(value)
+
+    def wrong(image: str) -> Column:
+        objects = [F.try_variant_get(whole, f"$.{path}{image}", "map<string,variant>") for path in ("payload.", "")]
+        fields = F.map_entries(F.coalesce(*objects))
+        return F.exists(fields, lambda f: f["key"].isin(names) & ~F.schema_of_variant(f["value"]).isin("STRING", "VOID"))
+
+    return suspect & (F.coalesce(wrong("before"), F.lit(False)) | F.coalesce(wrong("after"), F.lit(False)))
+
+
 def _topics(entities: Iterable[Entity]) -> list[str]:
     return [e.topic for e in entities]
 
@@ -87,7 +111,7 @@ def decode_messages(
     row = union_row_type(entities)
     df = messages.where(F.col("topic").isin(_topics(entities))) if filter_topics else messages
     parsed = F.from_json(
-        F.col("value"), message_type(row), {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+        F.col("value"), message_type(row), _JSON_OPTIONS
     )
     # One parse per message: the parsed struct comes out of a one-element generator,
     # so filters on its fields stay above it instead of being pushed down with a
@@ -101,7 +125,7 @@ def decode_messages(
     corrupt = m[_CORRUPT]
     op = e["op"]
     key = F.coalesce(e["after"]["ID"], e["before"]["ID"])
-    as_map = F.from_json(F.col("value"), "map<string,string>")
+    as_map = F.from_json(F.col("value"), "map<string,string>", {"allowSingleQuotes": "false"})
     trimmed = F.trim(F.col("value"))
     null_payload = (
         corrupt.isNull()
@@ -115,8 +139,8 @@ def decode_messages(
     tombstone = F.col("value").isNull() | trimmed.isin("", "null") | m.isNull() | null_payload
     reason = (
         F.when(tombstone, F.lit(TOMBSTONE))
-        .when(corrupt.isNotNull() & as_map.isNull(), F.lit("corrupt_json"))
-        .when(corrupt.isNotNull(), F.lit("bad_type"))
+        .when((corrupt.isNotNull() & as_map.isNull()) | ~F.coalesce(one_document(F.col("value")), F.lit(False)), F.lit("corrupt_json"))
+        .when(corrupt.isNotNull() | _untyped_text(F.col("value"), row), F.lit("bad_type"))
         .when(op.isNull() | ~op.isin(*KNOWN_OPS), F.lit("unknown_op"))
         .when(
             (op.isin(*UPSERT_OPS) & e["after"].isNull()) | ((op == "d") & e["before"].isNull()),

@@ -10,7 +10,7 @@ row per key instead of one per fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changehouse.functions.calendar import calendar_columns
@@ -19,6 +19,10 @@ from changehouse.operators.silver import decoded
 from changehouse.specs import ORDER_ITEMS, PRODUCTS
 
 CANCELLED = "cancelled"
+GROUP = ["calendar_year", "month_number", "product_id"]
+FIGURES = ["lines", "units", "revenue"]
+# Products of one order that are paired in one place; larger baskets are cut into blocks.
+BASKET_BLOCK = 500
 
 
 def current_order_lines(order_changes: DataFrame) -> DataFrame:
@@ -176,3 +180,82 @@ def segment_revenue(lines: DataFrame, segments: DataFrame) -> DataFrame:
         F.sum("_rev").cast("decimal(38,2)").alias("revenue"),
     )
     return out
+
+
+def line_figures(silver: DataFrame) -> DataFrame:
+    """Order line changes with their gold group and what the line then adds to it.
+
+    A deleted or cancelled line adds nothing, and a missing quantity or price counts as zero.
+    """
+    counts = (F.col("op") != "d") & ~F.col("status").eqNullSafe(F.lit(CANCELLED))
+    ordered = F.to_date("ordered_at_utc")
+    return silver.select(
+        "id",
+        "dt",
+        "op",
+        "seq",
+        "seq_row",
+        F.year(ordered).alias("calendar_year"),
+        F.month(ordered).alias("month_number"),
+        "product_id",
+        counts.cast("bigint").alias("lines"),
+        F.when(counts, F.coalesce("quantity", F.lit(0))).otherwise(0).cast("bigint").alias("units"),
+        F.when(counts, F.coalesce(line_amount(38), F.lit(0))).otherwise(0).cast("decimal(38,2)").alias("revenue"),
+    )
+
+
+def add_up(figures: DataFrame, keys: list[str]) -> DataFrame:
+    """The figures summed per ``keys``."""
+    sums = {"lines": "bigint", "units": "bigint", "revenue": "decimal(38,2)"}
+    return figures.groupBy(*keys).agg(*[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()])
+
+
+def figure_changes(spans: DataFrame, state: DataFrame | None) -> DataFrame:
+    """Signed changes per day and group: new figures of changed lines less their old ones.
+
+    ``spans`` holds the counted changes of lines (see ``history.counted_spans``), ``state``
+    the figures each line had before them.
+    """
+    held = F.struct(*GROUP, *FIGURES)
+    old = F.lag(held).over(Window.partitionBy("id").orderBy("dt"))
+    moved = spans.select("id", "dt", held.alias("new"), old.alias("old"))
+    if state is not None:
+        moved = moved.join(state.select("id", held.alias("stored")), "id", "left").withColumn("old", F.coalesce("old", "stored"))
+    added = moved.select("dt", "new.*")
+    taken = moved.where("old is not null").select("dt", *[F.col(f"old.{c}") for c in GROUP], *[(-F.col(f"old.{c}")).alias(c) for c in FIGURES])
+    return add_up(added.union(taken), ["dt", *GROUP]).where("lines != 0 or units != 0 or revenue != 0")
+
+
+def baskets(lines: DataFrame) -> DataFrame:
+    """The distinct products of each order, without cancelled lines."""
+    return not_cancelled(lines).where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
+
+
+def bought_together(baskets: DataFrame) -> DataFrame:
+    """Pairs of products that share an order: ``orders`` of both and of each, and ``lift``.
+
+    A basket too large for one place is dealt to blocks of products, and every two blocks
+    meet once, so no product is left out and no task holds a whole large basket.
+    """
+    sizes = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BASKET_BLOCK).alias("blocks")).where("blocks > 1")
+    dealt = baskets.join(sizes, "order_id", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("product_id"), "blocks"), F.lit(0)))
+    blocks = dealt.groupBy("order_id", "blocks", "block").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+    ahead = F.transform("products", lambda x, i: F.transform(F.slice("products", i + 2, F.size("products")), lambda y: F.struct(x.alias("a"), y.alias("b"))))
+    pairs = blocks.where(F.size("products") > 1).select(F.inline(F.flatten(ahead)))
+    large = blocks.where("blocks > 1")
+    first = large.select("order_id", "block", F.col("products").alias("one"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("other"))
+    second = large.select("order_id", F.col("block").alias("other"), F.col("products").alias("two"), F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("block"))
+    met = first.where("block != other").join(second, ["order_id", "block", "other"])
+    across = F.transform("one", lambda x: F.transform("two", lambda y: F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))))
+    counted = pairs.union(met.select(F.inline(F.flatten(across)))).groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
+    each = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.agg(F.countDistinct("order_id").alias("total"))
+    out = counted.join(each.toDF("a", "orders_a"), "a").join(each.toDF("b", "orders_b"), "b").join(F.broadcast(total))
+    return out.select(
+        F.col("a").alias("product_a"),
+        F.col("b").alias("product_b"),
+        "orders",
+        "orders_a",
+        "orders_b",
+        (F.col("orders").cast("double") * F.col("total") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+    )

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from changehouse.operators.envelope import UPSERT_OPS, entity_changes, landed_changes
 from changehouse.operators.keys import counted_dense_keys
 from changehouse.operators.silver import dimension_values
+from changehouse.session import pin
 from changehouse.specs import Entity
 
 ORDER = ("seq", "seq_row")
@@ -100,12 +101,15 @@ def build_history(changes: DataFrame, entity: Entity, start_key: int = 0) -> Dat
 
 def counted_history(changes: DataFrame, entity: Entity, start_key: int = 0) -> tuple[DataFrame, int]:
     """``build_history`` plus its largest surrogate key."""
-    spans = counted_spans(changes, None).where(F.col("op").isin(*UPSERT_OPS))
+    spans = pin(counted_spans(changes, None).where(F.col("op").isin(*UPSERT_OPS)))
     return _keyed_versions(spans, entity, start_key)
 
 
 def _keyed_versions(spans: DataFrame, entity: Entity, start_key: int) -> tuple[DataFrame, int]:
-    """New versions numbered after ``start_key``, and the largest key afterwards."""
+    """New versions numbered after ``start_key``, and the largest key afterwards.
+
+    Only the columns that fix the order are sorted; the numbers then join the versions.
+    """
     versions = spans.select(
         F.col("id").alias(entity.alternate_key),
         *attr_names(entity),
@@ -113,8 +117,9 @@ def _keyed_versions(spans: DataFrame, entity: Entity, start_key: int) -> tuple[D
         "expiration_date",
         F.col("expiration_date").isNull().alias("is_current"),
     )
-    keyed, n = counted_dense_keys(versions, ["effective_date", entity.alternate_key], entity.surrogate_key, start_key)
-    return keyed.select(*dimension_columns(entity)), start_key + n
+    order = ["effective_date", entity.alternate_key]
+    numbers, n = counted_dense_keys(versions.select(*order), order, entity.surrogate_key, start_key)
+    return versions.join(numbers, order).select(*dimension_columns(entity)), start_key + n
 
 
 def applied_orders(changes: DataFrame) -> DataFrame:
@@ -173,30 +178,42 @@ def first_close(spans: DataFrame) -> DataFrame:
     return spans.groupBy("id").agg(F.min("effective_date").alias("close_on"))
 
 
-def apply_changes(
-    dimension: DataFrame,
-    applied: DataFrame | None,
-    changes: DataFrame,
-    entity: Entity,
-    start_key: int,
-) -> tuple[DataFrame, DataFrame, int]:
-    """Apply changes of one or more landing days to a stored dimension.
-
-    Returns the new dimension, the new applied orders and the largest surrogate
-    key after the apply.  Applying a day twice
-    changes nothing, and applying a range at once equals applying its days in
-    order: new versions are keyed after ``start_key`` in
-    ``(effective_date, alternate key)`` order either way.
+def state_columns(entity: Entity) -> list[str]:
+    """A dimension's state per key: the last applied order, and the current version if there is one."""
+    return ["id", *ORDER, entity.surrogate_key, *attr_names(entity), "effective_date"]
+
+
+def current_versions(state: DataFrame, entity: Entity) -> DataFrame:
+    """The current versions that a dimension's state holds."""
+    return state.where(F.col(entity.surrogate_key).isNotNull()).select(
+        entity.surrogate_key,
+        F.col("id").alias(entity.alternate_key),
+        *attr_names(entity),
+        "effective_date",
+        F.lit(None).cast("date").alias("expiration_date"),
+        F.lit(True).alias("is_current"),
+    )
+
+
+def apply_spans(state: DataFrame | None, spans: DataFrame, entity: Entity, start_key: int) -> tuple[DataFrame, DataFrame, int]:
+    """Apply counted changes (see ``counted_spans``) to the state of the keys they may touch.
+
+    Returns the new state, the versions that are closed for good and the largest surrogate
+    key afterwards.  Applying a range of days at once equals applying its days in order:
+    new versions are keyed after ``start_key`` in ``(effective_date, alternate key)`` order
+    either way.
     """
-    spans = counted_spans(changes, applied)
-    closed = close_current(dimension.select(*dimension_columns(entity)), first_close(spans), entity)
     opened, last_key = _keyed_versions(spans.where(F.col("op").isin(*UPSERT_OPS)), entity, start_key)
-    fresh = applied_orders(spans.select("id", "seq", "seq_row"))
-    if applied is None:
-        new_applied = fresh
-    else:
-        new_applied = applied.join(fresh.select("id"), "id", "left_anti").unionByName(fresh)
-    return closed.unionByName(opened), new_applied, last_key
+    current = opened.where("is_current").withColumnRenamed(entity.alternate_key, "id").drop("expiration_date", "is_current")
+    fresh = applied_orders(spans).join(current, "id", "left").select(*state_columns(entity))
+    closed = opened.where("not is_current")
+    if state is None:
+        return fresh, closed, last_key
+    touched = first_close(spans).withColumnRenamed("id", entity.alternate_key)
+    ended = current_versions(state, entity).join(touched, entity.alternate_key)
+    ended = ended.withColumn("expiration_date", F.col("close_on")).withColumn("is_current", F.lit(False))
+    kept = state.join(spans.select("id").distinct(), "id", "left_anti")
+    return kept.select(*state_columns(entity)).unionByName(fresh), closed.unionByName(ended.select(*closed.columns)), last_key
 
 
 def stamp_versions(net: DataFrame, entity: Entity, attrs: Sequence[str] | None = None) -> DataFrame:

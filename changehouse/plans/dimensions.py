@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changehouse.operators import history as H
-from changehouse.operators.keys import max_key
+from changehouse.operators.envelope import KNOWN_OPS
 from changehouse.plans.warehouse import Warehouse
 from changehouse.session import pin, prepare
 from changehouse.sources.tables import MESSAGES, read_table
@@ -26,14 +25,11 @@ def history(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
     return H.build_history(H.dimension_changes(messages(spark, base_dir), entity, distinct=False), entity)
 
 
-def store_history(warehouse: Warehouse, changes: DataFrame, entity: Entity, meta: dict | None = None) -> DataFrame:
-    """Build the one-pass history of ``changes`` and store it with its applied orders."""
-    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-    dim, last_key = H.counted_history(changes, entity)
-    table = warehouse.dimension(entity)
-    table.write({"rows": dim, "applied": H.applied_orders(changes)}, {**(meta or {}), "max_key": last_key})
-    changes.unpersist()
-    return table.read("rows")
+def store_history(warehouse: Warehouse, changes: DataFrame, entity: Entity) -> DataFrame:
+    """Store the history of ``changes`` as a new dimension."""
+    if warehouse.dimension(entity).latest():
+        raise ValueError(f"{entity.dimension} already exists")
+    return apply_stored(warehouse, changes, entity)
 
 
 def dim_product_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,32 +57,30 @@ def as_date(day) -> _dt.date:
     return day if isinstance(day, _dt.date) else _dt.date.fromisoformat(str(day))
 
 
-def apply_stored(warehouse: Warehouse, changes: DataFrame, entity: Entity, last_day) -> DataFrame:
-    """Apply changes of one or more landing days to the stored dimension and commit a new version."""
+def apply_stored(warehouse: Warehouse, changes: DataFrame, entity: Entity, ops=KNOWN_OPS) -> DataFrame:
+    """Apply changes of one or more landing days to the stored dimension; return all its versions.
+
+    Only the buckets of changed keys are read in full and written again; versions that are
+    closed already stay where they are.  Changes that were applied before change nothing.
+    A key's last change of a day counts only if it is one of ``ops``.
+    """
     table = warehouse.dimension(entity)
-    current = table.read("rows")
-    applied = table.read("applied") if current is not None else None
-    if current is None:
-        current = H.build_history(changes.limit(0), entity)
-    start = stored_max_key(table, current, entity)
-    new_dim, new_applied, last_key = H.apply_changes(current, applied, changes, entity, start)
-    table.write({"rows": new_dim, "applied": new_applied}, {"day": as_date(last_day).isoformat(), "max_key": last_key})
+    applied = table.read("applied")
+    spans = pin(H.counted_spans(changes, applied).where(F.col("op").isin(*ops)))
+    touched = table.touched(spans)
+    if touched or applied is None:
+        state, closed, last_key = H.apply_spans(table.keyed(touched), spans, entity, table.meta().get("max_key", 0))
+        table.commit(state, touched, closed, {"max_key": last_key})
     return table.read("rows")
 
 
-def stored_max_key(table, rows: DataFrame, entity: Entity) -> int:
-    """The largest surrogate key of a stored dimension, from its commit record when recorded there."""
-    recorded = table.meta().get("max_key")
-    return int(recorded) if recorded is not None else max_key(rows, entity.surrogate_key)
-
-
 def incremental(spark: SparkSession, base_dir: str, entity: Entity, day=None) -> DataFrame:
     """Apply landing day ``day`` (default the latest) to the history of all earlier days."""
     changes = pin(H.dimension_changes(messages(spark, base_dir), entity, distinct=False))
     day = as_date(day) if day is not None else latest_day(changes)
     wh = Warehouse.fresh(spark, f"{entity.dimension}_incremental")
-    store_history(wh, changes.where(F.col("dt") < F.lit(day)), entity, {"day": (day - _dt.timedelta(days=1)).isoformat()})
-    out = apply_stored(wh, changes.where(F.col("dt") == F.lit(day)), entity, day)
+    store_history(wh, changes.where(F.col("dt") < F.lit(day)), entity)
+    out = apply_stored(wh, changes.where(F.col("dt") == F.lit(day)), entity)
     return out.select(*H.dimension_columns(entity))
 
 

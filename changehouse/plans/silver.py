@@ -33,8 +33,8 @@ def latest_landing_day(msgs: DataFrame, entity: Entity) -> _dt.date:
     return row["d"]
 
 
-def first_landed_on(msgs: DataFrame, entity: Entity, day: _dt.date) -> DataFrame:
-    """Messages of ``entity`` whose earliest landing falls on ``day``.
+def first_landed_on(msgs: DataFrame, entities: tuple[Entity, ...], day: _dt.date) -> DataFrame:
+    """Messages of some tables whose earliest landing falls on ``day``.
 
     Reads the day's rows, then drops messages that already landed on an earlier
     day.  Copies share ``kafka_ts`` and land after it, so only earlier rows with
@@ -42,7 +42,7 @@ def first_landed_on(msgs: DataFrame, entity: Entity, day: _dt.date) -> DataFrame
     reaches the Parquet scan as a pushed filter.
     """
     start, end = _day_bounds(day)
-    topic = F.col("topic") == entity.topic
+    topic = F.col("topic").isin(*[e.topic for e in entities])
     todays = msgs.where(topic & (F.col("landed_at") >= start) & (F.col("landed_at") < end))
     bound = todays.agg(F.min("kafka_ts").alias("b")).first()["b"]
     if bound is None:
@@ -55,25 +55,26 @@ def silver_day(spark: SparkSession, base_dir: str, entity: Entity, day, warehous
     """Flatten one landing day of ``entity`` into its silver partition, quarantining rejects."""
     msgs = messages(spark, base_dir)
     day = as_date(day) if day is not None else latest_landing_day(msgs, entity)
-    decoded = decode_once(first_landed_on(msgs, entity, day), entity)
+    decoded = decode_once(first_landed_on(msgs, (entity,), day), (entity,))
     rows = silver_from_decoded(decoded, entity)
     io.write_day_partitions(rows, warehouse.silver_path(entity))
-    write_rejects(decoded, entity, warehouse)
+    write_rejects(decoded, warehouse)
     decoded.unpersist()
     return warehouse.read_silver(entity, rows.schema).where(F.col("dt") == F.lit(day))
 
 
-def decode_once(msgs: DataFrame, entity: Entity) -> DataFrame:
-    """Parse an entity's messages once for both silver and quarantine.
+def decode_once(msgs: DataFrame, entities: tuple[Entity, ...]) -> DataFrame:
+    """Parse the messages of some tables once for both silver and quarantine.
 
     The frame keeps the parsed change columns and, for rejected messages only, the
     raw text, so persisting it costs about what the parsed columns cost.
     """
-    decoded = E.decode_messages(msgs, (entity,))
+    decoded = E.decode_messages(msgs, entities)
     keep_raw = F.col("reason").isNotNull() & (F.col("reason") != E.TOMBSTONE)
     return decoded.select(
         *E.MESSAGE_KEY,
         *SILVER_INPUT,
+        "kafka_ts",
         "landed_at",
         "reason",
         F.when(keep_raw, F.col("value")).alias("value"),
@@ -81,17 +82,21 @@ def decode_once(msgs: DataFrame, entity: Entity) -> DataFrame:
 
 
 def silver_from_decoded(decoded: DataFrame, entity: Entity) -> DataFrame:
-    valid = decoded.where(F.col("reason").isNull()).select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at")
-    return silver_rows(E.first_landing(valid, SILVER_INPUT), entity)
+    valid = decoded.where((F.col("topic") == entity.topic) & F.col("reason").isNull())
+    return silver_rows(E.first_landing(valid.select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at"), SILVER_INPUT), entity)
 
 
-def write_rejects(decoded: DataFrame, entity: Entity, warehouse: Warehouse) -> None:
-    """Store the unusable messages of a decoded batch under their entity and first-landing day."""
+def write_rejects(decoded: DataFrame, warehouse: Warehouse, days=None) -> None:
+    """Store the unusable messages of a decoded batch under their table and first-landing day.
+
+    Each day is replaced whole.  ``days``, a condition on ``dt``, keeps a batch that holds
+    only part of some days from replacing them.
+    """
     bad = decoded.where(F.col("reason").isNotNull() & (F.col("reason") != E.TOMBSTONE))
     out = bad.groupBy(*E.MESSAGE_KEY, F.col("value").alias("raw"), "reason").agg(F.min("landed_at").alias("landed_at"))
-    out = out.withColumn("entity", F.lit(entity.table)).withColumn("dt", F.to_date("landed_at"))
+    out = out.withColumn("entity", F.element_at(F.split("topic", r"\."), -1)).withColumn("dt", F.to_date("landed_at"))
     (
-        out.hint("rebalance", "dt")
+        (out if days is None else out.where(days)).hint("rebalance", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("entity", "dt")

@@ -18,8 +18,8 @@ from changehouse.operators import history as H
 from changehouse.operators.envelope import UPSERT_OPS, entity_changes
 from changehouse.operators.keys import dense_keys, max_key
 from changehouse.operators.silver import decoded
-from changehouse.plans.dimensions import as_date, latest_day, messages, store_history
-from changehouse.plans.warehouse import Warehouse
+from changehouse.plans.dimensions import apply_stored, as_date, latest_day, messages, store_history
+from changehouse.plans.warehouse import DimensionTable, Warehouse
 from changehouse.session import pin
 from changehouse.sources.store import VersionedTable
 from changehouse.sources.tables import LOYALTY_LEVELS, read_table
@@ -49,13 +49,7 @@ def scd2_initial_load(spark: SparkSession, base_dir: str, day=None) -> DataFrame
     if day is None:
         day = changes.agg(F.min("dt").alias("d")).first()["d"]
     wh = Warehouse.fresh(spark, "scd2_initial_load")
-    table = wh.dimension(PRODUCTS)
-    if table.read("rows") is not None:
-        raise ValueError("the product dimension already exists")
-    todays = changes.where(F.col("dt") == F.lit(as_date(day)))
-    dim = H.build_history(todays, PRODUCTS)
-    table.write({"rows": dim, "applied": H.applied_orders(todays)}, {"day": str(day)})
-    return table.read("rows").select(*H.dimension_columns(PRODUCTS))
+    return store_history(wh, changes.where(F.col("dt") == F.lit(day).cast("date")), PRODUCTS).select(*H.dimension_columns(PRODUCTS))
 
 
 def scd2_expire(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
@@ -68,14 +62,8 @@ def scd2_expire(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
 
 def scd2_apply(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
     """Merge a day's counted product upserts: expire matched current versions, append new ones, one write."""
-    wh, target, applied, todays, day = _before(spark, base_dir, PRODUCTS, day)
-    spans = H.counted_spans(todays, applied).where(F.col("op").isin(*UPSERT_OPS))
-    closed = H.close_current(target, H.first_close(spans), PRODUCTS)
-    opened, _ = H._keyed_versions(spans, PRODUCTS, max_key(target, PRODUCTS.surrogate_key))
-    table = wh.dimension(PRODUCTS)
-    orders = todays.select("id", "seq", "seq_row").union(applied.select("id", "seq", "seq_row"))
-    table.write({"rows": closed.unionByName(opened), "applied": H.applied_orders(orders)}, {"day": day.isoformat()})
-    out = table.read("rows")
+    wh, _, _, todays, _ = _before(spark, base_dir, PRODUCTS, day)
+    out = apply_stored(wh, todays, PRODUCTS, UPSERT_OPS)
     return out.select(
         "product_key", "product_alternate_key", "price", "quantity_in_stock", "effective_date", "expiration_date", "is_current"
     )
@@ -113,7 +101,7 @@ def open_or_empty(spark: SparkSession, path: str, entity: Entity, like: DataFram
 
     A path that exists but holds no committed table raises instead of looking empty.
     """
-    rows = VersionedTable(spark, path).read("rows")
+    rows = DimensionTable(spark, path, entity).read()
     if rows is None:
         return spark.createDataFrame([], like.schema)
     return rows.select(*like.columns)
@@ -133,7 +121,7 @@ def dim_table_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the product dimension to a table location twice; the read-back equals one write."""
     wh = Warehouse.fresh(spark, "dim_table_sink")
     dim = pin(H.build_history(H.dimension_changes(messages(spark, base_dir), PRODUCTS, distinct=False), PRODUCTS))
-    table = wh.dimension(PRODUCTS)
+    table = wh.table(PRODUCTS.dimension)
     table.write({"rows": dim})
     table.write({"rows": dim})
     out = table.read("rows")

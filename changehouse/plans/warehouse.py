@@ -1,7 +1,7 @@
 """The warehouse layout: where silver, dimensions, calendar, codes and gold live.
 
-Silver tables are Parquet folders partitioned by landing day ``dt``; dimensions and
-the other warehouse tables are versioned tables (see ``changehouse.sources.store``).
+Silver tables are Parquet folders partitioned by landing day ``dt``; dimensions are
+bucketed tables and the others versioned ones (see ``changehouse.sources.store``).
 """
 
 from __future__ import annotations
@@ -10,11 +10,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changehouse.operators import history as H
 from changehouse.session import new_run_dir
-from changehouse.sources.store import VersionedTable
+from changehouse.sources.store import BucketedTable, VersionedTable
 from changehouse.specs import Entity
 
 
+class DimensionTable(BucketedTable):
+    """A type-2 dimension: state per key in buckets, closed versions only added to."""
+
+    def __init__(self, spark: SparkSession, path: str, entity: Entity):
+        super().__init__(spark, path)
+        self.entity = entity
+
+    def read(self, part: str = "rows") -> DataFrame | None:
+        """All versions, or with ``applied`` the last order applied to each key; None if absent."""
+        state = self.keyed()
+        if state is None:
+            return None
+        if part == "applied":
+            return state.select("id", *H.ORDER)
+        return H.current_versions(state, self.entity).unionByName(self.final())
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -34,8 +52,8 @@ class Warehouse:
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{name}")
 
-    def dimension(self, entity: Entity) -> VersionedTable:
-        return self.table(entity.dimension)
+    def dimension(self, entity: Entity) -> DimensionTable:
+        return DimensionTable(self.spark, f"{self.root}/{entity.dimension}", entity)
 
     def read_silver(self, entity: Entity, schema=None) -> DataFrame:
         """The silver table of ``entity``; with ``schema`` an empty or absent table reads as no rows."""

@@ -37,7 +37,7 @@ def _typed(value, kind) -> bool:
         return True
     if kind is int:
         return isinstance(value, int) and not isinstance(value, bool)
-    return True  # text fields accept any JSON value, as the declared string type does
+    return isinstance(value, str)
 
 
 def classify(value: str | None, table: str):

@@ -17,7 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from changehouse.operators import history as H
-from changehouse.operators.keys import max_key
+from changehouse.plans.dimensions import apply_stored
+from changehouse.plans.warehouse import Warehouse
 from changehouse.sources.files import MESSAGES_SCHEMA
 from changehouse.specs import PRODUCTS
 
@@ -87,14 +88,12 @@ def test_one_pass(spark):
 
 def test_day_by_day_and_rerun(spark):
     changes = H.dimension_changes(messages(spark), PRODUCTS).cache()
-    dim = H.build_history(changes.limit(0), PRODUCTS)
-    applied = None
+    wh = Warehouse.fresh(spark, "golden")
     for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
         todays = changes.where(F.col("dt") == F.lit(day))
         for _ in range(2):  # the second application of a day must change nothing
-            dim, applied, _ = H.apply_changes(dim, applied, todays, PRODUCTS, max_key(dim, "product_key"))
-            dim, applied = dim.checkpoint(), applied.checkpoint()
-    assert _visible(dim) == EXPECTED
+            apply_stored(wh, todays, PRODUCTS)
+    assert _visible(wh.dimension(PRODUCTS).read()) == EXPECTED
 
 
 @pytest.mark.parametrize("day, expected_keys", [("2024-01-01", [1, 2]), ("2024-01-02", [1])])
