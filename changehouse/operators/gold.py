@@ -249,13 +249,13 @@ def bought_together(baskets: DataFrame) -> DataFrame:
     across = F.transform("one", lambda x: F.transform("two", lambda y: F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))))
     counted = pairs.union(met.select(F.inline(F.flatten(across)))).groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
     each = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = baskets.agg(F.countDistinct("order_id").alias("total"))
-    out = counted.join(each.toDF("a", "orders_a"), "a").join(each.toDF("b", "orders_b"), "b").join(F.broadcast(total))
+    total = baskets.select("order_id").distinct().count()
+    out = counted.join(each.toDF("a", "orders_a"), "a").join(each.toDF("b", "orders_b"), "b")
     return out.select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         "orders",
         "orders_a",
         "orders_b",
-        (F.col("orders").cast("double") * F.col("total") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        (F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
     )

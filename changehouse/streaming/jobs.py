@@ -20,19 +20,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changehouse.operators import envelope as E
 from changehouse.operators import history as H
 from changehouse.operators.silver import silver_rows
 from changehouse.plans.dimensions import apply_stored
+from changehouse.plans.silver import SILVER_INPUT, decode_once
 from changehouse.plans.warehouse import Warehouse
 from changehouse.sources.files import MESSAGES_SCHEMA
-from changehouse.sources.store import VersionedTable
+from changehouse.sources.store import BucketedTable, Store, VersionedTable
 from changehouse.specs import CUSTOMERS, DATABASE, ENTITIES, PRODUCTS
 
 SERVER = "sales"
-SILVER_INPUT = ["id", "op", "db", "table", "ts_ms", "seq", "seq_row", "before", "after"]
+# What tells stored messages apart; declared, because a stopped write may leave no file to infer it from.
+_STORED = T.StructType([*[f for f in MESSAGES_SCHEMA if f.name in E.MESSAGE_KEY], T.StructField("dt", T.DateType()), T.StructField("batch", T.LongType())])
 
 
 def landed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -88,44 +91,62 @@ def _run(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None
         spark.conf.set(key, before)
 
 
-def _not_stored(rows: DataFrame, path: str, batch_id: int, day: str, first_day) -> DataFrame:
-    """Rows whose message no earlier batch stored under ``path``.
+def _first_day(batch: DataFrame) -> str | None:
+    """The earliest day on which a copy of one of the messages can be stored; None if any.
 
-    ``day`` names the partition column there; days before ``first_day`` cannot hold a copy
-    and are not read.  Output of this batch, left by a stopped attempt, does not count.
+    No copy is stored before the broker time that all copies share.
+    """
+    found = batch.agg(F.min(F.to_date("kafka_ts")).alias("day"), F.bool_or(F.col("kafka_ts").isNull()).alias("untimed")).first()
+    return None if found["untimed"] or found["day"] is None else found["day"].isoformat()
+
+
+def _not_stored(rows: DataFrame, path: str, batch_id: int, first_day: str | None) -> DataFrame:
+    """Rows whose message no earlier batch stored under ``path``, in folders ``dt=<day>/batch=<id>``.
+
+    Only folders from ``first_day`` on are listed and read.  Output of this batch, left by a
+    stopped attempt, does not count.
     """
     spark = rows.sparkSession
-    if not VersionedTable(spark, path).exists():
+    days = [name for name in Store(spark).children(path) if name.startswith("dt=")]
+    days = [f"{path}/{name}" for name in days if first_day is None or name >= f"dt={first_day}"]
+    if not days:
         return rows
-    stored = spark.read.parquet(path).where((F.col("batch") < batch_id) & (F.col(day) >= F.lit(first_day)))
+    stored = spark.read.schema(_STORED).option("basePath", path).parquet(*days).where(F.col("batch") < batch_id)
     return rows.join(stored.select(*E.MESSAGE_KEY), list(E.MESSAGE_KEY), "left_anti")
 
 
+def _store(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows by day; a batch that runs again replaces what it wrote before."""
+    placed = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+    writer = placed.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("dt", "batch").parquet(path)
+
+
 def land_bronze(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Store each message once, unchanged, under its entity and the UTC day of its broker time.
 
-    However late a message or a copy of it lands, it is compared with what its day
-    already holds: copies share the broker time.  Folders are named by batch, so a batch
-    that runs again replaces its own output.  Each day of an entity is one file a batch,
-    or several if it is large.
+    However late a message or a copy of it lands, it is compared with what its day already
+    holds: copies share the broker time.  Without one, the day is that of landing.  Each day
+    of an entity is one file a batch, or several if it is large.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        first = _first_day(batch)
         rows = batch.dropDuplicates(list(E.MESSAGE_KEY)).select(
             "topic",
             "kafka_partition",
             "kafka_offset",
             F.element_at(F.split("topic", r"\."), -1).alias("entity"),
-            F.to_date("kafka_ts").alias("dt"),
+            F.to_date(F.coalesce("kafka_ts", "landed_at")).alias("dt"),
             "kafka_ts",
             "msg_key",
             "value",
         )
-        first = batch.agg(F.min(F.to_date("kafka_ts")).alias("d")).first()["d"]
-        if first is None:
-            return
-        fresh = _not_stored(rows, path, batch_id, "dt", first)
-        fresh.hint("rebalance", "entity", "dt").write.mode("overwrite").partitionBy("entity", "dt").parquet(f"{path}/batch={batch_id}")
+        for (entity,) in rows.select("entity").distinct().collect():
+            folder = f"{path}/entity={entity}"
+            _store(_not_stored(rows.where(F.col("entity") == entity).drop("entity"), folder, batch_id, first), folder, batch_id)
+        batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
 
@@ -175,28 +196,24 @@ def routed_counts(spark: SparkSession, root: str, database: str = DATABASE, tabl
 def refine(stream: DataFrame, silver_root: str, rejects_path: str, checkpoint: str, entities=ENTITIES) -> StreamingQuery:
     """Flatten good changes of every entity into its silver table and keep the others with a reason.
 
-    Each batch is parsed once.  A message is stored once, at its earliest landing: copies in
-    one batch collapse, and a copy in a later batch is found in silver, however late it
-    lands, because no copy lands before the broker time they share.  Folders are named by
-    batch, so a batch that runs again replaces its own output.
+    Each batch is read and parsed once.  A message is stored once, at its earliest landing:
+    copies in one batch collapse, and a copy in a later batch is found in silver, however
+    late it lands, because no copy lands before the broker time they share.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.agg(F.min(F.to_date("kafka_ts")).alias("d")).first()["d"]
-        if first is None:
-            return
+        decoded = decode_once(batch, entities)
+        first = _first_day(decoded)
+        bad = decoded.where(F.col("reason").isNotNull() & (F.col("reason") != E.TOMBSTONE))
+        bad.select(*E.MESSAGE_KEY, F.col("value").alias("raw"), "reason", "landed_at").write.mode("overwrite").parquet(
+            f"{rejects_path}/batch={batch_id}"
+        )
         for entity in entities:
-            decoded = E.decode_messages(batch, (entity,)).persist()
-            bad = decoded.where(F.col("reason").isNotNull() & (F.col("reason") != E.TOMBSTONE))
-            bad.select(*E.MESSAGE_KEY, F.col("value").alias("raw"), "reason", "landed_at").write.mode("overwrite").parquet(
-                f"{rejects_path}/batch={batch_id}/entity={entity.table}"
-            )
-            valid = decoded.where(F.col("reason").isNull()).select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at")
+            valid = decoded.where((F.col("topic") == entity.topic) & F.col("reason").isNull())
+            landed = E.first_landing(valid.select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at"), SILVER_INPUT)
             path = f"{silver_root}/{entity.table}"
-            fresh = _not_stored(E.first_landing(valid, SILVER_INPUT), path, batch_id, "dt", first)
-            rows = silver_rows(fresh, entity, keep=tuple(E.MESSAGE_KEY))
-            rows.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(f"{path}/batch={batch_id}")
-            decoded.unpersist()
+            _store(silver_rows(_not_stored(landed, path, batch_id, first), entity, keep=tuple(E.MESSAGE_KEY)), path, batch_id)
+        decoded.unpersist()
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
 
@@ -215,23 +232,19 @@ def stream_dimension(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = H.dimension_changes(batch, PRODUCTS)
-        last = changes.agg(F.max("dt").alias("d")).first()["d"]
-        if last is None:
-            return
-        apply_stored(warehouse, changes, PRODUCTS, last)
+        apply_stored(warehouse, H.dimension_changes(batch, PRODUCTS), PRODUCTS)
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def current_state(
-    stream: DataFrame, table: VersionedTable, checkpoint: str, state_partitions: int | None = None
+    stream: DataFrame, table: BucketedTable, checkpoint: str, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep a current-state copy of the customer table: per id the highest-ordered change wins.
 
     The winning change per id lives in Spark's state store (a streaming ``max``
     aggregation in update mode); each micro-batch upserts the ids it changed into
-    the target table.  Deleted ids keep their winning delete, so an older change
+    the target table and writes only the buckets they lie in.  Deleted ids keep their winning delete, so an older change
     landing later cannot bring them back.
     """
     decoded = E.decode_messages(stream, (CUSTOMERS,)).where(F.col("reason").isNull())
@@ -254,9 +267,12 @@ def current_state(
     rows = latest.select("id", "w.*")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read("rows")
+        batch.persist()  # the state behind it would be computed for each use
+        touched = table.touched(batch)
+        stored = table.keyed(touched)
         merged = batch if stored is None else stored.join(batch.select("id"), "id", "left_anti").unionByName(batch)
-        table.write({"rows": merged}, {"batch": batch_id})
+        table.commit(merged, touched)
+        batch.unpersist()
 
     return _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions)
 
@@ -279,6 +295,7 @@ def hourly_counts(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the state behind it would be computed for each use
         stored = table.read("rows")
         merged = (
             batch
@@ -286,5 +303,6 @@ def hourly_counts(
             else stored.join(batch.select("table", "window_start"), ["table", "window_start"], "left_anti").unionByName(batch)
         )
         table.write({"rows": merged}, {"batch": batch_id})
+        batch.unpersist()
 
     return _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions)

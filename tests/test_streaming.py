@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from changehouse.operators.envelope import entity_changes
+from changehouse.operators.history import build_history, dimension_changes
 from changehouse.plans.batch import backfill, finished_days, run_day
-from changehouse.plans.dimensions import messages
+from changehouse.plans.dimensions import apply_stored, messages
 from changehouse.plans.warehouse import Warehouse
 from changehouse.plans import batch as batch_jobs
 from changehouse.session import new_run_dir
-from changehouse.specs import CUSTOMERS, PRODUCTS
+from changehouse.sources.files import MESSAGES_SCHEMA
+from changehouse.specs import CUSTOMERS, ENTITIES, PRODUCTS
 from changehouse.streaming import jobs
 
 KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -53,6 +57,99 @@ def test_refining_stores_each_change_of_every_table_once(spark, odd):
     _feed_backwards(spark, msgs, lambda s: jobs.refine(s, f"{run}/silver", f"{run}/rejects", f"{run}/checkpoint"), check)
 
 
+def test_tables_may_first_appear_in_later_batches(spark, sf001):
+    msgs = messages(spark, sf001).where("landed_at < '2024-01-03'").cache()
+    run = new_run_dir(spark, "later-tables")
+    for topic in (PRODUCTS.topic, CUSTOMERS.topic, None):
+        part = msgs.where(F.col("topic") == topic) if topic else msgs.withColumn("kafka_ts", F.lit(None).cast("timestamp"))
+        part.coalesce(1).write.mode("append").parquet(f"{run}/in")
+        jobs.refine(jobs.landed_stream(spark, f"{run}/in"), f"{run}/silver", f"{run}/rejects", f"{run}/checkpoint").awaitTermination()
+    for entity in ENTITIES:
+        got = spark.read.parquet(f"{run}/silver/{entity.table}")
+        assert got.count() == got.select(*KEY).distinct().count() == entity_changes(msgs, entity).count() > 0
+
+
+@pytest.mark.parametrize("job", ["landing", "refining"])
+def test_streams_start_again_after_a_first_write_that_failed(spark, sf001, monkeypatch, job):
+    msgs = messages(spark, sf001).where("landed_at < '2024-01-02'").cache()
+    run = new_run_dir(spark, "restart")
+    msgs.coalesce(1).write.parquet(f"{run}/in")
+
+    def start():
+        stream = jobs.landed_stream(spark, f"{run}/in")
+        if job == "landing":
+            return jobs.land_bronze(stream, f"{run}/out/bronze", f"{run}/checkpoint")
+        return jobs.refine(stream, f"{run}/out", f"{run}/rejects", f"{run}/checkpoint")
+
+    store = jobs._store
+
+    def stop_midway(rows, path, batch_id):
+        store(rows.limit(0), path, batch_id)
+        store(rows.limit(1), path, batch_id)
+        raise OSError("made up for the test: the store went away")
+
+    monkeypatch.setattr(jobs, "_store", stop_midway)
+    with pytest.raises(Exception, match="the store went away"):
+        start().awaitTermination()
+    monkeypatch.undo()
+    start().awaitTermination()
+    if job == "landing":
+        assert spark.read.parquet(f"{run}/out/bronze").count() == msgs.select(*KEY).distinct().count()
+    else:
+        assert spark.read.parquet(f"{run}/out/products").count() == entity_changes(msgs, PRODUCTS).count()
+
+
+def _same(one, other):
+    return one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+
+
+def test_resumed_backfill_keeps_the_rejects_of_finished_days(spark):
+    landed = [dt.datetime(2024, 1, d, 12, tzinfo=dt.timezone.utc) for d in (1, 1, 1, 2, 2)]
+    good = '{"after":{"ID":%d},"op":"c","source":{"pos":%d,"row":0}}'
+    # Made-up messages: two broken ones on day 1, and a good one that lands again after midnight.
+    values = ["{", "[", good % (1, 1), good % (1, 1), good % (2, 2)]
+    offsets = [0, 1, 2, 2, 3]
+    rows = [(f"products/{at.date()}/{i}.json", PRODUCTS.topic, 0, o, landed[0], None, v, at) for i, (o, v, at) in enumerate(zip(offsets, values, landed, strict=True))]
+    msgs = spark.createDataFrame(rows, MESSAGES_SCHEMA)
+    clean, resumed = Warehouse.fresh(spark, "clean"), Warehouse.fresh(spark, "resumed")
+    backfill(clean, msgs)
+    backfill(resumed, msgs, dt.date(2024, 1, 1))
+    backfill(resumed, msgs)
+    for path in ("quarantine", "silver/products"):
+        one, other = (spark.read.parquet(f"{w.root}/{path}") for w in (clean, resumed))
+        assert one.count() == 2 and _same(one, other)
+
+
+def test_a_day_waits_for_earlier_ones(spark, sf001):
+    msgs = messages(spark, sf001).where("landed_at < '2024-01-04'").cache()
+    wh = Warehouse.fresh(spark, "gap")
+    backfill(wh, msgs, dt.date(2024, 1, 1))
+    with pytest.raises(ValueError, match="unfinished"):
+        run_day(wh, msgs, dt.date(2024, 1, 3))
+    assert run_day(wh, msgs, dt.date(2024, 1, 2)) and run_day(wh, msgs, dt.date(2024, 1, 3))
+    whole = Warehouse.fresh(spark, "whole")
+    backfill(whole, msgs)
+    assert _same(wh.dimension(PRODUCTS).read(), whole.dimension(PRODUCTS).read())
+
+
+def test_a_small_batch_writes_only_the_buckets_it_touches(spark, sf001):
+    changes = dimension_changes(messages(spark, sf001), PRODUCTS).cache()
+    wh = Warehouse.fresh(spark, "buckets")
+    days = [r.dt for r in changes.select("dt").distinct().orderBy("dt").collect()]
+    apply_stored(wh, changes.where(F.col("dt") < F.lit(days[5])), PRODUCTS)
+    table = wh.dimension(PRODUCTS)
+    before = table.meta()["buckets"]
+    one = changes.where((F.col("dt") == F.lit(days[5])) & (F.col("id") == 17))
+    apply_stored(wh, one, PRODUCTS)
+    after = table.meta()["buckets"]
+    assert len(before) > 8 and sum(after[b] != before[b] for b in before) == 1
+    for day in days[5:14]:
+        apply_stored(wh, changes.where(F.col("dt") == F.lit(day)), PRODUCTS)
+    assert len(table.meta()["final"]) < 5
+    want = build_history(changes.where(F.col("dt") < F.lit(days[14])), PRODUCTS).drop("product_key")
+    assert _same(table.read().drop("product_key"), want)
+
+
 def test_backfill_completes_a_day_that_stopped_between_tables(spark, sf001, monkeypatch):
     msgs = messages(spark, sf001).where("landed_at < '2024-01-04'").cache()
     clean, stopped = Warehouse.fresh(spark, "clean"), Warehouse.fresh(spark, "stopped")
@@ -60,10 +157,10 @@ def test_backfill_completes_a_day_that_stopped_between_tables(spark, sf001, monk
     backfill(stopped, msgs, dt.date(2024, 1, 1))
     apply = batch_jobs.apply_stored
 
-    def fail_on_products(warehouse, changes, entity, day):
+    def fail_on_products(warehouse, changes, entity):
         if entity is PRODUCTS:
             raise OSError("made up for the test: the store went away")
-        return apply(warehouse, changes, entity, day)
+        return apply(warehouse, changes, entity)
 
     monkeypatch.setattr(batch_jobs, "apply_stored", fail_on_products)
     try:
