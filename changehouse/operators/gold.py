@@ -71,25 +71,24 @@ def lines_at_product_version(lines: DataFrame, dim_product: DataFrame) -> DataFr
 
 
 def sales_summary(lines: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Order lines by calendar year, month and product, with the version name valid at order time."""
-    matched = lines_at_product_version(not_cancelled(lines), dim_product)
-    by_month = matched.select(
-        F.year("order_date").alias("calendar_year"),
-        F.month("order_date").alias("month_number"),
-        "product_id",
-        "order_date",
-        "product_key",
-        "product_name",
-        "quantity",
-        line_amount(38).alias("_amount"),
+    """Order lines by calendar year, month and product, with the version name valid at order time.
+
+    Lines are summed per product and day before they meet the versions, so a product that
+    most lines name costs no more than its days.
+    """
+    daily = not_cancelled(lines).groupBy("product_id", F.to_date("ordered_at_utc").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"), F.sum(line_amount(38)).alias("revenue")
     )
+    versions = dim_product.select("product_key", "product_alternate_key", "product_name", "effective_date", "expiration_date")
+    matched = point_in_time(daily, "product_id", "order_date", versions, PRODUCTS)
     named = F.max(F.when(F.col("product_key").isNotNull(), F.struct("order_date", "product_name")))
-    agg = by_month.groupBy("calendar_year", "month_number", "product_id").agg(
+    month = [F.year("order_date").alias("calendar_year"), F.month("order_date").alias("month_number")]
+    agg = matched.groupBy(*month, "product_id").agg(
         named["product_name"].alias("product_name"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("_amount").cast("decimal(38,2)").alias("revenue"),
-        F.count(F.when(F.col("product_key").isNull(), 1)).alias("unmatched_lines"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("product_key").isNull(), F.col("lines"))), F.lit(0)).alias("unmatched_lines"),
     )
     months = dim_date.select(
         F.col("calendar_year"), F.col("month_number"), F.col("month_name")

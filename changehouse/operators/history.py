@@ -232,21 +232,17 @@ def stamp_versions(net: DataFrame, entity: Entity, attrs: Sequence[str] | None =
 def point_in_time(facts: DataFrame, fact_key: str, on_date: str, dimension: DataFrame, entity: Entity) -> DataFrame:
     """Attach to each fact the version of its key valid on ``on_date`` (left join, one match at most).
 
-    The equi-join on the natural key carries the validity test as a join
-    condition, so Spark keeps a hash or sort-merge join; versions that open and
-    close on the same day never match.
+    Versions and the days that facts ask about are put in one sequence per key, in which the
+    last version is carried forward.  Days are asked about once however many facts fall on
+    them, so a key has no more rows there than days, and the cost is facts plus versions,
+    not their product.  Versions that open and close on the same day never match.
     """
-    dim = dimension.select(
-        F.col(entity.alternate_key).alias("_dk"),
-        *[F.col(c).alias(f"_v_{c}") for c in dimension.columns if c != entity.alternate_key],
-    )
-    cond = (
-        (F.col(fact_key) == F.col("_dk"))
-        & (F.col("_v_effective_date") <= F.col(on_date))
-        & (F.col("_v_expiration_date").isNull() | (F.col(on_date) < F.col("_v_expiration_date")))
-    )
-    joined = facts.join(dim, cond, "left")
-    return joined.select(
-        *facts.columns,
-        *[F.col(f"_v_{c}").alias(c) for c in dimension.columns if c != entity.alternate_key],
-    )
+    versions = dimension.select(F.col(entity.alternate_key).alias("_key"), F.col("effective_date").alias("_at"), F.struct(*dimension.columns).alias("_version"))
+    asked = facts.select(F.col(fact_key).alias("_key"), F.col(on_date).alias("_at")).dropna().distinct()
+    sequence = versions.unionByName(asked, allowMissingColumns=True)
+    carried = F.last("_version", ignorenulls=True).over(Window.partitionBy("_key").orderBy("_at", F.col("_version").isNull()))
+    found = sequence.withColumn("_valid", carried).where(F.col("_version").isNull())
+    expires = F.col("_valid.expiration_date")
+    found = found.where(F.col("_valid").isNotNull() & (expires.isNull() | (F.col("_at") < expires)))
+    joined = facts.join(found, (F.col(fact_key) == F.col("_key")) & (F.col(on_date) == F.col("_at")), "left")
+    return joined.select(*facts.columns, *[F.col("_valid")[c].alias(c) for c in dimension.columns if c != entity.alternate_key])

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from changehouse.operators import history as H
 from changehouse.operators.envelope import KNOWN_OPS
-from changehouse.plans.warehouse import Warehouse
+from changehouse.plans.warehouse import DimensionTable, Warehouse
 from changehouse.session import pin, prepare
-from changehouse.sources.tables import MESSAGES, read_table
+from changehouse.sources.tables import MESSAGES, PRODUCT_SNAPSHOTS, read_table
 from changehouse.specs import CUSTOMERS, PRODUCTS, Entity
 
 
@@ -92,3 +92,66 @@ def dim_product_incremental(spark: SparkSession, base_dir: str, day=None) -> Dat
 def dim_customer_incremental(spark: SparkSession, base_dir: str, day=None) -> DataFrame:
     """Apply one landing day of customer changes to the stored customer dimension."""
     return incremental(spark, base_dir, CUSTOMERS, day)
+
+
+def _bucket_digests(table: DimensionTable, rows: DataFrame) -> DataFrame:
+    """Per bucket how many rows it has and a digest of their keys and attributes, in any order."""
+    content = F.xxhash64("id", *[F.struct(F.col(c).isNull(), c) for c in H.attr_names(table.entity)])
+    return rows.groupBy(table.bucket().alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.bit_xor(content).alias("digest"))
+
+
+def resync(warehouse: Warehouse, entity: Entity, source: DataFrame, day) -> list[int]:
+    """Make the current versions of a stored dimension agree with a read of its source table.
+
+    ``source`` holds one row per key: ``id`` and the dimension's attributes.  Digests of each
+    bucket are compared first, and only buckets that differ are read in full and written, in
+    one commit.  A key that only the source has gains a version, one that the source lacks is
+    closed, and one that differs gets both, all effective the day after ``day``.  Returns the
+    buckets that were repaired.
+    """
+    table = warehouse.dimension(entity)
+    attrs = H.attr_names(entity)
+    current = table.keyed().where(F.col(entity.surrogate_key).isNotNull())
+    one, other = (_bucket_digests(table, rows) for rows in (source, current))
+    agree = one.join(other, ["bucket", "n", "digest"]).select("bucket")
+    differ = sorted(r.bucket for r in one.union(other).select("bucket").distinct().join(agree, "bucket", "left_anti").collect())
+    if not differ:
+        return []
+    state = table.keyed(differ)
+    held = state.select("id", *H.ORDER, F.col(entity.surrogate_key).isNotNull().alias("live"), F.struct(*attrs).alias("held"))
+    read = source.where(table.bucket().isin(differ)).select("id", F.struct(*attrs).alias("read"))
+    both = held.join(read, "id", "full_outer").withColumn("live", F.coalesce("live", F.lit(False)))
+    wrong = both.where((F.col("live") != F.col("read").isNotNull()) | (F.col("live") & ~F.col("held").eqNullSafe(F.col("read"))))
+    effective = F.date_add(F.lit(as_date(day)), 1)
+    spans = pin(
+        wrong.select(
+            "id",
+            F.when(F.col("read").isNull(), "d").otherwise("u").alias("op"),
+            *[F.coalesce(c, F.lit(0)).cast(state.schema[c].dataType).alias(c) for c in H.ORDER],
+            *[F.col("read")[a].alias(a) for a in attrs],
+            effective.alias("effective_date"),
+            F.lit(None).cast("date").alias("expiration_date"),
+        )
+    )
+    repaired, closed, last_key = H.apply_spans(state, spans, entity, table.meta()["max_key"])
+    table.commit(repaired, differ, closed, {"max_key": last_key})
+    return differ
+
+
+def dim_product_resync(spark: SparkSession, base_dir: str, snapshot_id: int = 3) -> DataFrame:
+    """Repair a product dimension that missed the initial snapshot, from a later read of the table.
+
+    The dimension to repair is built from the changes that landed before the read's day,
+    without the rows of the initial snapshot.
+    """
+    read = read_table(spark, base_dir, PRODUCT_SNAPSHOTS).where(F.col("snapshot_id") == snapshot_id)
+    warehouse = Warehouse.fresh(spark, "dim_product_resync")
+    changes = H.dimension_changes(messages(spark, base_dir), PRODUCTS, distinct=False).where("op != 'r'")
+    day = read.agg(F.min(F.to_date("snapshot_at")).alias("d")).first()["d"]
+    if day is None:
+        raise ValueError(f"there is no read {snapshot_id}")
+    store_history(warehouse, changes.where(F.col("dt") < F.lit(day)), PRODUCTS)
+    values = {"id": "ID", "product_name": "ProductName", "description": "Description", "price": "Price", "quantity_in_stock": "QuantityInStock"}
+    source = read.select(*[F.col(wire).alias(name) for name, wire in values.items()]).dropDuplicates(["id"])
+    resync(warehouse, PRODUCTS, source, day)
+    return warehouse.dimension(PRODUCTS).read().select(*H.dimension_columns(PRODUCTS))

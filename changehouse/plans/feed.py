@@ -21,6 +21,7 @@ from changehouse.functions.times import (
 from changehouse.operators import envelope as E
 from changehouse.operators import history as H
 from changehouse.operators import metrics as M
+from changehouse.operators.drift import image_fields
 from changehouse.operators.silver import silver_customers, silver_products
 from changehouse.plans.dimensions import messages
 from changehouse.specs import CUSTOMERS, ENTITIES, ORDER_ITEMS, PRODUCTS
@@ -302,3 +303,8 @@ def changed_fields_per_update(spark: SparkSession, base_dir: str) -> DataFrame:
     ch = E.entity_changes(messages(spark, base_dir), CUSTOMERS, ["op", "before", "after"])
     fields = [a.wire for a in CUSTOMERS.attrs]
     return M.changed_fields(ch, fields)
+
+
+def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields and value types the change images of each table have carried, and since when."""
+    return image_fields(messages(spark, base_dir))
