@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changehouse.plans.batch import backfill
-from changehouse.plans.dimensions import messages
+from changehouse.operators.history import dimension_changes
+from changehouse.plans.batch import DIMENSIONS, backfill
+from changehouse.plans.dimensions import messages, store_history
+from changehouse.plans.gold import gold_sales
 from changehouse.plans.warehouse import Warehouse
-from changehouse.specs import CUSTOMERS, PRODUCTS
+from changehouse.specs import ENTITIES, PRODUCTS
 
 # Product versions opened per landing month, and how many of them are still current.
 VERSIONS_PER_MONTH = """
@@ -26,34 +28,66 @@ JOIN dim_date d ON d.full_date_alternate_key = date_sub(p.effective_date, 1)
 GROUP BY d.calendar_year, d.month_number, d.month_name
 """
 
+# The versions of a dimension that count on a day.
+_AS_OF = """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}_at(day DATE) RETURNS TABLE ({columns})
+RETURN SELECT * FROM {name} v
+       WHERE v.effective_date <= {name}_at.day AND (v.expiration_date IS NULL OR v.expiration_date > {name}_at.day)
+"""
+
 
 def register_views(warehouse: Warehouse) -> list[str]:
-    """Register the warehouse tables as temporary views; returns the view names."""
+    """Register the warehouse tables as temporary views; returns the view names.
+
+    Each dimension also gets a table function, ``dim_product_at(day)`` and
+    ``dim_customer_at(day)``, that gives its versions as of a day named in the query.
+    """
     spark = warehouse.spark
-    names = []
-    for entity in (CUSTOMERS, PRODUCTS):
-        dim = warehouse.dimension(entity).read("rows")
-        if dim is not None:
-            dim.createOrReplaceTempView(entity.dimension)
-            names.append(entity.dimension)
-        silver = f"silver_{entity.table}"
-        try:
-            warehouse.read_silver(entity).createOrReplaceTempView(silver)
-            names.append(silver)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-    for name in ("dim_date", "dim_level", "gold_sales_summary"):
-        rows = warehouse.table(name).read("rows")
-        if rows is not None:
-            rows.createOrReplaceTempView(name)
-            names.append(name)
-    return names
+    views = {f"silver_{e.table}": warehouse.read_silver(e) for e in ENTITIES if warehouse.table(f"silver/{e.table}").exists()}
+    views |= {e.dimension: warehouse.dimension(e).read() for e in DIMENSIONS}
+    views |= {name: warehouse.table(name).read() for name in ("dim_date", "dim_level")}
+    views["gold_sales"] = gold_sales(warehouse).keyed()
+    views = {name: rows for name, rows in views.items() if rows is not None}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    for entity in DIMENSIONS:
+        if entity.dimension in views:
+            spark.sql(_AS_OF.format(name=entity.dimension, columns=views[entity.dimension].schema.toDDL()))
+    return list(views)
 
 
 def warehouse_sql(spark: SparkSession, base_dir: str, query: str = VERSIONS_PER_MONTH) -> DataFrame:
     """Build the warehouse from the landed feed, register its views and run ``query``."""
     wh = Warehouse.fresh(spark, "warehouse_sql")
-    backfill(wh, messages(spark, base_dir))
+    backfill(wh, messages(spark, base_dir), gold=True)
     register_views(wh)
     return spark.sql(query)
+
+
+# Stock on every day: what versions add when they open and take away when they expire,
+# summed over the calendar.
+STOCK_BY_DAY = """
+WITH moves AS (
+    SELECT effective_date AS day, 1 AS products, quantity_in_stock AS units, quantity_in_stock * price AS value FROM dim_product
+    UNION ALL
+    SELECT expiration_date, -1, -quantity_in_stock, -quantity_in_stock * price FROM dim_product WHERE expiration_date IS NOT NULL
+), daily AS (
+    SELECT day, sum(products) AS products, coalesce(sum(units), 0) AS units, coalesce(sum(value), 0) AS value FROM moves GROUP BY day
+), calendar AS (
+    SELECT explode(sequence(min(day), max(day))) AS day FROM daily
+)
+SELECT day,
+       coalesce(sum(products) OVER w, 0) AS products,
+       coalesce(sum(units) OVER w, 0) AS units,
+       CAST(coalesce(sum(value) OVER w, 0) AS DECIMAL(38, 2)) AS stock_value
+FROM calendar LEFT JOIN daily USING (day)
+WINDOW w AS (ORDER BY day)
+"""
+
+
+def stock_value_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products, units and value in stock on every day, from the first version to the last change."""
+    wh = Warehouse.fresh(spark, "stock_value_daily")
+    store_history(wh, dimension_changes(messages(spark, base_dir), PRODUCTS, distinct=False), PRODUCTS)
+    register_views(wh)
+    return spark.sql(STOCK_BY_DAY)
