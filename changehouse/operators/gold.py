@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from changehouse.functions.calendar import calendar_columns
 from changehouse.operators.history import last_change, point_in_time
+from changehouse.operators.keys import counted_dense_keys, dense_keys, max_key
 from changehouse.operators.silver import decoded
-from changehouse.specs import ORDER_ITEMS, PRODUCTS
+from changehouse.session import pin
+from changehouse.specs import ORDER_ITEMS, PRODUCTS, Entity
 
 CANCELLED = "cancelled"
 GROUP = ["calendar_year", "month_number", "product_id"]
@@ -258,3 +260,76 @@ def bought_together(baskets: DataFrame) -> DataFrame:
         "orders_b",
         (F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
     )
+
+
+def listings(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """The product change in force when each line was ordered: ``listing``, null if there is none.
+
+    In force is the highest-ordered change among those committed at or before the order.
+    Lines and changes of a product are put in one sequence and the highest change so far is
+    carried along.  Sequences are cut at midnight and each starts with the highest change of
+    the days before, so a busy product is shared out over its days.
+    """
+    day_ms = 24 * 60 * 60 * 1000
+    order = F.struct("seq", "seq_row", "op", "price")
+    sent = changes.select(F.col("id").alias("product_id"), F.col("source_ts_ms").alias("at"), order.alias("listing"))
+    asked = lines.where("product_id is not null and ordered_at_utc is not null")
+    asked = asked.select("product_id", F.unix_millis("ordered_at_utc").alias("at"), "order_item_id")
+    both = sent.unionByName(asked, allowMissingColumns=True).withColumn("day", F.floor(F.col("at") / day_ms))
+    days = both.groupBy("product_id", "day").agg(F.max("listing").alias("highest"))
+    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("product_id", "day", F.max("highest").over(earlier).alias("before"))
+    so_far = F.max("listing").over(Window.partitionBy("product_id", "day").orderBy("at"))
+    found = both.withColumn("so_far", so_far).where("order_item_id is not null").join(days, ["product_id", "day"])
+    found = found.select("order_item_id", F.greatest("so_far", "before").alias("listing"))
+    return lines.join(found, "order_item_id", "left")
+
+
+def price_audit(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each line's price beside the list price in force when it was ordered."""
+    listed = F.col("listing").isNotNull() & (F.col("listing.op") != "d")
+    priced = listings(lines, changes).withColumn("listed", F.coalesce(listed, F.lit(False)))
+    priced = priced.withColumn("list_price", F.when(F.col("listed"), F.col("listing.price")))
+    difference = (F.col("quantity") * (F.col("unit_price") - F.col("list_price"))).cast("decimal(30,2)")
+    return priced.select("order_item_id", "product_id", "ordered_at_utc", "unit_price", "listed", "list_price", difference.alias("difference"))
+
+
+def fifths(rows: DataFrame, key: str, value: str, score: str) -> DataFrame:
+    """Rate ``value`` from 1 (lowest fifth of all rows) to 5; equal values get equal scores.
+
+    Rows are numbered in order of the value, so a value's first number tells how many are lower.
+    """
+    numbered, total = counted_dense_keys(rows.select(value, key), [value, key], "place")
+    lower = numbered.groupBy(value).agg((F.min("place") - 1).alias("lower"))
+    scored = lower.select(F.col(value).alias("_value"), (F.floor(F.col("lower") * 5 / max(total, 1)) + 1).cast("int").alias(score))
+    return rows.join(scored, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")
+
+
+def customer_scores(lines: DataFrame) -> DataFrame:
+    """Recency, frequency and revenue of every customer, each with a score from 1 to 5."""
+    scores = not_cancelled(lines).where("customer_id is not null").groupBy("customer_id").agg(
+        F.max(F.to_date("ordered_at_utc")).alias("last_order"),
+        F.count_distinct("order_id").alias("orders"),
+        F.coalesce(F.sum(line_amount(38)), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )
+    scores = pin(scores)
+    for value, score in (("last_order", "recency_score"), ("orders", "frequency_score"), ("revenue", "monetary_score")):
+        scores = fifths(scores, "customer_id", value, score)
+    return scores
+
+
+def with_placeholders(dimension: DataFrame, ids: DataFrame, entity: Entity) -> DataFrame:
+    """A dimension with one more row for each of ``ids`` (column ``id``) that it lacks, keyed in id order."""
+    known = dimension.select(F.col(entity.alternate_key).alias("id"))
+    unknown = ids.where("id is not null").distinct().join(known, "id", "left_anti")
+    keyed = dense_keys(unknown, ["id"], entity.surrogate_key, max_key(dimension, entity.surrogate_key))
+    return dimension.unionByName(keyed.withColumnRenamed("id", entity.alternate_key), allowMissingColumns=True)
+
+
+def fact_keys(facts: DataFrame, fact_key: str, dimension: DataFrame, entity: Entity) -> DataFrame:
+    """Facts with the key of the version that began last before their ``order_date``, else the earliest one."""
+    began = F.coalesce("effective_date", F.lit("0001-01-01").cast("date"))
+    starts = dimension.select(entity.alternate_key, F.lit(1).alias("version"), began.alias("effective_date"), F.lit(None).cast("date").alias("expiration_date"), F.col(entity.surrogate_key).alias("found"))
+    dated = point_in_time(facts, fact_key, "order_date", starts, entity).drop("version", "effective_date", "expiration_date")
+    first = starts.groupBy(F.col(entity.alternate_key).alias(fact_key)).agg(F.min_by("found", "effective_date").alias("first"))
+    return dated.join(first, fact_key, "left").withColumn(entity.surrogate_key, F.coalesce("found", "first")).drop("found", "first")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changehouse.functions.decimals import decode_decimal
-from changehouse.functions.times import epoch_days_to_date, epoch_millis_to_timestamp, load_date, wall_time_to_utc
+from changehouse.functions.times import epoch_days_to_date, epoch_millis_to_timestamp, load_date, local_millis_to_ntz, wall_time_to_utc
 from changehouse.specs import CUSTOMERS, DECIMAL, EPOCH_DAYS, LOCAL_MILLIS, ORDER_ITEMS, PRODUCTS, Attr, Entity
 
 SILVER_INPUT = ("id", "op", "db", "table", "ts_ms", "seq", "seq_row", "before", "after")
@@ -31,6 +31,13 @@ def decoded(image: Column, attr: Attr, entity: Entity) -> Column:
     return value
 
 
+def source_value(image: Column, attr: Attr, entity: Entity) -> Column:
+    """One image field as the source table holds it: order times stay on the source's wall clock."""
+    if attr.encoding == LOCAL_MILLIS:
+        return local_millis_to_ntz(image[attr.wire])
+    return decoded(image, attr, entity)
+
+
 def dimension_values(image: Column, entity: Entity) -> list[Column]:
     """The dimension attributes of an image, named as in the dimension."""
     return [decoded(image, a, entity).alias(a.name) for a in entity.dimension_attrs]

@@ -12,7 +12,7 @@ from changehouse.operators.envelope import KNOWN_OPS
 from changehouse.plans.warehouse import DimensionTable, Warehouse
 from changehouse.session import pin, prepare
 from changehouse.sources.tables import MESSAGES, PRODUCT_SNAPSHOTS, read_table
-from changehouse.specs import CUSTOMERS, PRODUCTS, Entity
+from changehouse.specs import CUSTOMERS, ORDER_ITEMS, PRODUCTS, Entity
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,6 +44,13 @@ def dim_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_history(wh, H.dimension_changes(messages(spark, base_dir), CUSTOMERS, distinct=False), CUSTOMERS)
 
 
+def order_line_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every order line, under the rules of the dimensions."""
+    wh = Warehouse.fresh(spark, "order_line_history")
+    changes = H.dimension_changes(messages(spark, base_dir), ORDER_ITEMS, distinct=False)
+    return store_history(wh, changes, ORDER_ITEMS).select(*H.dimension_columns(ORDER_ITEMS))
+
+
 def landing_days(changes: DataFrame) -> list[_dt.date]:
     """The distinct landing days of a change frame, in order (one row per calendar day)."""
     return [r["dt"] for r in changes.select("dt").distinct().orderBy("dt").collect()]

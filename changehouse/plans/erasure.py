@@ -20,6 +20,7 @@ from changehouse.plans.silver import compact_bronze
 from changehouse.plans.warehouse import Warehouse
 from changehouse.session import pin
 from changehouse.sources.files import write_day_partitions
+from changehouse.sources.store import DayTable
 from changehouse.specs import CUSTOMERS
 
 
@@ -32,8 +33,9 @@ class Place:
     key: tuple[str, ...]
 
 
-def bronze_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/bronze/{CUSTOMERS.table}"
+def bronze(warehouse: Warehouse) -> DayTable:
+    """The landed objects of the customer table."""
+    return DayTable(warehouse.spark, f"{warehouse.root}/bronze/{CUSTOMERS.table}")
 
 
 def _owner() -> Column:
@@ -42,7 +44,7 @@ def _owner() -> Column:
 
 
 def _places(warehouse: Warehouse) -> list[Place]:
-    """Every folder that can hold customer data, versions of the dimension that are no longer read included."""
+    """Every folder that can hold customer data, versions of tables that are no longer read included."""
     table = warehouse.dimension(CUSTOMERS)
     places = [
         Place(warehouse.silver_path(CUSTOMERS), "dt", ("id",)),
@@ -51,7 +53,7 @@ def _places(warehouse: Warehouse) -> list[Place]:
     for version in table.fs.children(table.path):
         places += [Place(f"{table.path}/{version}/keyed", "bucket", ("id",)), Place(f"{table.path}/{version}/final", None, (CUSTOMERS.alternate_key,))]
     # Bronze goes last: it tells which quarantined messages belong to a customer.
-    places.append(Place(bronze_path(warehouse), "dt", ("msg_key",)))
+    places += [Place(f"{bronze(warehouse).path}/{v}/keyed", "bucket", ("msg_key",)) for v in table.fs.children(bronze(warehouse).path)]
     return [p for p in places if any(not n.startswith("_") for n in table.fs.children(p.path))]
 
 
@@ -88,8 +90,7 @@ def finish_erasure(warehouse: Warehouse) -> None:
 def erase_customers(warehouse: Warehouse, ids: DataFrame) -> None:
     """Remove all that bronze, silver, quarantine and the dimension hold about some customers (``id``)."""
     finish_erasure(warehouse)
-    spark = warehouse.spark
-    landed = spark.read.parquet(bronze_path(warehouse)).select("msg_key", *MESSAGE_KEY, _owner().alias("id"))
+    landed = bronze(warehouse).keyed().select("msg_key", *MESSAGE_KEY, _owner().alias("id"))
     landed = pin(landed.join(ids, "id", "left_semi").distinct())
     keys = {
         ("id",): ids,
@@ -108,11 +109,10 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> None:
 
 def held_about(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     """How many objects, silver rows and versions the stores hold about each customer."""
-    spark = warehouse.spark
-    bronze = spark.read.parquet(bronze_path(warehouse)).groupBy(_owner().alias("id")).agg(F.count_distinct("object_key").alias("bronze_objects"))
+    objects = bronze(warehouse).keyed().groupBy(_owner().alias("id")).agg(F.count_distinct("object_key").alias("bronze_objects"))
     silver = warehouse.read_silver(CUSTOMERS).groupBy("id").agg(F.count(F.lit(1)).alias("silver_rows"))
     versions = warehouse.dimension(CUSTOMERS).read().groupBy(F.col(CUSTOMERS.alternate_key).alias("id")).agg(F.count(F.lit(1)).alias("dimension_versions"))
-    counts = ids.join(bronze, "id", "left").join(silver, "id", "left").join(versions, "id", "left")
+    counts = ids.join(objects, "id", "left").join(silver, "id", "left").join(versions, "id", "left")
     return counts.select(F.col("id").alias("customer_id"), *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("bronze_objects", "silver_rows", "dimension_versions")])
 
 
@@ -129,7 +129,7 @@ def customer_erasure(spark: SparkSession, base_dir: str, customer_ids: list[int]
     warehouse = Warehouse.fresh(spark, "customer_erasure")
     feed = messages(spark, base_dir)
     backfill(warehouse, feed)
-    compact_bronze(feed.where(F.col("topic") == CUSTOMERS.topic), CUSTOMERS.table, bronze_path(warehouse))
+    compact_bronze(feed.where(F.col("topic") == CUSTOMERS.topic), CUSTOMERS.table, bronze(warehouse).path)
     ids = deleted_customers(warehouse) if customer_ids is None else spark.createDataFrame([(i,) for i in set(customer_ids)], "id long")
     ids = pin(ids)
     report = pin(held_about(warehouse, ids))

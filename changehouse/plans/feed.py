@@ -22,8 +22,9 @@ from changehouse.operators import envelope as E
 from changehouse.operators import history as H
 from changehouse.operators import metrics as M
 from changehouse.operators.drift import image_fields
-from changehouse.operators.silver import silver_customers, silver_products
+from changehouse.operators.silver import silver_customers, silver_products, source_value
 from changehouse.plans.dimensions import messages
+from changehouse.plans.warehouse import Warehouse
 from changehouse.specs import CUSTOMERS, ENTITIES, ORDER_ITEMS, PRODUCTS
 
 
@@ -109,8 +110,6 @@ def product_net_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq_row",
         decode_decimal(F.col("after")["Price"]).alias("after_price"),
         F.col("after")["QuantityInStock"].alias("after_quantity_in_stock"),
-        F.col("after")["ProductName"].alias("after_product_name"),
-        F.col("after")["Description"].alias("after_description"),
     )
     return H.last_change(ch, ("id", "dt"), count_as="n_changes")
 
@@ -214,14 +213,13 @@ def parse_date_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def snake_case_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snake-case names of every field name seen in after-images, per table."""
     decoded = E.decode_messages(messages(spark, base_dir), ENTITIES)
-    _, after_text = E.image_json(F.col("value"))
+    fields = F.from_json("value", "after map<string,string>, payload struct<after: map<string,string>>")
+    sent = F.map_keys(F.coalesce(fields["payload"]["after"], fields["after"]))
     valid = decoded.where(F.col("reason").isNull() & F.col("after").isNotNull())
-    names = valid.select("table", F.explode(F.json_object_keys(after_text)).alias("source_name")).distinct()
-    out = names.withColumn("snake_name", snake_case_column(F.col("source_name")))
-    clash = out.groupBy("table", "snake_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if clash.limit(1).count():
-        raise ValueError("two field names map to one snake_case name")
-    return out
+    names = valid.select("table", F.explode(sent).alias("source_name")).distinct()
+    named = names.groupBy("table", snake_case_column(F.col("source_name")).alias("snake_name")).agg(F.collect_list("source_name").alias("sources"))
+    clash = F.raise_error(F.concat(F.lit("several fields become "), "snake_name")).cast("string")
+    return named.select("table", F.when(F.size("sources") > 1, clash).otherwise(F.col("sources")[0]).alias("source_name"), "snake_name")
 
 
 def load_date_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -308,3 +306,45 @@ def changed_fields_per_update(spark: SparkSession, base_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which fields and value types the change images of each table have carried, and since when."""
     return image_fields(messages(spark, base_dir))
+
+
+def silver_customer_history(spark: SparkSession, base_dir: str, customer_id: int | None = None) -> DataFrame:
+    """Every customer message with its silver row, or with its text and the reason it was refused."""
+    decoded = E.decode_messages(messages(spark, base_dir), (CUSTOMERS,))
+    refused = F.col("reason").isNotNull()
+    kept = decoded.where(~refused | (F.col("reason") != E.TOMBSTONE)).withColumns(
+        {
+            "outcome": F.coalesce("reason", F.lit("silver")),
+            "raw": F.when(refused, F.col("value")),
+            "id": F.when(refused, F.from_json("msg_key", "ID bigint")["ID"]).otherwise(F.col("id")),
+        }
+    )
+    # What could be read of a refused message is not shown.
+    shown = [F.when(~refused, F.col(c)).alias(c) for c in ("op", "db", "table", "ts_ms", "seq", "seq_row", "before", "after")]
+    kept = kept.select(*E.MESSAGE_KEY, "outcome", "raw", "id", *shown, "landed_at")
+    once = E.first_landing(kept, kept.columns)
+    rows = silver_customers(once, keep=("kafka_partition", "kafka_offset", "outcome", "raw"))
+    rows = rows.withColumn("update_date", F.when(F.col("outcome") == "silver", F.col("update_date")))
+    front = ["kafka_partition", "kafka_offset", "outcome", "raw"]
+    rows = rows.select(*front, *[c for c in rows.columns if c not in front])
+    return rows if customer_id is None else rows.where(F.col("id") == customer_id)
+
+
+def source_restore(spark: SparkSession, base_dir: str, instant: str = "2024-01-16 00:00:00") -> DataFrame:
+    """Rebuild the source tables as they stood at a commit instant (UTC); list the restored rows.
+
+    A change counts by its commit time, however late it landed.  Each table is stored with
+    the field names and types of the source.
+    """
+    restored = Warehouse.fresh(spark, "source_restore")
+    until = F.unix_millis(F.lit(instant).cast("timestamp"))
+    listed = []
+    for entity in ENTITIES:
+        changes = E.landed_changes(messages(spark, base_dir), (entity,), ["id", "op", "seq", "seq_row", "source_ts_ms", "after"])
+        last = H.last_change(changes.where(F.col("source_ts_ms") <= until).select("id", "op", "seq", "seq_row", "after"), ("id",))
+        fields = [source_value(F.col("after"), a, entity).alias(a.wire) for a in entity.attrs]
+        rows = last.where("op != 'd'").select(F.col("id").alias("ID"), *fields, F.struct("seq", "seq_row").alias("last_change"))
+        table = restored.table(entity.table)
+        table.write({"rows": rows.drop("last_change"), "orders": rows.select(F.lit(entity.table).alias("table"), F.col("ID").alias("id"), "last_change.*")})
+        listed.append(table.read("orders"))
+    return listed[0].union(listed[1]).union(listed[2])

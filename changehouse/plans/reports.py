@@ -240,3 +240,44 @@ def net_changes_between(spark: SparkSession, base_dir: str, start="2024-01-10",
         decode_decimal(F.col("after")["Price"], PRODUCTS.scale).alias("after_price"),
         F.col("after")["QuantityInStock"].alias("after_quantity_in_stock"),
     )
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products in the same orders, with how much more often than chance; stored as gold."""
+    table = Warehouse.fresh(spark, "products_bought_together").table("products_bought_together")
+    table.write({"rows": G.bought_together(pin(G.baskets(order_items_current(spark, base_dir))))})
+    return table.read()
+
+
+def order_price_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price charged on each order line beside the list price in force at that moment."""
+    sent = E.landed_changes(messages(spark, base_dir), (PRODUCTS,), ["id", "op", "seq", "seq_row", "source_ts_ms", "after"])
+    changes = sent.select("id", "op", "seq", "seq_row", "source_ts_ms", decode_decimal(F.col("after")["Price"]).alias("price"))
+    return G.price_audit(_lines(spark, base_dir), changes)
+
+
+def customer_value_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How recently, how often and for how much every customer ordered, scored by fifths; stored as gold."""
+    table = Warehouse.fresh(spark, "customer_value_scores").table("customer_value_scores")
+    table.write({"rows": G.customer_scores(order_items_current(spark, base_dir))})
+    return table.read()
+
+
+def sales_star_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the sales facts with keys into the customer, product and calendar dimensions.
+
+    Customers and products that no version exists of get a placeholder row, so every key of
+    a fact is found in its dimension.
+    """
+    wh = Warehouse.fresh(spark, "sales_star")
+    lines = _lines(spark, base_dir)
+    facts = lines.withColumn("order_date", F.to_date("ordered_at_utc"))
+    for entity, column in ((CUSTOMERS, "customer_id"), (PRODUCTS, "product_id")):
+        table = wh.table(f"star_{entity.dimension}")
+        table.write({"rows": G.with_placeholders(_dim(spark, base_dir, entity), lines.select(F.col(column).alias("id")), entity)})
+        facts = G.fact_keys(facts, column, table.read(), entity)
+    append_new_codes(wh.table("dim_date"), G.order_dates_calendar(lines), "date_key")
+    dated = facts.withColumn("date_key", F.date_format("order_date", "yyyyMMdd"))
+    sales = wh.table("fact_sales")
+    sales.write({"rows": dated.select("order_item_id", "order_id", "customer_key", "product_key", "date_key", "quantity", "unit_price")})
+    return sales.read()

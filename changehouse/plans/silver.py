@@ -13,7 +13,9 @@ from changehouse.operators import envelope as E
 from changehouse.operators.silver import silver_products, silver_rows
 from changehouse.plans.dimensions import as_date, messages
 from changehouse.plans.warehouse import Warehouse
+from changehouse.session import pin
 from changehouse.sources import files as io
+from changehouse.sources.store import DayTable
 from changehouse.sources.tables import LOYALTY_LEVELS, read_table
 from changehouse.specs import CUSTOMERS, ORDER_ITEMS, PRODUCTS, Entity
 
@@ -193,21 +195,22 @@ def compact_bronze(
     """Rewrite landed objects of one entity (one day, or every day) as few files, each object once.
 
     Rows repeated whole collapse to one; redeliveries under other object keys stay.
-    The output is range-partitioned on ``(dt, object_key)`` into about
-    ``target_bytes`` per file, and each day's folder is replaced at commit, so a
-    rerun gives the same store.
+    Objects are dealt out by ranges of ``(dt, object_key)`` so that a file holds about
+    ``target_bytes``.  All days are replaced by one commit: readers see the old objects or
+    the new ones, and a rerun gives the same store.
     """
     objects = msgs.where(F.col("object_key").startswith(f"{entity}/"))
     day_col = F.to_date(F.split(F.col("object_key"), "/").getItem(1), "yyyy-MM-dd")
     objects = objects.withColumn("dt", day_col)
     if day is not None:
         objects = objects.where(F.col("dt") == F.lit(as_date(day)))
-    distinct = objects.dropDuplicates(["object_key"])
+    distinct = pin(objects.dropDuplicates(["object_key"]))
     size = distinct.agg(F.sum(F.length("value") + F.length("object_key") + 64).alias("b")).first()["b"] or 0
     files = max(1, math.ceil(size / target_bytes))
     packed = distinct.repartitionByRange(files, "dt", "object_key").sortWithinPartitions("dt", "object_key")
-    io.write_day_partitions(packed, path)
-    return packed.sparkSession.read.parquet(path)
+    store = DayTable(msgs.sparkSession, path)
+    store.commit(packed, store.touched(distinct), arranged=True)
+    return store.keyed()
 
 
 def bronze_compaction(spark: SparkSession, base_dir: str, entity: str = PRODUCTS.table, day=None) -> DataFrame:

@@ -144,11 +144,11 @@ class BucketedTable(VersionedTable):
         """The bucket of a row, from its key columns."""
         return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
 
-    def touched(self, rows: DataFrame) -> list[int]:
+    def touched(self, rows: DataFrame) -> list:
         """The buckets in which the keys of ``rows`` lie."""
         return [r.bucket for r in rows.select(self.bucket().alias("bucket")).distinct().collect()]
 
-    def keyed(self, only: Iterable[int] | None = None) -> DataFrame | None:
+    def keyed(self, only: Iterable | None = None) -> DataFrame | None:
         """The keyed rows of all buckets, or of some; None when the table does not exist."""
         if self.committed() is None:
             return None
@@ -166,14 +166,19 @@ class BucketedTable(VersionedTable):
             return None
         return self.spark.read.parquet(*[f"{self._folder(v)}/final" for v, _ in self.meta()["final"]])
 
-    def commit(self, keyed: DataFrame, touched: Iterable[int], final: DataFrame | None = None, meta: dict | None = None) -> int:
-        """Replace the ``touched`` buckets by ``keyed`` (all their rows) and add ``final`` rows, at once."""
+    def commit(
+        self, keyed: DataFrame, touched: Iterable, final: DataFrame | None = None, meta: dict | None = None, arranged: bool = False
+    ) -> int:
+        """Replace the ``touched`` buckets by ``keyed`` (all their rows) and add ``final`` rows, at once.
+
+        Every bucket becomes one file, or several if it is large; rows already ``arranged``
+        keep their partitions.
+        """
         old = self.meta()
         v = self.next_version()
         folder = self._folder(v)
-        # Every bucket becomes one file, or several if it is large.
         bucketed = keyed.withColumn("bucket", self.bucket())
-        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{folder}/keyed")
+        (bucketed if arranged else bucketed.hint("rebalance", "bucket")).write.partitionBy("bucket").parquet(f"{folder}/keyed")
         gone = {str(b) for b in touched}
         places = {b: at for b, at in old.get("buckets", {}).items() if b not in gone}
         places |= {name.removeprefix("bucket="): v for name in self.fs.children(f"{folder}/keyed") if name.startswith("bucket=")}
@@ -187,3 +192,13 @@ class BucketedTable(VersionedTable):
         record = {"n_buckets": self.buckets, "buckets": places, "final": parts, "schema": keyed.schema.jsonValue()}
         self.fs.write_text(f"{folder}/{_MARKER}", json.dumps({**(meta or {}), **record}, sort_keys=True))
         return v
+
+
+class DayTable(BucketedTable):
+    """A table of which each commit replaces whole days (column ``dt``)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ("dt",))
+
+    def bucket(self) -> Column:
+        return F.date_format("dt", "yyyy-MM-dd")

@@ -109,6 +109,9 @@ ORDER_ITEMS = Entity(
         Attr("Status", "status", _S),
         Attr("OrderedAt", "ordered_at_utc", T.LongType(), LOCAL_MILLIS),
     ),
+    dimension="order_line_history",
+    alternate_key="order_item_id",
+    surrogate_key="order_line_key",
     source_tz="Asia/Ho_Chi_Minh",
 )
 

@@ -11,7 +11,7 @@ from changehouse.plans import silver, steps
 from changehouse.plans.warehouse import Warehouse
 from changehouse.session import new_run_dir
 from changehouse.sources import files as io
-from changehouse.sources.store import VersionedTable
+from changehouse.sources.store import DayTable, VersionedTable
 from changehouse.sources.tables import LOYALTY_LEVELS, read_table
 
 
@@ -96,6 +96,16 @@ def test_bronze_compaction_is_idempotent(spark, sf001):
     assert first == again == expected
 
 
+def test_compacted_files_have_the_size_asked_for(spark, sf001):
+    msgs = read_table(spark, sf001, "cdc_messages")
+    store = DayTable(spark, Warehouse.fresh(spark, "sizes").root + "/bronze/products")
+    packed = silver.compact_bronze(msgs, "products", store.path, "2024-01-10", target_bytes=500)
+    assert packed.select("_metadata.file_path").distinct().count() > 1
+    whole = packed.count()
+    silver.compact_bronze(msgs, "products", store.path, "2024-01-11")
+    assert store.keyed(["2024-01-10"]).count() == whole < store.keyed().count()
+
+
 def test_bronze_day_scan_range(spark, sf001):
     got = silver.bronze_day_scan(spark, sf001, "customers", "2024-01-02", "2024-01-03").collect()
     assert got and all(r["object_key"].startswith("customers/2024-01-0") for r in got)

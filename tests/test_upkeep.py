@@ -93,8 +93,8 @@ def _texts_about(wh, path):
 def test_erased_customers_leave_no_trace(spark, odd, monkeypatch, stopped):
     feed_rows, wh = messages(spark, odd), Warehouse.fresh(spark, "erasure")
     batch.backfill(wh, feed_rows)
-    silver.compact_bronze(feed_rows.where(F.col("topic") == CUSTOMERS.topic), "customers", erasure.bronze_path(wh))
-    places = [erasure.bronze_path(wh), wh.silver_path(CUSTOMERS), f"{wh.quarantine_path()}/entity=customers"]
+    silver.compact_bronze(feed_rows.where(F.col("topic") == CUSTOMERS.topic), "customers", erasure.bronze(wh).path)
+    places = [f"{erasure.bronze(wh).path}/*/keyed", wh.silver_path(CUSTOMERS), f"{wh.quarantine_path()}/entity=customers"]
     changes = brute.changes(odd, "customers")
     last = {}
     for c in sorted(changes, key=lambda c: (c["seq"], c["seq_row"])):
