@@ -53,9 +53,9 @@ def test_customer_messages_with_their_outcome(spark, odd):
     for r in brute.load(odd, "cdc_messages"):
         if r["topic"].endswith(".customers"):
             key = (r["kafka_partition"], r["kafka_offset"])
-            first[key] = min(r["landed_at"], first.get(key, r["landed_at"]))
             reason, env = brute.classify(r["value"], "customers")
-            if reason != "tombstone":
+            if reason != "tombstone":  # a copy that lost its text does not count
+                first[key] = min(r["landed_at"], first.get(key, r["landed_at"]))
                 i = json.loads(r["msg_key"] or "{}").get("ID") if reason else ((env.get("after") or {}).get("ID") or env["before"]["ID"])
                 seen[key] = (reason or "silver", r["value"] if reason else None, i, None if reason else env["source"]["pos"])
     got = feed.silver_customer_history(spark, odd)
