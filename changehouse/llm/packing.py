@@ -3,11 +3,10 @@
 The packing is planned on the histogram of lengths, which has at most one entry per
 possible length however many documents there are:
 
-1. A configuration linear program says how often to use which combination of longer
-   pieces.  It is solved by multiplicative weights: in each round a knapsack dynamic
+1. A configuration linear program says how often to use which combination of pieces.  It is solved by multiplicative weights: in each round a knapsack dynamic
    program finds the combination worth most at present, and what it covers loses worth.
 2. Its solution is rounded down to whole sequences.
-3. Whatever is left, short pieces above all, goes where it fits best, longest first.
+3. Whatever is left goes where it fits best, longest first.
 
 The plan is a table of slots.  Pieces are numbered within their length by Spark, and each
 number belongs to one slot, so every piece finds its sequence and offset on its own.
@@ -163,32 +162,43 @@ def solve_configurations(demand: np.ndarray, sizes: np.ndarray, units: int, roun
     return {combination: amount / max(covered.mean(), 1e-9) for combination, amount in used.items()}
 
 
+def _follow(counts: dict[int, int], capacity: int, unit: int, solution: list[tuple[list[int], float]]) -> _Packer:
+    """Use each combination of classes a whole number of times, then place the rest by best fit."""
+    packer = _Packer(counts, capacity)
+    members: dict[int, list[int]] = defaultdict(list)
+    for length in sorted(counts):
+        members[-(-length // unit)].append(length)
+    for classes, amount in solution:
+        # Rounded down, and to what is left of each class.
+        left = min(sum(packer.left[n] for n in members[c]) // classes.count(c) for c in set(classes))
+        if times := min(int(amount), left):
+            packer.use(classes, times, members)
+    packer.best_fit()
+    return packer
+
+
 def plan(counts: dict[int, int], capacity: int, units: int = 1024, rounds: int = 600, step: float = 0.1) -> pd.DataFrame:
     """Slots for pieces with the given ``counts`` per length.
 
     One row per slot: length, number (the first it holds), count, copies, sequence and
-    offset.  The number of rows depends on the lengths that occur, not on the counts.
+    offset.  The number of rows depends on the lengths that occur, not on the counts.  Where
+    the rounded solution needs more sequences than best fit alone, as it can after too few
+    ``rounds``, the plan is that of best fit.
     """
-    packer = _Packer(counts, capacity)
     unit = -(-capacity // units)
-    # Pieces over a quarter of a sequence shape the combinations; shorter ones fill gaps.
-    members: dict[int, list[int]] = defaultdict(list)
-    for length in sorted(counts):
-        if length > capacity // 4:
-            members[-(-length // unit)].append(length)
-    if members:
-        sizes = np.array(sorted(members))
-        demand = np.array([sum(counts[n] for n in members[s]) for s in sizes], float)
-        solution = solve_configurations(demand, sizes, capacity // unit, rounds, step)
-        for combination, amount in sorted(solution.items(), key=lambda x: (-x[1], x[0])):
-            classes = [int(sizes[i]) for i in combination]
-            # Rounded down, and to what is left of each class.
-            left = min(sum(packer.left[n] for n in members[c]) // classes.count(c) for c in set(classes))
-            if times := min(int(amount), left):
-                packer.use(classes, times, members)
-    packer.best_fit()
+    demand: dict[int, int] = defaultdict(int)
+    for length, count in counts.items():
+        demand[-(-length // unit)] += count
+    sizes = np.array(sorted(demand), int)
+    solution = []
+    if counts:
+        used = solve_configurations(np.array([demand[s] for s in sizes], float), sizes, capacity // unit, rounds, step)
+        ordered = sorted(used.items(), key=lambda x: (-x[1], x[0]))
+        solution = [([int(sizes[i]) for i in combination], amount) for combination, amount in ordered]
+    packers = [_follow(counts, capacity, unit, s) for s in (solution, [])]
+    groups = min((p.all_groups() for p in packers), key=lambda found: sum(g.times for g in found))
     rows, base = [], 0
-    for group in packer.all_groups():
+    for group in groups:
         rows += [(length, number, group.times * copies, copies, base, offset) for length, number, copies, offset in group.slots]
         base += group.times
     slots = pd.DataFrame(rows, columns=["length", "number", "count", "copies", "sequence", "offset"], dtype="int64")

@@ -1,8 +1,9 @@
 """Token ids of whole texts for a vocabulary of lower-cased words with word ends.
 
-Such a tokenizer drops white space and never merges across it, so a text's ids are the
-ids of its white-space separated chunks, one after the other.  Chunks repeat a lot; each
-Python worker remembers the ids of those it has met, up to a fixed number.
+Such a tokenizer never merges across the pieces into which it cuts a text: words, single
+digits and runs of other signs.  So a text's ids are those of its pieces, one after the
+other.  Pieces repeat a lot; each Python worker remembers the ids of those it has met, up
+to a fixed number of bytes.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,87 +19,95 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_REMEMBERED = 250_000
-# Where the tokenizer cuts a chunk of plain ASCII.
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+_REMEMBERED_BYTES = 80_000_000
+# What a remembered piece takes besides its text: two objects and their place in the table.
+_OVERHEAD = 220
+# Characters that are cut into pieces before their ids are looked up.
+_AT_ONCE = 500_000
 
+# Up to here every letter is one code point in any normal form.  Texts with other signs are
+# left to the tokenizer itself.
+_PLAIN_END = 0x180
+_OTHER = re.compile(f"[^\\0-{chr(_PLAIN_END - 1)}]")
 
-# White space to the tokenizer; Python also splits at the four separators 1C to 1F.
-_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")
 
+def _signs(kind: str) -> str:
+    """All signs below ``_PLAIN_END`` whose category starts with ``kind``, for use in a pattern."""
+    return "".join(re.escape(c) for c in map(chr, range(_PLAIN_END)) if unicodedata.category(c).startswith(kind))
 
-def _chunks(text: str) -> list[str]:
-    if _SEPARATORS.search(text):
-        return [c for c in _SPACE.split(text) if c]
-    return text.split()
 
+# Where the tokenizer cuts a lower-cased text; white space belongs to no piece.  A capital I
+# with a dot becomes two signs, of which the second is no letter.
+_SPACE = "\t-\r \x85\xa0"
+_PIECES = re.compile(f"[{_signs('L')}]+|'(?:s|t|re|ve|m|ll|d)|[{_signs('N')}]|[^{_SPACE}{_signs('L')}{_signs('N')}]+")
 
-class _ChunkIds:
+
+class _PieceIds:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        # Plain lower-case words need neither normalising nor cutting, and a token that
-        # closes a word shows where the next one starts.
+        # Pieces need neither normalising nor cutting, and a token that closes a word shows
+        # where the next one starts.
         plain = json.loads(definition)
         plain["normalizer"] = None
         level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         plain["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, level]}
         self.plain = Tokenizer.from_str(json.dumps(plain))
+        self.plain.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         suffix = plain["model"]["end_of_word_suffix"]
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        cut = [_chunks(t or "") for t in texts]
-        if len(self.known) > _REMEMBERED:
+        self.size = 0
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Packed ids of each text, a few texts at a time."""
+        waiting: list[list[str] | str] = []
+        size = 0
+        for text in texts:
+            text = text or ""
+            waiting.append(text if _OTHER.search(text) else _PIECES.findall(text.lower()))
+            size += len(text)
+            if size > _AT_ONCE:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        yield from self._encode(waiting)
+
+    def _encode(self, cut: list[list[str] | str]) -> Iterator[bytes]:
+        if self.size > _REMEMBERED_BYTES:
             self.known.clear()
-        self._learn({c for chunks in cut for c in chunks}.difference(self.known))
-        return [b"".join([self.known[c] for c in chunks]) for chunks in cut]
-
-    def _learn(self, chunks: set[str]) -> None:
-        if len(self.pieces) > _REMEMBERED:
-            self.pieces.clear()
-        cut = {c: _PIECES.findall(c.lower()) if c.isascii() else [c] for c in chunks}
-        fresh = list({p for pieces in cut.values() for p in pieces}.difference(self.pieces))
-        words = [p for p in fresh if p.isascii() and p.isalpha()]
-        others = [p for p in fresh if not (p.isascii() and p.isalpha())]
-        for start in range(0, len(words), 5_000):
-            self._encode_words(words[start : start + 5_000])
-        for start in range(0, len(others), 5_000):
-            self._encode(others[start : start + 5_000])
-        for chunk, pieces in cut.items():
-            self.known[chunk] = b"".join([self.pieces[p] for p in pieces])
-
-    def _encode_words(self, words: list[str]) -> None:
-        ids = np.array(self.plain.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+            self.size = 0
+        fresh = list(set().union(*[c for c in cut if isinstance(c, list)]).difference(self.known))
+        for start in range(0, len(fresh), 5_000):
+            self._learn(fresh[start : start + 5_000])
+        for pieces in cut:
+            if isinstance(pieces, list):
+                yield b"".join(map(self.known.__getitem__, pieces))
+            else:
+                found = self.tokenizer.encode_batch_fast([pieces], add_special_tokens=False)
+                yield np.array(found[0].ids, "<u4").tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        ids = np.array(self.plain.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
         ends = ((np.flatnonzero(self.closing[ids]) + 1) * 4).tolist()
         packed = ids.tobytes()
-        self.pieces.update(zip(words, (packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)), strict=True))
-
-    def _encode(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        owner = np.array(found.word_ids, np.int64)
-        ends = (np.searchsorted(owner, np.arange(len(pieces)), side="right") * 4).tolist()
-        self.pieces.update(zip(pieces, (ids[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        self.known.update(zip(pieces, (packed[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)), strict=True))
+        self.size += len(packed) + sum(map(len, pieces)) + _OVERHEAD * len(pieces)
 
 
-_encoders: dict[int, _ChunkIds] = {}
+_encoders: dict[int, _PieceIds] = {}
 
 
-def _encoder(definition: str) -> _ChunkIds:
+def _encoder(definition: str) -> _PieceIds:
     """The worker's encoder; tasks that reuse the worker share what it remembers."""
     key = hash(definition)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = _ChunkIds(definition)
+        _encoders[key] = _PieceIds(definition)
     return _encoders[key]
 
 
@@ -114,7 +124,7 @@ class WordTokens:
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoder = _encoder(shared.value)
             for texts in batches:
-                yield pd.Series([ids for k in range(0, len(texts), 500) for ids in encoder.encode(texts.iloc[k : k + 500])], dtype=object)
+                yield pd.Series(list(encoder.encode(texts)), dtype=object)
 
         self._encode = encode
 
