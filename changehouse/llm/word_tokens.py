@@ -2,8 +2,8 @@
 
 Such a tokenizer never merges across the pieces into which it cuts a text: words, single
 digits and runs of other signs.  So a text's ids are those of its pieces, one after the
-other.  Pieces repeat a lot; each Python worker remembers the ids of those it has met, up
-to a fixed number of bytes.
+other.  Pieces repeat a lot; each task remembers the ids of those it has met, up to a fixed
+number of bytes.
 """
 
 from __future__ import annotations
@@ -99,18 +99,6 @@ class _PieceIds:
         self.size += len(packed) + sum(map(len, pieces)) + _OVERHEAD * len(pieces)
 
 
-_encoders: dict[int, _PieceIds] = {}
-
-
-def _encoder(definition: str) -> _PieceIds:
-    """The worker's encoder; tasks that reuse the worker share what it remembers."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = _PieceIds(definition)
-    return _encoders[key]
-
-
 class WordTokens:
     """Column function for one tokenizer definition (the JSON file's path)."""
 
@@ -122,7 +110,7 @@ class WordTokens:
 
         @F.pandas_udf("binary")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = _encoder(shared.value)
+            encoder = _PieceIds(shared.value)  # given back with the task, so later work has the memory
             for texts in batches:
                 yield pd.Series(list(encoder.encode(texts)), dtype=object)
 
