@@ -48,6 +48,10 @@ _OUTSIDE_WORDS = frozenset(
 _SPLIT = re.compile(r"[a-z]+")
 
 
+# Prices are compared as whole numbers, so that equal cuts are recognised.
+_EXACT = 1_000_000
+
+
 @dataclass
 class _Element:
     tag: str
@@ -160,10 +164,14 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def _costs(block: Block) -> tuple[float, float]:
-    """What it costs to call a block surroundings, and to call it article."""
+def _costs(block: Block, plain: bool) -> tuple[float, float]:
+    """What it costs to call a block surroundings, and to call it article.
+
+    On a ``plain`` page, without an element that holds the article, text is taken for the
+    article unless marks or links speak against it, however short it is.
+    """
     size = len("".join(block.parts))
-    score = 3.0 if block.element.inside else 0.0
+    score = 3.0 if block.element.inside else 1.5 if plain else 0.0
     score += min(size, 400) / 200 - 1.0
     score -= 3.0 * block.linked / max(size, 1)
     if block.element.tag in ("h1", "h2", "h3", "p", "pre", "blockquote"):
@@ -183,40 +191,34 @@ def _tie(a: Block, b: Block) -> float:
 
 
 def minimum_cut(costs: list[tuple[float, float]], ties: list[tuple[int, int, float]]) -> list[bool]:
-    """Which nodes lie on the source side of a minimum cut, by shortest augmenting paths.
+    """Which nodes lie on the source side of the minimum cut; of several, the one that keeps fewest.
 
     ``costs`` has each node's capacity from the source and to the sink, ``ties`` the
-    capacities between nodes, the same both ways.
+    capacities between nodes, the same both ways.  A cut is a labelling whose price is what it
+    severs.  As ties join near neighbours only, the cheapest one is found from node to node:
+    all that matters of the past are the labels within reach of a tie.
     """
-    n = len(costs)
-    source, sink = n, n + 1
-    room: list[dict[int, float]] = [{} for _ in range(n + 2)]
-    for i, (keep, drop) in enumerate(costs):
-        # What both terminals charge is paid in any labelling.
-        room[source][i], room[i][source] = keep, 0.0
-        room[i][sink], room[sink][i] = drop, 0.0
+    reach = max((abs(a - b) for a, b, _ in ties), default=0)
+    earlier: list[list[tuple[int, int]]] = [[] for _ in costs]
     for a, b, weight in ties:
-        room[a][b] = room[a].get(b, 0.0) + weight
-        room[b][a] = room[b].get(a, 0.0) + weight
-    while True:
-        came, queue = {source: source}, [source]
-        for at in queue:
-            for to, left in room[at].items():
-                if left > 1e-12 and to not in came:
-                    came[to] = at
-                    queue.append(to)
-            if sink in came:
-                break
-        else:
-            return [i in came for i in range(n)]
-        path, at = [], sink
-        while at != source:
-            path.append((came[at], at))
-            at = came[at]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        earlier[max(a, b)].append((abs(a - b) - 1, round(weight * _EXACT)))
+    best, trail = {0: (0, 0)}, []
+    for (keep, drop), tied in zip(costs, earlier, strict=True):
+        after: dict[int, tuple[int, int]] = {}
+        came: dict[int, tuple[int, int]] = {}
+        for labels, (price, kept) in best.items():
+            for label, own in enumerate((keep, drop)):
+                severed = sum(weight for back, weight in tied if labels >> back & 1 != label)
+                state, found = (labels << 1 | label) & (1 << reach) - 1, (price + round(own * _EXACT) + severed, kept + label)
+                if state not in after or found < after[state]:
+                    after[state], came[state] = found, (labels, label)
+        best = after
+        trail.append(came)
+    state, chosen = min(best, key=best.get), []
+    for came in reversed(trail):
+        state, label = came[state]
+        chosen.append(bool(label))
+    return chosen[::-1]
 
 
 def page_text(html: str | None) -> str:
@@ -224,15 +226,12 @@ def page_text(html: str | None) -> str:
     found = blocks(html) if html else []
     if not found:
         return ""
-    costs = [_costs(b) for b in found]
+    plain = not any(b.element.inside for b in found)
+    costs = [_costs(b, plain) for b in found]
     ties = [(i, i + 1, _tie(found[i], found[i + 1])) for i in range(len(found) - 1)]
     # Blocks two apart under one parent also lean on each other.
     ties += [(i, i + 2, 0.3) for i in range(len(found) - 2) if found[i].element.up is found[i + 2].element.up]
-    # Runs that no path can cross need no flow: all blocks may lean one way.
-    if all(drop == 0 for _, drop in costs):
-        kept = [True] * len(found)
-    else:
-        kept = minimum_cut(costs, ties)
+    kept = minimum_cut(costs, ties)
     return "\n".join(b.text for b, keep in zip(found, kept, strict=True) if keep)
 
 

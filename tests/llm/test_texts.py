@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -100,6 +101,25 @@ def test_main_text_inside_marked_wrappers():
     assert main_text.page_text(f"<div class=cookie-notice><p>{text}</p></div>") == ""
 
 
+def test_main_text_of_pages_without_an_article_element():
+    # Made-up pages.
+    parts = "<nav><a href=x>Menu</a></nav><div>%s</div><ul><li><a href=a>News</a><li><a href=b>Shop</a></ul><footer>A long legal note on who owns what here</footer>"
+    short = ["It rained.", "Nobody came.", "The band played on.", "Then the lights went out.", "We went home.", "The end."]
+    assert main_text.page_text(parts % "".join(f"<p>{s}</p>" for s in short)) == "\n".join(short)
+    cells = [["City", "People"], ["Oslo", "700000"], ["Bergen", "290000"]]
+    table = "".join("<tr>" + "".join(f"<td>{c}</td>" for c in row) + "</tr>" for row in cells)
+    assert main_text.page_text(parts % f"<table>{table}</table>") == "\n".join(c for row in cells for c in row)
+    long = "The bridge over the river was opened to the public after nine years of work. " * 5
+    assert main_text.page_text(parts % f"<p>{long}</p><ul><li>one</li><li>two</li></ul>") == f"{long.strip()}\none\ntwo"
+
+
+def test_very_long_pages_take_time_in_proportion():
+    page = "".join(f"<p>Paragraph {i} of a very long page.</p><div class=ad>Buy {i}</div>" for i in range(40_000))
+    started = time.process_time()
+    assert main_text.page_text(f"<article>{page}</article>").count("\n") == 39_999
+    assert time.process_time() - started < 60
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(1)
     for _ in range(30):
