@@ -8,6 +8,7 @@ number of bytes.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
@@ -16,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +101,14 @@ class _PieceIds:
         self.size += len(packed) + sum(map(len, pieces)) + _OVERHEAD * len(pieces)
 
 
+def _give_back() -> None:
+    """Return freed memory to the system; a Python worker that waits for more tasks would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 class WordTokens:
     """Column function for one tokenizer definition (the JSON file's path)."""
 
@@ -110,9 +120,11 @@ class WordTokens:
 
         @F.pandas_udf("binary")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = _PieceIds(shared.value)  # given back with the task, so later work has the memory
+            encoder = _PieceIds(shared.value)
             for texts in batches:
                 yield pd.Series(list(encoder.encode(texts)), dtype=object)
+            del encoder
+            _give_back()
 
         self._encode = encode
 
