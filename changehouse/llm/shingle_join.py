@@ -16,10 +16,10 @@ thin for that keep them all.  Sets that share a signature are candidates.  A par
 rules out pairs that certainly differ too much, and the others are verified exactly.
 
 Documents with equal sets count as one from the start.  Each set is first verified
-against the smallest one of each group that its bitmap allows.  Only where that leaves a
-group in several components are the other pairs across components verified as well, so a
-family of copies costs a few verified pairs a member, and no link between components is
-missed.
+against the smallest one of each group that its bitmap allows, in a few of the groups and
+then, between sets that are still apart, in all of them.  Where that left pairs out, those
+that still lie in different components are verified as well.  So a family of copies costs a
+few verified pairs a member, and no link between components is missed.
 
 Defined results: A-Z are lower-cased and words are runs of bytes other than blanks, tabs
 and line ends.  A text with fewer words than a shingle has its whole word sequence as the
@@ -33,14 +33,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changehouse.operators.identity import components
 from changehouse.session import stored
 
 WORDS = 5
-_SENT_IDS = 500_000
+_FIRST_CELLS = 8
 _CELL_BYTES = 1_000_000
 LIKENESS = (80, 100)
 _SPACE = np.zeros(256, bool)
@@ -270,8 +270,8 @@ def _sharing(blocks: DataFrame) -> DataFrame:
 
 
 def _parity(shingles: np.ndarray) -> bytes:
-    """A bitmap of at least two bits a shingle; a bit is set if an odd number of shingles fall on it."""
-    bits = 1 << max(6, int(2 * len(shingles)).bit_length())
+    """A bitmap of about one bit a shingle; a bit is set if an odd number of shingles fall on it."""
+    bits = 1 << max(6, (3 * len(shingles) // 4).bit_length())
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
@@ -306,42 +306,66 @@ def _pairs_apart(part: pd.DataFrame, likeness: tuple[int, int]) -> Iterator[tupl
                 yield x[few], y[few]
 
 
-def _possible(groups: DataFrame, labels: DataFrame, named: DataFrame, likeness: tuple[int, int], first_only: bool = False) -> DataFrame:
-    """Pairs (a, b) of a group but of different labels that sizes and bitmaps do not rule out.
+def _cells(groups: DataFrame, named: DataFrame) -> tuple[DataFrame, float]:
+    """Sets to be compared with each other (``cell``, ``node``), and the bytes of all their bitmaps.
 
-    The bitmaps of a group are compared where they lie together, so only pairs that may be
-    alike become rows.  A large group is dealt to parts, and every two parts share a cell.
-    With ``first_only`` each set of a cell is paired with the smallest one only.
+    A group is one cell.  A large one is dealt to parts, and every two parts share a cell.
+    """
+    weight = F.col("n_shingles") / 7 + 50
+    weighed = groups.join(named.select("node", "n_shingles").distinct(), "node").groupBy("grp").agg(F.sum(weight).alias("bytes"))
+    weighed = weighed.withColumn("parts", F.ceil(F.col("bytes") / _CELL_BYTES))
+    # All groups of one part are added up under null, so that only large ones have rows.
+    large = weighed.groupBy(F.when(F.col("parts") > 1, F.col("grp")).alias("grp")).agg(F.max("parts").alias("parts"), F.sum(F.col("bytes") * F.col("parts")).alias("bytes"))
+    large = stored(large)
+    dealt = groups.join(large.where("grp is not null").select("grp", "parts"), "grp", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own = F.pmod(F.xxhash64("node"), F.col("parts"))
+    cells = dealt.select("node", "grp", "parts", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    cells = cells.where("parts = 1 or own != other").select(F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node")
+    return cells, large.agg(F.sum("bytes")).first()[0] or 0
+
+
+def _possible(cells: DataFrame, size: float, labels: DataFrame | None, named: DataFrame, likeness: tuple[int, int], first_only: bool) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of a cell but of different labels that sizes and bitmaps do not rule out.
+
+    The bitmaps of a cell are compared where they lie together, so only pairs that may be
+    alike become rows.  With ``first_only`` each set of a cell is paired with the smallest
+    one only, and the second result has the cells in which that left pairs out, without the
+    sets that have no partner there.  Sets without a label are labelled with themselves.
     """
 
     def run(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["cell", "node"], ignore_index=True)
         node = part["node"].to_numpy(np.int64)
-        first = np.arange(len(part))
+        first, partners, paired = np.arange(len(part)), np.zeros(len(part), np.int64), np.zeros(len(part), bool)
         found = [np.zeros((2, 0), np.int64)]
         for i, j in _pairs_apart(part, likeness):
             low, high = np.minimum(i, j), np.maximum(i, j)
             if first_only:
                 first[high] = np.minimum(first[high], low)
+                partners[high] += 1
+                paired[low] = paired[high] = True
             elif len(low):
                 found.append(np.stack([node[low], node[high]]))
         if first_only:
-            paired = np.flatnonzero(first < np.arange(len(part)))
-            found = [np.stack([node[first[paired]], node[paired]])]
+            later = np.flatnonzero(partners)
+            found = [np.stack([node[first[later]], node[later]])]
         pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
-
-    marks = named.groupBy("node", "n_shingles").agg(F.min("parity").alias("parity"))
-    labelled = groups.join(labels, "node").join(named.select("node", "n_shingles").distinct(), "node")
-    weight = F.col("n_shingles") / 4 + 50
-    spread = labelled.groupBy("grp").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.sum(weight) / _CELL_BYTES).alias("parts"))
-    rest = stored(labelled.join(spread.where("low != high").select("grp", "parts"), "grp"))
-    total = rest.agg(F.sum(weight * F.col("parts"))).first()[0] or 0
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    cells = rest.select("node", "label", "grp", "parts", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
-    cells = cells.where("parts = 1 or own != other").select("node", "label", F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
-    bucket = F.pmod("cell", F.lit(int(total // (4 * _CELL_BYTES)) + 1))
-    return cells.join(marks, "node").groupBy(bucket.alias("bucket")).applyInPandas(run, "a long, b long").distinct()
+        # Cells in which some set has more partners than its first one, named by what is left.
+        _, cell = np.unique(part["cell"].to_numpy(np.int64), return_inverse=True)
+        left = paired & (np.bincount(cell, partners > 1) > 0)[cell]
+        name = np.zeros(len(part), np.uint64)
+        np.add.at(name, cell[left], _mix(node[left].view(np.uint64)))
+        rest = np.unique(np.stack([name[cell[left]].view(np.int64), node[left]]), axis=1)
+        return pd.DataFrame({"cell": np.concatenate([np.zeros(pairs.shape[1], np.int64), rest[0]]), "a": np.concatenate([pairs[0], rest[1]]), "b": np.concatenate([pairs[1], rest[1]])})
+
+    sets = named.groupBy("node", "n_shingles").agg(F.min("parity").alias("parity"))
+    if labels is not None:
+        sets = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    else:
+        sets = sets.withColumn("label", F.col("node"))
+    bucket = F.pmod("cell", F.lit(int(size // (4 * _CELL_BYTES)) + 1))
+    found = stored(cells.join(sets, "node").groupBy(bucket.alias("bucket")).applyInPandas(run, "cell long, a long, b long").distinct())
+    return found.where("a != b").select("a", "b"), found.where("a = b").select("cell", F.col("a").alias("node"))
 
 
 def _packed(shingles: np.ndarray) -> bytes:
@@ -355,6 +379,11 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return whole.view("<u8").ravel()
 
 
+def _row() -> Column:
+    """What a row is found again by: its text as well as its id, which may be null or repeated."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _sets(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """The shingles of every set in ``pairs``, from one document that has it."""
 
@@ -364,11 +393,9 @@ def _sets(docs: DataFrame, named: DataFrame, pairs: DataFrame, words: int) -> Da
             yield pd.Series([_packed(s) for s in shingle_sets(texts.tolist(), words)], dtype=object)
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = stored(named.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    # Few enough ids are sent to the texts; more of them meet the texts in a shuffle.
-    few = chosen.count() <= _SENT_IDS
-    texts = docs.join(F.broadcast(chosen) if few else chosen.hint("shuffle_hash"), "doc_id")
-    return texts.select("node", shingles("text").alias("shingles"))
+    chosen = stored(named.join(nodes, "node").groupBy("node").agg(F.min("row").alias("row")))
+    texts = docs.select("text", _row().alias("row")).join(chosen, "row")
+    return texts.select("node", shingles("text").alias("shingles")).dropDuplicates(["node"])
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> DataFrame:
@@ -390,15 +417,15 @@ def _alike(pairs: DataFrame, sets: DataFrame, likeness: tuple[int, int]) -> Data
 
 def _verified(docs: DataFrame, named: DataFrame, possible: DataFrame, words: int, likeness: tuple[int, int]) -> DataFrame:
     """The pairs that really are alike."""
-    possible = stored(possible)
     if possible.isEmpty():
         return possible
     return stored(_alike(possible, _sets(docs, named, possible, words), likeness))
 
 
-def _edges(links: DataFrame) -> DataFrame:
-    """Links as pairs of a node and a value it shares."""
-    return links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("value")).distinct()
+def _labels(links: DataFrame) -> DataFrame:
+    """The smallest set that links lead to, for every linked set."""
+    edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("value")).distinct()
+    return components(edges.select("node"), edges)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = WORDS, likeness: tuple[int, int] = LIKENESS) -> DataFrame:
@@ -414,21 +441,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
             sets = shingle_sets(texts.tolist(), words)
             yield pd.DataFrame({"node": set_ids(sets), "n_shingles": [len(s) for s in sets], "parity": [_parity(s) for s in sets]})
 
-    named = stored(docs.withColumn("_d", describe("text")).select("doc_id", "_d.*"))
+    named = stored(docs.withColumn("_d", describe("text")).select("doc_id", _row().alias("row"), "_d.*"))
     # A bucket gets the signatures of some thousand documents' worth.
     buckets = named.count() // 4000 + 1
     groups = stored(_sharing(_signature_blocks(docs, buckets, words, likeness)))
 
-    # Link each set with the first one like it in each of its groups.
-    nodes = groups.select("node").distinct()
-    alone = nodes.select("node", F.col("node").alias("label"))
-    links = _verified(docs, named, _possible(groups, alone, named, likeness, first_only=True), words, likeness)
-    labels = components(nodes, _edges(links))
-
-    # Groups that still span components: compare all pairs across them.
-    more = _verified(docs, named, _possible(groups, labels, named, likeness), words, likeness)
-    if not more.isEmpty():
-        labels = components(nodes, _edges(links.union(more)))
+    cells, size = _cells(groups, named)
+    cells = stored(cells)
+
+    # A few of the cells link most copies, so that the others compare only what is still apart.
+    few = cells.where(F.pmod("cell", F.lit(_FIRST_CELLS)) == 0)
+    pairs, _ = _possible(few, size / _FIRST_CELLS, None, named, likeness, first_only=True)
+    links = _verified(docs, named, pairs, words, likeness)
+    pairs, rest = _possible(cells, size, _labels(links), named, likeness, first_only=True)
+    links = links.union(_verified(docs, named, pairs, words, likeness))
+    labels = _labels(links)
+
+    # Cells in which a set has several partners: compare all pairs that are still apart.
+    if not rest.isEmpty():
+        pairs, _ = _possible(rest, size * rest.count() / cells.count(), labels, named, likeness, first_only=False)
+        more = _verified(docs, named, pairs, words, likeness)
+        if not more.isEmpty():
+            labels = _labels(links.union(more))
 
     linked = named.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = linked.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id"))

@@ -160,6 +160,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_link_through_rows_without_an_id_of_their_own(spark):
+    words = [f"w{i}" for i in range(200)]
+    # Made up: each text differs from the next in a tenth of its words, so only neighbours are alike.
+    one, two, three = (" ".join([*words[: 200 - n], *(f"x{i}" for i in range(n))]) for n in (0, 18, 36))
+    for middle in (None, 9):
+        rows = [(5, one), (middle, two), (7, three), (9, "another text that is like none of the others")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = [r.component_id for r in shingle_join.near_duplicates(docs.union(docs)).orderBy("doc_id", "component_id").collect()]
+        assert found == [5, 5, 5, 5, 5, 5, 9, 9]
+    assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng, texts = random.Random(4), [None, "", "ab" * 90]
     while len(texts) < 120:
