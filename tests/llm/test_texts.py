@@ -162,8 +162,8 @@ def test_near_duplicates_equal_brute_force(spark):
 
 def test_near_duplicates_link_through_rows_without_an_id_of_their_own(spark):
     words = [f"w{i}" for i in range(200)]
-    # Made up: each text differs from the next in a tenth of its words, so only neighbours are alike.
-    one, two, three = (" ".join([*words[: 200 - n], *(f"x{i}" for i in range(n))]) for n in (0, 18, 36))
+    # Made up: each text differs from the next in a few words, so only neighbours are alike.
+    one, two, three = (" ".join([*words[: 200 - n], *(f"x{i}" for i in range(n))]) for n in (0, 16, 32))
     for middle in (None, 9):
         rows = [(5, one), (middle, two), (7, three), (9, "another text that is like none of the others")]
         docs = spark.createDataFrame(rows, "doc_id long, text string")
