@@ -72,7 +72,7 @@ def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_per_t
     )
 
 
-def _run(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Start a query that drains what is available, with its checkpoint.
 
     Stateful operators keep one state store per shuffle partition, fixed when the
@@ -148,7 +148,7 @@ def land_bronze(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery
             _store(_not_stored(rows.where(F.col("entity") == entity).drop("entity"), folder, batch_id, first), folder, batch_id)
         batch.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def route_tables(
@@ -175,7 +175,7 @@ def route_tables(
             rows.write.mode("overwrite").parquet(f"{root}/{table}/batch={batch_id}")
         batch.unpersist()
 
-    return _run(routed.writeStream.foreachBatch(write), checkpoint)
+    return run_available(routed.writeStream.foreachBatch(write), checkpoint)
 
 
 def routed_counts(spark: SparkSession, root: str, database: str = DATABASE, tables=tuple(e.table for e in ENTITIES)) -> DataFrame:
@@ -215,7 +215,7 @@ def refine(stream: DataFrame, silver_root: str, rejects_path: str, checkpoint: s
             _store(silver_rows(_not_stored(landed, path, batch_id, first), entity, keep=tuple(E.MESSAGE_KEY)), path, batch_id)
         decoded.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def quarantined(spark: SparkSession, path: str) -> DataFrame:
@@ -234,7 +234,7 @@ def stream_dimension(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -
     def write(batch: DataFrame, batch_id: int) -> None:
         apply_stored(warehouse, H.dimension_changes(batch, PRODUCTS), PRODUCTS)
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def current_state(
@@ -274,7 +274,7 @@ def current_state(
         table.commit(merged, touched)
         batch.unpersist()
 
-    return _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions)
+    return run_available(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions)
 
 
 def hourly_counts(
@@ -305,4 +305,4 @@ def hourly_counts(
         table.write({"rows": merged}, {"batch": batch_id})
         batch.unpersist()
 
-    return _run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions)
+    return run_available(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions)
