@@ -244,3 +244,14 @@ def test_folder_of_objects(spark, tmp_path):
     days = folder.silver_products_from_folder(spark, str(tmp_path), "2024-01-02", "2024-01-03").select(F.col("dt").cast("string")).collect()
     assert sorted(r.dt for r in days) == ["2024-01-02", "2024-01-03"]
     assert folder.folder_objects(spark, str(tmp_path), first_day="2025-01-01").count() == 0
+
+
+def test_objects_of_a_folder_are_listed_by_tasks(spark, tmp_path):
+    day = tmp_path / "products/2024-01-01"
+    day.mkdir(parents=True)
+    for n in range(300):
+        (day / f"{n} +%41.json").write_bytes(b'{"n": "\xc3\xa9\r\n%d"}' % n)
+    got = folder.folder_objects(spark, str(tmp_path))
+    assert len(got.inputFiles()) < 10
+    rows = {(r.object_key, r.value, str(r.landed_at)) for r in got.collect()}
+    assert rows == {(f"products/2024-01-01/{n} +%41.json", f'{{"n": "\u00e9\r\n{n}"}}', "2024-01-01 00:00:00") for n in range(300)}
