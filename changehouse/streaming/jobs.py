@@ -77,20 +77,28 @@ def run_available(writer: DataStreamWriter, checkpoint: str, state_partitions: i
 
     Stateful operators keep one state store per shuffle partition, fixed when the
     query first starts and recorded in its checkpoint; adaptive execution does not
-    resize them.  ``state_partitions`` (default: the cluster's cores) is applied only
-    while the query starts, so the session's own setting is left as it was.
+    resize them.  ``state_partitions`` is applied only while the query starts, so the
+    session's own setting is left as it was.  A query without state needs none: its
+    batches are shuffled by the session's setting, so that large ones are not dealt to a
+    few tasks.
     """
+    if state_partitions is None:
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     spark = SparkSession.getActiveSession()
-    parts = state_partitions or spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(parts))
+    spark.conf.set(key, str(state_partitions))
     try:
         return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
         spark.conf.set(key, before)
 
 
+def _cores(stream: DataFrame) -> int:
+    """The cluster's cores: the number of state stores of a query that is not given one."""
+    return stream.sparkSession.sparkContext.defaultParallelism
+
+
 def _first_day(batch: DataFrame) -> str | None:
     """The earliest day on which a copy of one of the messages can be stored; None if any.
 
@@ -274,7 +282,7 @@ def current_state(
         table.commit(merged, touched)
         batch.unpersist()
 
-    return run_available(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions)
+    return run_available(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions or _cores(stream))
 
 
 def hourly_counts(
@@ -305,4 +313,4 @@ def hourly_counts(
         table.write({"rows": merged}, {"batch": batch_id})
         batch.unpersist()
 
-    return run_available(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions)
+    return run_available(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, state_partitions or _cores(stream))

@@ -44,6 +44,20 @@ def test_landing_keeps_late_messages_and_drops_copies(spark, odd):
     _feed_backwards(spark, msgs, lambda s: jobs.land_bronze(s, f"{run}/bronze", f"{run}/checkpoint"), check)
 
 
+def test_landing_shuffles_by_the_sessions_setting(spark, sf001, monkeypatch):
+    run = new_run_dir(spark, "shuffle")
+    messages(spark, sf001).where("landed_at < '2024-01-02'").coalesce(1).write.parquet(f"{run}/in")
+    used = []
+    monkeypatch.setattr(jobs, "_store", lambda rows, path, batch_id: used.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        jobs.land_bronze(jobs.landed_stream(spark, f"{run}/in"), f"{run}/bronze", f"{run}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert set(used) == {"37"}
+
+
 def test_refining_stores_each_change_of_every_table_once(spark, odd):
     msgs = messages(spark, odd).limit(400).cache()
     run = new_run_dir(spark, "refining")
