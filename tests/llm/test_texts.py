@@ -10,6 +10,7 @@ import re
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,6 +173,19 @@ def test_near_duplicates_link_through_rows_without_an_id_of_their_own(spark):
     assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_group_of_near_copies_gives_fewer_links_than_members():
+    rng = np.random.default_rng(3)
+    base, rows = rng.integers(0, 2**63, 100, np.uint64), []
+    for node in range(60):
+        # Every two of the first 40 sets are alike; the others are alike to none.
+        own = rng.integers(0, 2**63, 5 if node < 40 else 30, np.uint64)
+        shingles = np.sort(np.concatenate([base[len(own) :], own]))
+        rows += [(cell, node, node, shingle_join._packed(shingles)) for cell in (1, 2)]
+    links = shingle_join._joining(pd.DataFrame(rows, columns=["cell", "node", "label", "shingles"]), (80, 100))
+    assert len(links) == 39
+    assert {node for link in links for node in link} == set(range(40))
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng, texts = random.Random(4), [None, "", "ab" * 90]
     while len(texts) < 120:
