@@ -75,3 +75,11 @@ def test_passages_of_earlier_documents_go(spark):
     got = {r.doc_id: (r.text, r.n_chars, r.lang) for r in jobs.keep_new_text(_docs(spark, rows)).collect()}
     assert got == {1: (passage, len(passage), "b"), 2: ("Before. After.", 14, "a"), 5: ("short", 5, "e")}
     assert jobs.keep_new_text(_docs(spark, rows).limit(0)).count() == 0
+
+
+def test_stages_read_each_text_once(spark, capsys):
+    rows = [(1, "the house is on the hill", "en"), (2, "das haus ist auf dem berg", "de")]
+    for stage in (jobs.keep_identified, jobs.keep_new_text):
+        capsys.readouterr()
+        stage(_docs(spark, rows)).explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
