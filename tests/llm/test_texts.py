@@ -37,6 +37,26 @@ def test_byte_bpe_equals_the_library_and_round_trips(spark):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_byte_bpe_merges_a_new_word_as_one_row():
+    ranks = {bytes([b]): b for b in range(256)}
+    for token in (b"ab", b"cd", b"abcd", b"dc", b"bab"):
+        ranks[token] = len(ranks)
+    codec = byte_bpe._Codec(ranks, byte_bpe.SPLIT_PATTERN)
+    draw = random.Random(3)
+    words = list({"".join(draw.choices("abcd", k=14)) for _ in range(300)})
+    ids = codec.encode(words)
+    assert codec.db.execute("select count(*) from pieces").fetchall()[0][0] == len(words)
+    for word, packed in zip(words, ids, strict=True):
+        parts = [bytes([b]) for b in word.encode()]
+        while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            _, i = min(pairs)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        assert np.frombuffer(packed, "<u4").tolist() == [ranks[p] for p in parts]
+    assert codec.decode(ids) == [w.encode() for w in words]
+    with pytest.raises(IndexError):
+        codec.decode([(len(ranks) + 5).to_bytes(4, "little")])
+
+
 def test_word_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
