@@ -57,6 +57,22 @@ def test_byte_bpe_merges_a_new_word_as_one_row():
         codec.decode([(len(ranks) + 5).to_bytes(4, "little")])
 
 
+def test_alike_sets_share_one_of_few_signatures():
+    draw = np.random.default_rng(11)
+    for size in [5, 9, 14, 28, 29, 30, 36, 37, 75, 400, 1500]:
+        allocation = shingle_join.Allocation(size)
+        for _ in range(40):
+            # As many shingles of the first set replaced, or left out, as the likeness allows.
+            one = np.unique(draw.integers(0, 2**64, size, np.uint64))
+            kept = draw.permutation(one)[: size - size // 9]
+            other = np.unique(np.concatenate([kept, draw.integers(0, 2**64, size // 9, np.uint64)]))
+            fewer = np.sort(draw.permutation(one)[: -(-size * 4 // 5)])
+            signature, owner = allocation.signatures([one, other, fewer])
+            found = [set(signature[owner == k].tolist()) for k in range(3)]
+            assert found[0] & found[1] and found[0] & found[2]
+            assert size < 75 or len(found[0]) < 1.2 * size
+
+
 def test_word_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
