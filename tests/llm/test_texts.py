@@ -8,9 +8,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,6 +247,19 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sorted(want) == sorted((r.doc_id, hashlib.sha256(r.kept).hexdigest(), sum(s.stop - s.start for s in r.spans)) for r in got)
 
 
+def test_passages_of_long_texts_are_hashed_in_little_memory():
+    text = np.random.default_rng(3).integers(97, 123, 1_500_000, np.uint8).tobytes().decode()
+    chunk = repeated_passages._Chunk(pa.table({"doc_id": [1], "text": [text]}), repeated_passages.LENGTH)
+    tracemalloc.start()
+    try:
+        runs = chunk.runs(buckets=5)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (runs.last - runs.first + 1).sum() == len(text) - repeated_passages.LENGTH + 1
+    assert most < 16_000_000
+
+
 def test_passages_of_which_only_hashes_look_alike_stay(spark):
     # Made up: both end alike, and half the hash of one is half the hash of the other.
     texts = ["iiqftfawfuieeeieycmawotccdvaojoibqzxthooxobukdivyz", "zufdlixjemypelfpcisvghnojlvaojoibqzxthooxobukdivyz"]
