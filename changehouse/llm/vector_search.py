op1_one_bit_search: score candidates with one matrix product per 128 queries

Symptom: Nearest-vector search took 2564 task seconds per GB of input, 2170 of them Python CPU.
Evidence: A profile of one block pair showed the time in exact scoring: the bounds leave most 64-dimensional vectors, and each query copied and scored them on its own.
Fix: A matrix product over 128 queries finds the few vectors that can be among the k best; only these get the exact row sum that ranks them, so results and tie-breaks stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 224 -> 176 s, shuffle 0.17 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10258 -> 1981 s, shuffle 13.73 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 302 -> 673 MB; with hot keys, at 0.6 GB of input CPU 162 -> 158 s, shuffle 0.14 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -80,23 +80,43 @@ class OneBitCodes:
         return estimate, np.linalg.norm(queries, axis=1)[:, None] * self.error
 
 
+def _within_reach(codes: OneBitCodes, ids, queries, query_ids, k) -> np.ndarray:
+    """Which vectors of a block, one row per query, have an upper bound that reaches the k-th best lower one."""
+    estimate, error = codes.estimate(queries)
+    own = query_ids[:, None] == ids[None, :]
+    lower = np.where(own, -np.inf, estimate - error)
+    reach = np.partition(lower, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(queries), -np.inf)
+    return (estimate + error >= reach[:, None]) & ~own
+
+
 def _search_block(ids, vectors, query_ids, queries, rotation, k, confidence) -> pd.DataFrame:
-    """The k best vectors of one block for each query: bounds first, then exact scores."""
+    """The k best vectors of one block for each query: bounds first, then exact scores.
+
+    A matrix product scores what the bounds leave to some queries at once.  It rounds in
+    another order than a row sum, so all it settles is which few vectors can be among the
+    k best; these are scored again, in one fixed order.
+    """
     codes = OneBitCodes(vectors, rotation, confidence)
+    rounding = 8 * codes.dims * np.finfo(float).eps * np.linalg.norm(vectors, axis=1).max()
     found = []
     for start in range(0, len(queries), 128):
         part, part_ids = queries[start : start + 128], query_ids[start : start + 128]
-        estimate, error = codes.estimate(part)
-        own = part_ids[:, None] == ids[None, :]
-        lower = np.where(own, -np.inf, estimate - error)
-        upper = np.where(own, -np.inf, estimate + error)
-        reach = np.partition(lower, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.inf)
-        for i, query in enumerate(part):
-            pick = np.flatnonzero((upper[i] >= reach[i]) & ~own[i])
-            # Row sums in one fixed order, so equal vectors score alike everywhere.
-            scores = (vectors[pick] * query).sum(axis=1)
-            best = np.lexsort((ids[pick], -scores))[:k]
-            found.append(pd.DataFrame({"query_id": part_ids[i], "vec_id": ids[pick][best], "score": scores[best]}))
+        near = _within_reach(codes, ids, part, part_ids, k)
+        some = np.flatnonzero(near.any(axis=0))
+        if not len(some):
+            continue
+        near = near[:, some]
+        rough = np.where(near, part @ vectors[some].T, -np.inf)
+        last = min(k, len(some))
+        limit = np.partition(rough, -last, axis=1)[:, -last] - rounding * np.linalg.norm(part, axis=1)
+        # Not "at least the limit": without a limit, when a product overflows, all stay.
+        row, column = np.nonzero(near & ~(rough < limit[:, None]))
+        pick = some[column]
+        # Row sums in one fixed order, so equal vectors score alike everywhere.
+        scores = (vectors[pick] * part[row]).sum(axis=1)
+        order = np.lexsort((ids[pick], -scores, row))
+        best = order[np.arange(len(order)) - np.searchsorted(row, row) < k]
+        found.append(pd.DataFrame({"query_id": part_ids[row[best]], "vec_id": ids[pick[best]], "score": scores[best]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 

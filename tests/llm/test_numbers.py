@@ -23,6 +23,25 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_a_block_keeps_the_best_exact_scores():
+    rng = np.random.default_rng(4)
+    vectors = np.round(rng.standard_normal((700, 24)), 1)
+    vectors[300:340] = vectors[5]  # ties, among them rows that repeat an id
+    ids = np.sort(rng.integers(0, 600, 700))
+    queries, query_ids = np.vstack([vectors[5:6], np.round(rng.standard_normal((200, 24)), 1)]), np.arange(201)
+    rotation = vector_search._rotation(24, 1)
+    for n in (700, 3, 1):
+        # Bounds this wide leave every vector to be scored.
+        found = vector_search._search_block(ids[:n], vectors[:n], query_ids, queries, rotation, 10, 1e6)
+        want = []
+        for query_id, query in zip(query_ids, queries, strict=True):
+            other = ids[:n] != query_id
+            scores = (vectors[:n][other] * query).sum(axis=1)
+            best = np.lexsort((ids[:n][other], -scores))[:10]
+            want += zip([query_id] * len(best), ids[:n][other][best], scores[best], strict=True)
+        assert list(found.itertuples(index=False, name=None)) == want
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = np.random.default_rng(5)
     lengths = np.minimum(rng.lognormal(4, 1, 3000).astype(int) + 1, 512).tolist() + [1] * 2000 + [512] * 10
