stream_bronze_landing: compare and write all entities of a batch together

Symptom: Every micro-batch read its cached messages and removed their copies again for each entity, and once more to list the entities.
Evidence: Over 0.01 GB (the tool's short run) the plans held 20 cached scans, 24 sort aggregates, 34 exchanges and 9 joins.
Fix: Copies are removed once, compared with the stored messages once, and written in one go to the same folders by entity and day. How far back stored messages are read is now settled per entity, so one late message does not widen it for all.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 551 s, shuffle 2.56 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 23.98 -> 11.27 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 352 -> 386 MB; at 6 GB of input CPU 2177 -> 2063 s, shuffle 15.54 -> 16.69 GB, spill 0.84 -> 1.06 GB, read 149.46 -> 69.95 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 634 -> 606 s, shuffle 2.58 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 23.96 -> 11.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 352 -> 386 MB.

@@ -18,6 +18,8 @@ write idempotent, because a micro-batch can be replayed after a failure.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,26 +110,41 @@ def _first_day(batch: DataFrame) -> str | None:
     return None if found["untimed"] or found["day"] is None else found["day"].isoformat()
 
 
-def _not_stored(rows: DataFrame, path: str, batch_id: int, first_day: str | None) -> DataFrame:
-    """Rows whose message no earlier batch stored under ``path``, in folders ``dt=<day>/batch=<id>``.
+def _first_days(batch: DataFrame, table: str) -> dict[str, str | None]:
+    """For each value of ``table``, the earliest day on which a copy of one of its messages can be stored; None if any.
 
-    Only folders from ``first_day`` on are listed and read.  Output of this batch, left by a
-    stopped attempt, does not count.
+    No copy is stored before the broker time that all copies share.
     """
-    spark = rows.sparkSession
+    found = batch.groupBy(table).agg(F.min(F.to_date("kafka_ts")).alias("day"), F.bool_or(F.col("kafka_ts").isNull()).alias("untimed")).collect()
+    return {row[table]: None if row["untimed"] or row["day"] is None else row["day"].isoformat() for row in found}
+
+
+def _day_folders(spark: SparkSession, path: str, first_day: str | None) -> list[str]:
+    """The folders ``dt=<day>`` under ``path`` from ``first_day`` on."""
     days = [name for name in Store(spark).children(path) if name.startswith("dt=")]
-    days = [f"{path}/{name}" for name in days if first_day is None or name >= f"dt={first_day}"]
+    return [f"{path}/{name}" for name in days if first_day is None or name >= f"dt={first_day}"]
+
+
+def _not_stored(rows: DataFrame, path: str, days: list[str], batch_id: int) -> DataFrame:
+    """Rows whose message no earlier batch stored in the folders ``days`` under ``path``.
+
+    Output of this batch, left by a stopped attempt, does not count.
+    """
     if not days:
         return rows
-    stored = spark.read.schema(_STORED).option("basePath", path).parquet(*days).where(F.col("batch") < batch_id)
+    stored = rows.sparkSession.read.schema(_STORED).option("basePath", path).parquet(*days).where(F.col("batch") < batch_id)
     return rows.join(stored.select(*E.MESSAGE_KEY), list(E.MESSAGE_KEY), "left_anti")
 
 
 def _store(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's rows by day; a batch that runs again replaces what it wrote before."""
+    """Write a batch's rows by day, and by entity before that if they name one.
+
+    A batch that runs again replaces what it wrote before.
+    """
     placed = rows.withColumn("batch", F.lit(batch_id).cast("long"))
-    writer = placed.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("dt", "batch").parquet(path)
+    by = [name for name in ("entity", "dt") if name in rows.columns]
+    writer = placed.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*by, "batch").parquet(path)
 
 
 def land_bronze(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -135,25 +152,28 @@ def land_bronze(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery
 
     However late a message or a copy of it lands, it is compared with what its day already
     holds: copies share the broker time.  Without one, the day is that of landing.  Each day
-    of an entity is one file a batch, or several if it is large.
+    of an entity is one file a batch, or several if it is large.  All entities of a batch are
+    compared and written together.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        first = _first_day(batch)
+        batch = batch.withColumn("entity", F.element_at(F.split("topic", r"\."), -1)).where(F.col("entity").isNotNull()).persist()
+        first, days = _first_days(batch, "entity"), []
+        for folder in Store(batch.sparkSession).children(path):
+            entity = unquote(folder.removeprefix("entity="))  # Spark escapes some characters in folder names
+            if entity in first:
+                days += _day_folders(batch.sparkSession, f"{path}/{folder}", first[entity])
         rows = batch.dropDuplicates(list(E.MESSAGE_KEY)).select(
             "topic",
             "kafka_partition",
             "kafka_offset",
-            F.element_at(F.split("topic", r"\."), -1).alias("entity"),
+            "entity",
             F.to_date(F.coalesce("kafka_ts", "landed_at")).alias("dt"),
             "kafka_ts",
             "msg_key",
             "value",
         )
-        for (entity,) in rows.select("entity").distinct().collect():
-            folder = f"{path}/entity={entity}"
-            _store(_not_stored(rows.where(F.col("entity") == entity).drop("entity"), folder, batch_id, first), folder, batch_id)
+        _store(_not_stored(rows, path, days, batch_id), path, batch_id)
         batch.unpersist()
 
     return run_available(stream.writeStream.foreachBatch(write), checkpoint)
@@ -220,7 +240,8 @@ def refine(stream: DataFrame, silver_root: str, rejects_path: str, checkpoint: s
             valid = decoded.where((F.col("topic") == entity.topic) & F.col("reason").isNull())
             landed = E.first_landing(valid.select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at"), SILVER_INPUT)
             path = f"{silver_root}/{entity.table}"
-            _store(silver_rows(_not_stored(landed, path, batch_id, first), entity, keep=tuple(E.MESSAGE_KEY)), path, batch_id)
+            new = _not_stored(landed, path, _day_folders(batch.sparkSession, path, first), batch_id)
+            _store(silver_rows(new, entity, keep=tuple(E.MESSAGE_KEY)), path, batch_id)
         decoded.unpersist()
 
     return run_available(stream.writeStream.foreachBatch(write), checkpoint)

@@ -44,6 +44,24 @@ def test_landing_keeps_late_messages_and_drops_copies(spark, odd):
     _feed_backwards(spark, msgs, lambda s: jobs.land_bronze(s, f"{run}/bronze", f"{run}/checkpoint"), check)
 
 
+def test_landing_writes_all_tables_of_a_batch_at_once(spark, sf001, monkeypatch):
+    run = new_run_dir(spark, "one-write")
+    some = messages(spark, sf001).where("landed_at < '2024-01-03'")
+    untimed = some.limit(5).withColumn("kafka_offset", F.col("kafka_offset") + 10**9).withColumn("kafka_ts", F.lit(None).cast("timestamp"))
+    odd = some.limit(3).withColumn("topic", F.lit("sales.commerce_db.a:b")).unionByName(some.limit(3).withColumn("topic", F.lit(None).cast("string")))
+    msgs = some.unionByName(untimed).unionByName(odd).cache()
+    writes, store = [], jobs._store
+    monkeypatch.setattr(jobs, "_store", lambda rows, path, batch_id: (writes.append(batch_id), store(rows, path, batch_id)))
+    for _ in range(2):  # everything lands a second time
+        msgs.coalesce(1).write.mode("append").parquet(f"{run}/in")
+        jobs.land_bronze(jobs.landed_stream(spark, f"{run}/in"), f"{run}/bronze", f"{run}/checkpoint").awaitTermination()
+    assert writes == [0, 1]
+    got = spark.read.parquet(f"{run}/bronze")
+    want = msgs.where(F.col("topic").isNotNull()).withColumn("entity", F.element_at(F.split("topic", r"\."), -1))
+    assert got.count() == want.select(*KEY).distinct().count()
+    assert _same(got.select(*KEY, "entity", "msg_key", "value"), want.select(*KEY, "entity", "msg_key", "value").distinct())
+
+
 def test_landing_shuffles_by_the_sessions_setting(spark, sf001, monkeypatch):
     run = new_run_dir(spark, "shuffle")
     messages(spark, sf001).where("landed_at < '2024-01-02'").coalesce(1).write.parquet(f"{run}/in")
