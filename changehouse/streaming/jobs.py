@@ -101,15 +101,6 @@ def _cores(stream: DataFrame) -> int:
     return stream.sparkSession.sparkContext.defaultParallelism
 
 
-def _first_day(batch: DataFrame) -> str | None:
-    """The earliest day on which a copy of one of the messages can be stored; None if any.
-
-    No copy is stored before the broker time that all copies share.
-    """
-    found = batch.agg(F.min(F.to_date("kafka_ts")).alias("day"), F.bool_or(F.col("kafka_ts").isNull()).alias("untimed")).first()
-    return None if found["untimed"] or found["day"] is None else found["day"].isoformat()
-
-
 def _first_days(batch: DataFrame, table: str) -> dict[str, str | None]:
     """For each value of ``table``, the earliest day on which a copy of one of its messages can be stored; None if any.
 
@@ -226,21 +217,25 @@ def refine(stream: DataFrame, silver_root: str, rejects_path: str, checkpoint: s
 
     Each batch is read and parsed once.  A message is stored once, at its earliest landing:
     copies in one batch collapse, and a copy in a later batch is found in silver, however
-    late it lands, because no copy lands before the broker time they share.
+    late it lands, because no copy lands before the broker time they share.  Tables that a
+    batch holds no good change of are neither read nor written.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_once(batch, entities)
-        first = _first_day(decoded)
+        good = decoded.where(F.col("reason").isNull())
+        first = _first_days(good, "topic")
         bad = decoded.where(F.col("reason").isNotNull() & (F.col("reason") != E.TOMBSTONE))
         bad.select(*E.MESSAGE_KEY, F.col("value").alias("raw"), "reason", "landed_at").write.mode("overwrite").parquet(
             f"{rejects_path}/batch={batch_id}"
         )
         for entity in entities:
-            valid = decoded.where((F.col("topic") == entity.topic) & F.col("reason").isNull())
+            if entity.topic not in first:
+                continue
+            valid = good.where(F.col("topic") == entity.topic)
             landed = E.first_landing(valid.select(*E.MESSAGE_KEY, *SILVER_INPUT, "landed_at"), SILVER_INPUT)
             path = f"{silver_root}/{entity.table}"
-            new = _not_stored(landed, path, _day_folders(batch.sparkSession, path, first), batch_id)
+            new = _not_stored(landed, path, _day_folders(batch.sparkSession, path, first[entity.topic]), batch_id)
             _store(silver_rows(new, entity, keep=tuple(E.MESSAGE_KEY)), path, batch_id)
         decoded.unpersist()
 

@@ -101,6 +101,21 @@ def test_tables_may_first_appear_in_later_batches(spark, sf001):
         assert got.count() == got.select(*KEY).distinct().count() == entity_changes(msgs, entity).count() > 0
 
 
+def test_refining_leaves_tables_alone_that_a_batch_has_no_change_of(spark, sf001, monkeypatch):
+    run = new_run_dir(spark, "quiet-tables")
+    msgs = messages(spark, sf001).where("landed_at < '2024-01-03'").cache()
+    # Made up for the test: a customer message that is not JSON.
+    broken = msgs.where(F.col("topic") == CUSTOMERS.topic).limit(1).withColumn("value", F.lit("{"))
+    writes, store = [], jobs._store
+    monkeypatch.setattr(jobs, "_store", lambda rows, path, batch_id: (writes.append(path), store(rows, path, batch_id)))
+    for _ in range(2):  # everything lands a second time
+        msgs.where(F.col("topic") == PRODUCTS.topic).unionByName(broken).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        jobs.refine(jobs.landed_stream(spark, f"{run}/in"), f"{run}/silver", f"{run}/rejects", f"{run}/checkpoint").awaitTermination()
+    assert writes == [f"{run}/silver/{PRODUCTS.table}"] * 2
+    assert spark.read.parquet(f"{run}/silver/{PRODUCTS.table}").count() == entity_changes(msgs, PRODUCTS).count() > 0
+    assert jobs.quarantined(spark, f"{run}/rejects").count() == 1
+
+
 @pytest.mark.parametrize("job", ["landing", "refining"])
 def test_streams_start_again_after_a_first_write_that_failed(spark, sf001, monkeypatch, job):
     msgs = messages(spark, sf001).where("landed_at < '2024-01-02'").cache()
