op1_one_bit_search: shuffle blocks of vectors straight to their pairs

Symptom: Blocks of vectors were shuffled twice, and the first time one task for each block of queries got a copy of the whole table.
Evidence: In the event log over 51282 vectors, the join ran in 2 tasks, one of which read 22.9 of 39.9 MB, before another shuffle dealt out 46.9 MB.
Fix: Both sides are dealt out by the pair of blocks, and the few queries of a task are matched by hash, without a sort.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 224 -> 176 s, shuffle 0.17 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10258 -> 1981 s, shuffle 13.73 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 302 -> 673 MB; with hot keys, at 0.6 GB of input CPU 162 -> 158 s, shuffle 0.14 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 8192
@@ -49,6 +49,11 @@ def _blocks(rows: DataFrame, n: int, size: int) -> DataFrame:
     return dealt.groupBy("b").applyInPandas(pack, _BLOCK_SCHEMA)
 
 
+def _each(n: int) -> Column:
+    """One row for each block number below ``n``."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+
 def _rotation(dims: int, seed: int) -> np.ndarray:
     q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((dims, dims)))
     return q * np.sign(np.diag(r))
@@ -143,11 +148,14 @@ def nearest(
     dims = sizes["dims"]
     data, asked = data.where(F.size("v") == dims), asked.where(F.size("v") == dims)
     n_queries = asked.count()
-    n_blocks = max(1, -(-n_queries // QUERIES))
-    left = _blocks(data, sizes["count"], BLOCK).select(
-        "ids", "vectors", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("q")
+    n_left, n_right = max(1, -(-sizes["count"] // BLOCK)), max(1, -(-n_queries // QUERIES))
+    # Each pair of blocks is a task's worth of work, whatever its few bytes suggest.
+    left = _blocks(data, sizes["count"], BLOCK).select("block", "ids", "vectors", _each(n_right).alias("q")).repartition(n_left * n_right, "block", "q")
+    right = (
+        _blocks(asked, n_queries, QUERIES)
+        .select(_each(n_left).alias("block"), F.col("block").alias("q"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+        .repartition(n_left * n_right, "block", "q")
     )
-    right = _blocks(asked, n_queries, QUERIES).select(F.col("block").alias("q"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
     rotation = _rotation(dims, seed)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,8 +171,8 @@ def nearest(
                     confidence,
                 )
 
-    # Each pair of blocks is a task's worth of work, whatever its few bytes suggest.
-    pairs = left.join(right, "q").repartition(max(1, n_blocks * -(-sizes["count"] // BLOCK)))
+    # A task holds one block of queries or a few, so it needs no sort to match them.
+    pairs = left.join(right.hint("shuffle_hash"), ["block", "q"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = pairs.select("ids", "vectors", "q_ids", "q_vectors").mapInPandas(search, schema)
     return (

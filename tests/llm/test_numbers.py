@@ -23,6 +23,22 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_every_block_of_queries_meets_every_block_of_vectors_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 60)
+    monkeypatch.setattr(vector_search, "QUERIES", 4)
+    data = np.random.default_rng(6).standard_normal((500, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    # Bounds this wide leave every vector to be scored.
+    found = vector_search.nearest(vectors.where("vec_id % 20 = 0"), vectors, k=10, confidence=1e6)
+    exact = data @ data.T
+    np.fill_diagonal(exact, -np.inf)
+    want = [(q, rank, int(v)) for q in range(0, 500, 20) for rank, v in enumerate(np.argsort(-exact[q])[:10], 1)]
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found.collect()) == want
+    # Vectors are shuffled to their pair of blocks at once, not first to one task for each block of queries.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" not in plan and "ShuffledHashJoin [block" in plan
+
+
 def test_a_block_keeps_the_best_exact_scores():
     rng = np.random.default_rng(4)
     vectors = np.round(rng.standard_normal((700, 24)), 1)
