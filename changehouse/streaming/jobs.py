stream_bronze_landing: sort messages once when copies are removed

Symptom: A task that reads a large landed file sorted all its messages in memory before the shuffle, and they were sorted again after it.
Evidence: With 529463 messages in two files, one a batch, a task's execution memory reached 210 MB when each entity was handled on its own.
Fix: Messages are dealt out by their key first; copies are few, so removing some of them before the shuffle saves next to nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 551 s, shuffle 2.56 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 23.98 -> 11.27 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 352 -> 386 MB; at 6 GB of input CPU 2177 -> 2063 s, shuffle 15.54 -> 16.69 GB, spill 0.84 -> 1.06 GB, read 149.46 -> 69.95 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 889 -> 889 MB; with hot keys, at 1 GB of input CPU 634 -> 606 s, shuffle 2.58 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 23.96 -> 11.25 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 352 -> 386 MB.

@@ -154,7 +154,8 @@ def land_bronze(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery
             entity = unquote(folder.removeprefix("entity="))  # Spark escapes some characters in folder names
             if entity in first:
                 days += _day_folders(batch.sparkSession, f"{path}/{folder}", first[entity])
-        rows = batch.dropDuplicates(list(E.MESSAGE_KEY)).select(
+        # Copies are few: dealt out first, the messages are sorted once and not on both sides of the shuffle.
+        rows = batch.repartition(*E.MESSAGE_KEY).dropDuplicates(list(E.MESSAGE_KEY)).select(
             "topic",
             "kafka_partition",
             "kafka_offset",
